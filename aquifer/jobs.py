@@ -12,10 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aquifer.operators import analytics as an
+from aquifer.operators import health as hl
+from aquifer.operators import labels as lb
 from aquifer.operators import readings as rd
+from aquifer.operators import samples as sm
+from aquifer.operators import windows as wn
 from aquifer.operators import selection as sel
 from aquifer.operators import tariff as tf
 from aquifer.plans.fleet import Fleet
+from aquifer.plans.replay import price
 from aquifer.sources import responses as rs
 from aquifer.sources import state as st
 
@@ -122,8 +128,6 @@ def new_final_hours(spark: SparkSession, folder: str, cycle: int | None = None)
     fleet = Fleet(spark, folder)
     cycle = fleet.first_cycle() if cycle is None else cycle
     chosen = sel.select_new_final(_cycle_hours(fleet, cycle), fleet.progress)
-    from aquifer.plans.replay import price
-
     return price(chosen, fleet.effective).select("meter", "hour_start", "usage", "total", "cost")
 
 
@@ -135,3 +139,250 @@ def replay_final_hours(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Volumetric cost of every published hour."""
     return Fleet(spark, folder).published.select("meter", "hour_start", "cycle_id", "usage", "cost")
+
+
+# ---------------------------------------------------------------- published-hour reports
+
+
+def daily_usage_by_tenant(spark: SparkSession, folder: str) -> DataFrame:
+    """Litres per tenant and local day from published hours."""
+    fleet = Fleet(spark, folder)
+    return an.daily_usage_by_tenant(fleet.published, fleet.meters)
+
+
+def hourly_usage_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean litres per tenant and local clock hour."""
+    fleet = Fleet(spark, folder)
+    return an.hourly_usage_profile(fleet.published, fleet.meters)
+
+
+def daily_bill_per_meter(spark: SparkSession, folder: str) -> DataFrame:
+    """Volumetric cost plus standing charges per meter and local day."""
+    fleet = Fleet(spark, folder)
+    return an.daily_bill_per_meter(fleet.published, tf.daily_charges(fleet.effective))
+
+
+def top_consumers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The top ``k`` meters by litres per tenant and local day."""
+    fleet = Fleet(spark, folder)
+    return an.top_consumers(fleet.published, fleet.meters, k=k)
+
+
+def night_flow_leak_candidates(spark: SparkSession, folder: str, min_litres: int = 1) -> DataFrame:
+    """Meter days with flow in all four small hours."""
+    return an.night_flow_leak_candidates(Fleet(spark, folder).published, min_litres=min_litres)
+
+
+def meter_swaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours where a meter's serial changed."""
+    return an.meter_swaps(Fleet(spark, folder).hours)
+
+
+def dial_usage_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Published hours whose dial movement disagrees with their usage."""
+    return an.dial_usage_mismatch(Fleet(spark, folder).published)
+
+
+def estimate_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Last estimate against the published final value, per meter hour."""
+    fleet = Fleet(spark, folder)
+    return an.estimate_accuracy(fleet.published, fleet.hours)
+
+
+def final_value_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Published hours the supplier revised afterwards."""
+    fleet = Fleet(spark, folder)
+    return an.final_value_revisions(fleet.published, fleet.hours)
+
+
+def published_hour_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of unpublished hours inside each meter's published span."""
+    return an.published_hour_gaps(Fleet(spark, folder).published)
+
+
+def usage_quantiles_by_tenant(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile of hourly usage per tenant and day."""
+    fleet = Fleet(spark, folder)
+    return an.usage_quantiles_by_tenant(fleet.published, fleet.meters)
+
+
+def reporting_meters_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct publishing meters per tenant and day."""
+    fleet = Fleet(spark, folder)
+    return an.reporting_meters_approx(fleet.published, fleet.meters)
+
+
+def finalisation_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of the lag from an hour to its publication, per tenant."""
+    fleet = Fleet(spark, folder)
+    return an.finalisation_lag_profile(fleet.published, sm.meter_cycles(fleet.responses), fleet.meters)
+
+
+def accounts_in_debt(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose latest balance is negative."""
+    fleet = Fleet(spark, folder)
+    return an.accounts_in_debt(fleet.landed.account_fetches, fleet.meters)
+
+
+def counter_increase(spark: SparkSession, folder: str, bucket: str = "hour") -> DataFrame:
+    """Dial increase per meter and local hour (or day)."""
+    return an.counter_increase(Fleet(spark, folder).published, bucket=bucket)
+
+
+def counter_increase_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Dial increase per meter and local day."""
+    return an.counter_increase(Fleet(spark, folder).published, bucket="day")
+
+
+# ---------------------------------------------------------------- labels and samples
+
+
+def series_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each meter's base labels, one row per key."""
+    return lb.series_labels(Fleet(spark, folder).meters)
+
+
+def label_override_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues found in each meter's extra label text."""
+    return lb.label_override_audit(Fleet(spark, folder).meters)
+
+
+def batch_serial(spark: SparkSession, folder: str) -> DataFrame:
+    """The serial labelling each published batch."""
+    return sm.batch_serial(Fleet(spark, folder).published)
+
+
+def _hourly(fleet: Fleet) -> DataFrame:
+    return sm.hourly_samples(fleet.published, fleet.meters)
+
+
+def _snapshots(fleet: Fleet) -> DataFrame:
+    return sm.snapshot_samples(fleet.responses, fleet.meters, fleet.effective, fleet.landed.account_fetches)
+
+
+def hourly_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Dial, usage and cost samples of every published hour."""
+    out = _hourly(Fleet(spark, folder))
+    return out.select("meter", "metric", "ts_ms", "value", "labels", "cycle_id")
+
+
+def snapshot_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Tariff and balance gauges of every meter poll."""
+    return _snapshots(Fleet(spark, folder)).select("meter", "cycle_id", "metric", "ts_ms", "value", "labels")
+
+
+def series_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples packed into time-ordered arrays per cycle and series."""
+    fleet = Fleet(spark, folder)
+    return sm.series_payloads(_hourly(fleet).unionByName(_snapshots(fleet)))
+
+
+def push_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per meter and publishing cycle: hours, span, last dial and samples sent."""
+    fleet = Fleet(spark, folder)
+    return sm.push_summary(fleet.published, _hourly(fleet), _snapshots(fleet))
+
+
+def ingest_volume_by_tenant(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly and snapshot samples per tenant and cycle."""
+    fleet = Fleet(spark, folder)
+    return sm.ingest_volume_by_tenant(_hourly(fleet), _snapshots(fleet), fleet.meters)
+
+
+def series_cardinality_by_tenant(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct series and samples per tenant."""
+    fleet = Fleet(spark, folder)
+    return sm.series_cardinality_by_tenant(_hourly(fleet).unionByName(_snapshots(fleet)), fleet.meters)
+
+
+# ---------------------------------------------------------------- fetch windows
+
+
+def _state_now(fleet: Fleet):
+    """Default poll moment for fetch windows: the latest save of any state document."""
+    return F.lit(fleet.landed.state_files.agg(F.max("modified_at")).first()[0])
+
+
+def fetch_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per meter, the date window a poll must request."""
+    fleet = Fleet(spark, folder)
+    return wn.fetch_windows(fleet.meters, fleet.progress, _state_now(fleet)).drop("hwm")
+
+
+def date_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each meter's fetch window split into request chunks."""
+    fleet = Fleet(spark, folder)
+    return wn.date_chunks(wn.fetch_windows(fleet.meters, fleet.progress, _state_now(fleet)), fleet.meters)
+
+
+def unrecoverable_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Meters whose HWM predates the horizon, with the hours lost."""
+    fleet = Fleet(spark, folder)
+    return wn.unrecoverable_gaps(wn.fetch_windows(fleet.meters, fleet.progress, _state_now(fleet)))
+
+
+# ---------------------------------------------------------------- collector health
+
+
+def _scan(fleet: Fleet) -> DataFrame:
+    return hl.cycle_log_scan(fleet.landed.cycle_log)
+
+
+def _log_now(fleet: Fleet):
+    """Default moment for health checks: the latest cycle start in the log."""
+    return F.lit(fleet.landed.cycle_log.agg(F.max("started_at")).first()[0])
+
+
+def cycle_log_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The cycle log, one row per meter and cycle."""
+    return _scan(Fleet(spark, folder))
+
+
+def cycle_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per meter, the health of its latest collector run."""
+    return hl.cycle_health(_scan(Fleet(spark, folder)))
+
+
+def collector_restarts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per meter and collector run, its span and counts."""
+    return hl.collector_restarts(_scan(Fleet(spark, folder)))
+
+
+def cycle_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive failed cycles per meter."""
+    return hl.cycle_failure_streaks(_scan(Fleet(spark, folder)))
+
+
+def _status(fleet: Fleet) -> DataFrame:
+    summary = sm.push_summary(fleet.published, _hourly(fleet), _snapshots(fleet))
+    return hl.last_known_status(
+        sm.meter_cycles(fleet.responses),
+        summary,
+        fleet.progress,
+        fleet.effective,
+        sm.cycle_balances(fleet.landed.account_fetches),
+        fleet.meters,
+    )
+
+
+def last_known_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per meter poll, every status field carried forward."""
+    return _status(Fleet(spark, folder))
+
+
+def health_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight collector self-metrics of each meter."""
+    fleet = Fleet(spark, folder)
+    return hl.health_samples(hl.cycle_health(_scan(fleet)), _status(fleet))
+
+
+def freshness_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Meters without recent success, new data or a fresh HWM at the latest collector activity."""
+    fleet = Fleet(spark, folder)
+    return hl.freshness_alerts(hl.cycle_health(_scan(fleet)), _status(fleet), _log_now(fleet))
+
+
+def status_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One readable status row per meter at the latest collector activity."""
+    fleet = Fleet(spark, folder)
+    return hl.status_report(hl.cycle_health(_scan(fleet)), _status(fleet), _log_now(fleet))
