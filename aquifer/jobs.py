@@ -52,8 +52,8 @@ def hourly_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """One reading per meter, cycle and hour."""
-    return Fleet(spark, folder).hours
+    """One reading per meter, cycle and hour, with the responses claiming it."""
+    return Fleet(spark, folder).deduplicated
 
 
 def late_landing_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,3 +386,44 @@ def status_report(spark: SparkSession, folder: str) -> DataFrame:
     """One readable status row per meter at the latest collector activity."""
     fleet = Fleet(spark, folder)
     return hl.status_report(hl.cycle_health(_scan(fleet)), _status(fleet), _log_now(fleet))
+
+
+# ---------------------------------------------------------------- cycle and delivery
+
+
+def progress_upsert(spark: SparkSession, folder: str, cycle: int | None = None) -> DataFrame:
+    """The progress table after the first cycle (or ``cycle``)."""
+    from aquifer.plans.cycle import progress_upsert as upsert
+
+    fleet = Fleet(spark, folder)
+    cycle = fleet.first_cycle() if cycle is None else cycle
+    responses = fleet.responses.where(F.col("cycle_id") == cycle)
+    chosen = sel.select_new_final(_cycle_hours(fleet, cycle), fleet.progress)
+    return upsert(fleet.progress, chosen, responses.select("meter", "requested_at"))
+
+
+def collect_cycle(spark: SparkSession, folder: str, cycle: int | None = None) -> DataFrame:
+    """Run the first (or the given) collection cycle end to end; returns its per-meter log rows.
+
+    Outputs go to a fresh folder under the session's checkpoint folder.
+    """
+    from aquifer.plans.cycle import run_cycle
+
+    fleet = Fleet(spark, folder)
+    cycle = fleet.first_cycle() if cycle is None else cycle
+    return run_cycle(fleet, cycle, f"{fleet.work_dir}/cycle")
+
+
+def series_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every cycle's series to the Parquet series store; returns what was stored per tenant and cycle."""
+    from aquifer.sources.sinks import write_series
+
+    fleet = Fleet(spark, folder)
+    path = f"{fleet.work_dir}/series"
+    write_series(sm.series_payloads(_hourly(fleet).unionByName(_snapshots(fleet))), fleet.meters, path)
+    stored = spark.read.parquet(path).withColumn("cycle_id", F.col("cycle_id").cast("long"))
+    return stored.groupBy("tenant", "cycle_id").agg(
+        F.count(F.lit(1)).alias("series"),
+        F.count_if("snapshot").alias("snapshot_series"),
+        F.sum("n").cast("long").alias("samples"),
+    )

@@ -75,18 +75,14 @@ def hourly_readings(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
-def deduplicated_hours(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """One reading per meter, cycle and hour from the responses the guard keeps.
+def _pick() -> Column:
+    """The reading chosen among lines claiming one hour: an estimate first, then the larger
+    dial, then the larger usage (the serial only breaks exact ties)."""
+    return F.max(F.struct("is_estimated", "total", "usage", "serial")).alias("pick")
 
-    Several lines may claim an hour (overlapping chunks); the chosen one is estimated if any
-    is, then has the larger dial, then the larger usage. ``copies`` counts the distinct
-    responses that claimed the hour, so whole repeated responses count once.
-    """
-    rows = _exploded(responses.where(is_usable() & guard_keeps(zone)), zone)
-    pick = F.max(F.struct("is_estimated", "total", "usage", "serial")).alias("pick")
-    return rows.groupBy("meter", "cycle_id", "hour_start").agg(
-        pick, F.count_distinct("chunk_start").cast("int").alias("copies")
-    ).select(
+
+def _picked(grouped: DataFrame, *extra: str) -> DataFrame:
+    return grouped.select(
         "meter",
         "cycle_id",
         "hour_start",
@@ -94,5 +90,25 @@ def deduplicated_hours(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFram
         F.col("pick.total").alias("total"),
         F.col("pick.is_estimated").alias("is_estimated"),
         F.col("pick.serial").alias("serial"),
-        "copies",
+        *extra,
+    )
+
+
+def cycle_hours(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """One reading per meter, cycle and hour from the responses the guard keeps.
+
+    The grouped maximum merges landed copies map-side, so the one shuffle carries at most one
+    row per hour and map task however often a response landed.
+    """
+    rows = _exploded(responses.where(is_usable() & guard_keeps(zone)), zone)
+    return _picked(rows.groupBy("meter", "cycle_id", "hour_start").agg(_pick()))
+
+
+def deduplicated_hours(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """``cycle_hours`` plus ``copies``: how many distinct responses claimed each hour
+    (whole repeated responses count once)."""
+    rows = _exploded(responses.where(is_usable() & guard_keeps(zone)), zone)
+    grouped = rows.groupBy("meter", "cycle_id", "hour_start").agg(
+        _pick(), F.count_distinct("chunk_start").cast("int").alias("copies")
     )
+    return _picked(grouped, "copies")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifer.config import LOCAL_ZONE
-from aquifer.operators.readings import deduplicated_hours
+from aquifer.operators.readings import cycle_hours, deduplicated_hours
 from aquifer.operators.tariff import effective_tariff
 from aquifer.plans.replay import ResumableReplay, replay_final_hours
 from aquifer.session import ship_package, use_utc, work_root
@@ -54,7 +54,18 @@ class Fleet:
 
     @cached_property
     def hours(self) -> DataFrame:
-        """One reading per meter, cycle and hour (``deduplicated_hours``)."""
+        """One reading per meter, cycle and hour, written once to the work folder and read back.
+
+        The fold, the emission and the audits all read it, so the explode and the per-hour
+        aggregate over every landed line run once per job.
+        """
+        path = f"{self.work_dir}/cycle_hours"
+        cycle_hours(self.responses, self.zone).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def deduplicated(self) -> DataFrame:
+        """``hours`` with the count of responses claiming each hour (``deduplicated_hours``)."""
         return deduplicated_hours(self.responses, self.zone)
 
     @cached_property
