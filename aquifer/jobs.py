@@ -427,3 +427,46 @@ def series_sink(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if("snapshot").alias("snapshot_series"),
         F.sum("n").cast("long").alias("samples"),
     )
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _landed_files(folder: str, table: str) -> str:
+    """A glob over the landed files of ``table`` in ``folder``, for a file stream."""
+    return f"{folder.rstrip('/')}/{table}*.parquet"
+
+
+def _stream_dirs(fleet: Fleet, name: str) -> tuple[str, str]:
+    base = f"{fleet.work_dir}/{name}"
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_response_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the landed responses as a stream; returns the verdict of every distinct response."""
+    from aquifer.streaming.validation import validate_stream
+
+    fleet = Fleet(spark, folder)
+    out, ckpt = _stream_dirs(fleet, "validation")
+    return validate_stream(spark, _landed_files(folder, "usage_responses"), out, ckpt)
+
+
+def stream_cycle_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Collector health maintained from the cycle log read as a stream."""
+    from aquifer.streaming.health import cycle_health_stream
+
+    fleet = Fleet(spark, folder)
+    out, ckpt = _stream_dirs(fleet, "cycle_health")
+    return cycle_health_stream(spark, _landed_files(folder, "cycle_log"), out, ckpt)
+
+
+def stream_final_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Newly final hours emitted from the landed responses read as a stream, once each."""
+    from aquifer.streaming.final_readings import final_readings_stream
+
+    fleet = Fleet(spark, folder)
+    out, ckpt = _stream_dirs(fleet, "final_readings")
+    hours = final_readings_stream(
+        spark, _landed_files(folder, "usage_responses"), fleet.progress, fleet.effective, out, ckpt
+    )
+    return hours.select("meter", "hour_start", "cycle_id", "usage", "total", "cost")

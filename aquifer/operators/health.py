@@ -53,7 +53,11 @@ def run_aggregates(scan: DataFrame, interval_s: int = C.POLL_INTERVAL_S) -> Data
 
 def cycle_health(scan: DataFrame, interval_s: int = C.POLL_INTERVAL_S) -> DataFrame:
     """Per meter, the health of its latest collector run (latest start, ties to the greater run)."""
-    runs = run_aggregates(scan, interval_s)
+    return latest_run_health(run_aggregates(scan, interval_s), interval_s)
+
+
+def latest_run_health(runs: DataFrame, interval_s: int = C.POLL_INTERVAL_S) -> DataFrame:
+    """From per-run aggregates, each meter's latest run as a health row."""
     latest = runs.groupBy("meter").agg(
         F.max_by(F.struct(*[c for c in runs.columns if c != "meter"]), F.struct("last_attempt", "run_id")).alias("r")
     )
