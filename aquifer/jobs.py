@@ -470,3 +470,27 @@ def stream_final_readings(spark: SparkSession, folder: str) -> DataFrame:
         spark, _landed_files(folder, "usage_responses"), fleet.progress, fleet.effective, out, ckpt
     )
     return hours.select("meter", "hour_start", "cycle_id", "usage", "total", "cost")
+
+
+def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per meter and poll, a profile of the hourly feed."""
+    return an.feed_profile(Fleet(spark, folder).hours)
+
+
+def samples_at(
+    spark: SparkSession,
+    folder: str,
+    metric: str | None = None,
+    step_ms: int = 3_600_000,
+    lookback_ms: int = 3 * 3_600_000,
+) -> DataFrame:
+    """Hourly usage evaluated on an hourly grid over the whole published span, 3-hour lookback."""
+    from aquifer import config as C
+
+    fleet = Fleet(spark, folder)
+    metric = metric or C.METRIC_PREFIX + C.USAGE_METRIC
+    hourly = _hourly(fleet)
+    span = hourly.where(F.col("metric") == metric).agg(F.min("ts_ms"), F.max("ts_ms")).first()
+    if span[0] is None:
+        return an.samples_at(hourly, metric, 0, -1, step_ms, lookback_ms)
+    return an.samples_at(hourly, metric, span[0], span[1], step_ms, lookback_ms)

@@ -269,3 +269,63 @@ def counter_increase(published: DataFrame, bucket: str = "hour", zone: str = LOC
         F.coalesce(F.sum("inc"), F.lit(0)).cast("long").alias("increase"), F.any_value("seconds").alias("seconds")
     )
     return sums.select("meter", "bucket_start", "increase", (F.col("increase") / F.col("seconds")).alias("per_second"))
+
+
+def feed_profile(hours: DataFrame) -> DataFrame:
+    """Per meter and poll: counts of all, final and estimated hours, span, first estimate,
+    and the three earliest and three latest hours (ascending)."""
+    group = Window.partitionBy("meter", "cycle_id")
+    ranked = hours.select(
+        "meter",
+        "cycle_id",
+        "hour_start",
+        "is_estimated",
+        F.row_number().over(group.orderBy(F.col("hour_start").asc())).alias("from_start"),
+        F.row_number().over(group.orderBy(F.col("hour_start").desc())).alias("from_end"),
+    )
+    prof = ranked.groupBy("meter", "cycle_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(~F.col("is_estimated")).alias("n_final"),
+        F.count_if(F.col("is_estimated")).alias("n_estimated"),
+        F.min("hour_start").alias("first_hour"),
+        F.max("hour_start").alias("last_hour"),
+        F.min(F.when(F.col("is_estimated"), F.col("hour_start"))).alias("first_estimated"),
+        F.array_sort(F.collect_list(F.when(F.col("from_start") <= 3, F.col("hour_start")))).alias("head"),
+        F.array_sort(F.collect_list(F.when(F.col("from_end") <= 3, F.col("hour_start")))).alias("tail"),
+    )
+    return prof
+
+
+def samples_at(samples: DataFrame, metric: str, start_ms: int, end_ms: int, step_ms: int, lookback_ms: int) -> DataFrame:
+    """Evaluate one metric on the grid ``start + k * step <= end``, per meter and serial label.
+
+    Each grid point takes the latest sample with ``t - lookback < ts_ms <= t``. A sample
+    answers for the grid points from its own time until the next sample of its series or the
+    end of the lookback, whichever is first, so exploding exactly those points produces the
+    output without pairing every sample with every point.
+    """
+    if step_ms <= 0 or lookback_ms <= 0:
+        raise ValueError("step and lookback must be positive")
+    series = samples.where(F.col("metric") == metric).select(
+        "meter", F.col("labels")["serial"].alias("serial"), "ts_ms", "value"
+    )
+    w = Window.partitionBy("meter", "serial").orderBy("ts_ms")
+    valid_to = F.least(
+        F.coalesce(F.lead("ts_ms").over(w) - 1, F.lit(end_ms)), F.col("ts_ms") + (lookback_ms - 1), F.lit(end_ms)
+    )
+    spans = series.select("meter", "serial", "ts_ms", "value", valid_to.alias("valid_to"))
+    first_k = F.greatest(F.ceil((F.col("ts_ms") - start_ms) / F.lit(step_ms)), F.lit(0)).cast("long")
+    last_k = F.floor((F.col("valid_to") - start_ms) / F.lit(step_ms)).cast("long")
+    bounded = spans.select("*", first_k.alias("k0"), last_k.alias("k1")).where(
+        (F.col("k0") <= F.col("k1")) & F.lit(start_ms <= end_ms)
+    )
+    points = bounded.select(
+        "meter", "serial", "ts_ms", "value", F.explode(F.sequence("k0", "k1")).alias("k")
+    )
+    return points.select(
+        "meter",
+        "serial",
+        (F.lit(start_ms) + F.col("k") * F.lit(step_ms)).alias("t_ms"),
+        F.col("ts_ms").alias("sample_ts_ms"),
+        "value",
+    )
