@@ -12,10 +12,15 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def build_session(master: str = "local[*]", app: str = "aquifer", shuffle_partitions: int = 8) -> SparkSession:
+def build_session(
+    master: str = "local[*]", app: str = "aquifer", shuffle_partitions: int = 8, checkpoint_dir: str | None = None
+) -> SparkSession:
     """A session for local runs and tests: UTC, adaptive execution, no web UI."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -43,7 +48,6 @@ def work_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="aquifer-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
