@@ -29,11 +29,23 @@ def batch_serial(published: DataFrame) -> DataFrame:
     )
 
 
-def _unpivot(rows: DataFrame, pairs: list[tuple[str, object]], keep: list[str]) -> DataFrame:
-    """One row per (metric, value) pair of each input row, dropping null values."""
-    cells = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(v).cast("double").alias("value")) for m, v in pairs])
+def _unpivot(rows: DataFrame, pairs: list[tuple[str, str]], keep: list[str], optional: list[str]) -> DataFrame:
+    """One row per (metric, value) pair of each input row; a pair whose column is listed in
+    ``optional`` is left out when its value is null."""
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(m).alias("metric"),
+                F.col(v).cast("double").alias("value"),
+                F.lit(v in optional).alias("optional"),
+            )
+            for m, v in pairs
+        ]
+    )
     long = rows.select(*keep, F.explode(cells).alias("cell"))
-    return long.select(*keep, "cell.metric", "cell.value").where(F.col("value").isNotNull())
+    return long.where(~F.col("cell.optional") | F.col("cell.value").isNotNull()).select(
+        *keep, "cell.metric", "cell.value"
+    )
 
 
 def hourly_samples(published: DataFrame, meters: DataFrame, prefix: str = C.METRIC_PREFIX) -> DataFrame:
@@ -60,7 +72,7 @@ def hourly_samples(published: DataFrame, meters: DataFrame, prefix: str = C.METR
         (metric(C.USAGE_METRIC, prefix), "usage"),
         (metric(C.COST_METRIC, prefix), "cost"),
     ]
-    return _unpivot(rows, pairs, ["meter", "cycle_id", "ts_ms", "labels"]).select(*SAMPLE_COLUMNS)
+    return _unpivot(rows, pairs, ["meter", "cycle_id", "ts_ms", "labels"], ["cost"]).select(*SAMPLE_COLUMNS)
 
 
 def meter_cycles(responses: DataFrame) -> DataFrame:
@@ -117,7 +129,8 @@ def snapshot_samples(
         (metric(C.TARIFF_WASTE_STANDING_METRIC, prefix), "waste_per_day"),
         (metric(C.BALANCE_METRIC, prefix), "balance"),
     ]
-    return _unpivot(polls, pairs, ["meter", "cycle_id", "ts_ms", "labels"]).select(*SAMPLE_COLUMNS)
+    optional = ["clean_rate", "waste_rate", "water_per_day", "waste_per_day", "balance"]
+    return _unpivot(polls, pairs, ["meter", "cycle_id", "ts_ms", "labels"], optional).select(*SAMPLE_COLUMNS)
 
 
 def series_payloads(samples: DataFrame) -> DataFrame:

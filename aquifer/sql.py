@@ -7,6 +7,12 @@ import importlib
 # Modules holding reference SQL constants named ``<JOB>_SQL``.
 SQL_MODULES = [
     "aquifer.plans.replay_sql",
+    "aquifer.sources.responses_sql",
+    "aquifer.sources.state_sql",
+    "aquifer.operators.health_sql",
+    "aquifer.operators.windows_sql",
+    "aquifer.operators.analytics_sql",
+    "aquifer.operators.labels_sql",
 ]
 
 
