@@ -106,7 +106,8 @@ def tariff_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _cycle_hours(fleet: Fleet, cycle: int) -> DataFrame:
-    return fleet.hours.where(F.col("cycle_id") == cycle)
+    """One cycle's hour table; the cycle filter reaches the response scan."""
+    return rd.cycle_hours(fleet.responses.where(F.col("cycle_id") == cycle), fleet.zone)
 
 
 def after_high_water_mark(spark: SparkSession, folder: str, cycle: int | None = None) -> DataFrame:

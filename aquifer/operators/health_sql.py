@@ -28,17 +28,22 @@ finished AS (
          max(s.ended_at) FILTER (WHERE s.ok) AS last_success, CAST(sum(s.samples_pushed) AS BIGINT) AS samples,
          count(*) FILTER (WHERE s.ok = false) AS failures, max(s.ended_at) AS last_end
   FROM scan s GROUP BY s.meter, s.run_id
-), latest AS (
+), latest_run AS (
   SELECT *, row_number() OVER (PARTITION BY meter ORDER BY last_attempt DESC, run_id DESC) AS pick FROM runs
 )"""
 
-CYCLE_HEALTH_SQL = "WITH" + RUNS_CTES + """
-SELECT l.meter, l.run_id, CAST(CASE WHEN f.ok THEN 1 ELSE 0 END AS INTEGER) AS up, l.last_attempt, l.last_success,
+HEALTH_CTES = RUNS_CTES + """,
+health AS (
+  SELECT l.meter, l.run_id, CAST(CASE WHEN f.ok THEN 1 ELSE 0 END AS INTEGER) AS up, l.last_attempt, l.last_success,
        l.samples, l.failures, st.open AS in_progress, l.last_end + INTERVAL 3600 SECOND AS next_poll
-FROM latest l
+FROM latest_run l
 LEFT JOIN finished f ON f.meter = l.meter AND f.run_id = l.run_id AND f.rn = 1
 JOIN started st ON st.meter = l.meter AND st.run_id = l.run_id AND st.rn = 1
-WHERE l.pick = 1"""
+WHERE l.pick = 1
+)"""
+
+CYCLE_HEALTH_SQL = "WITH" + HEALTH_CTES + """
+SELECT meter, run_id, up, last_attempt, last_success, samples, failures, in_progress, next_poll FROM health"""
 
 COLLECTOR_RESTARTS_SQL = "WITH" + SCAN_CTES + """
 SELECT meter, run_id, CAST(row_number() OVER (PARTITION BY meter ORDER BY min(cycle_id), run_id) AS INTEGER) AS run_no,

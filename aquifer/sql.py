@@ -13,6 +13,8 @@ SQL_MODULES = [
     "aquifer.operators.windows_sql",
     "aquifer.operators.analytics_sql",
     "aquifer.operators.labels_sql",
+    "aquifer.operators.samples_sql",
+    "aquifer.streaming.streams_sql",
 ]
 
 
@@ -22,6 +24,6 @@ def reference_sql() -> dict[str, str]:
     for name in SQL_MODULES:
         mod = importlib.import_module(name)
         for attr in dir(mod):
-            if attr.endswith("_SQL") and not attr.endswith("_CTES_SQL"):
+            if attr.endswith("_SQL") and getattr(mod, attr).__class__ is str and attr.isupper():
                 out[attr[: -len("_SQL")].lower()] = getattr(mod, attr)
     return out
