@@ -38,7 +38,7 @@ def _finished_order() -> Column:
     return F.when(F.col("ended_at").isNotNull(), F.struct("ended_at", "cycle_id"))
 
 
-def run_aggregates(scan: DataFrame, interval_s: int = C.POLL_INTERVAL_S) -> DataFrame:
+def run_aggregates(scan: DataFrame) -> DataFrame:
     """Per meter and collector run: the health figures of that run."""
     return scan.groupBy("meter", "run_id").agg(
         F.max("started_at").alias("last_attempt"),
@@ -53,7 +53,7 @@ def run_aggregates(scan: DataFrame, interval_s: int = C.POLL_INTERVAL_S) -> Data
 
 def cycle_health(scan: DataFrame, interval_s: int = C.POLL_INTERVAL_S) -> DataFrame:
     """Per meter, the health of its latest collector run (latest start, ties to the greater run)."""
-    return latest_run_health(run_aggregates(scan, interval_s), interval_s)
+    return latest_run_health(run_aggregates(scan), interval_s)
 
 
 def latest_run_health(runs: DataFrame, interval_s: int = C.POLL_INTERVAL_S) -> DataFrame:

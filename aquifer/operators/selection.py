@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 CYCLE = ["meter", "cycle_id"]
 
+# Stands for "no HWM" and for "before every hour" in epoch microseconds.
+LONG_MIN = -(2**63)
+
 
 def after_high_water_mark(hours: DataFrame, progress: DataFrame) -> DataFrame:
     """Readings strictly after their meter's HWM, or all of them for a meter without one.
@@ -76,8 +79,6 @@ def jump_intervals(hours: DataFrame) -> DataFrame:
     )
 
 
-LONG_MIN = -(2**63)
-
 ADVANCE_SCHEMA = "meter string, cycle_id long, hwm_before long, hwm_after long"
 
 

@@ -33,7 +33,7 @@ def cycle_health_stream(
     scan = rows.select(
         "meter", "cycle_id", "run_id", "started_at", "ended_at", "ok", "samples_pushed"
     )
-    runs = run_aggregates(scan, interval_s)
+    runs = run_aggregates(scan)
     writer = (
         runs.writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: write_batch(df, f"{out_dir}/runs", batch_id))
