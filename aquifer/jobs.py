@@ -21,7 +21,6 @@ from aquifer.operators import windows as wn
 from aquifer.operators import selection as sel
 from aquifer.operators import tariff as tf
 from aquifer.plans.fleet import Fleet
-from aquifer.plans.replay import price
 from aquifer.sources import responses as rs
 from aquifer.sources import state as st
 
@@ -29,13 +28,24 @@ from aquifer.sources import state as st
 
 
 def usage_response_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct landed response with copy count and first landing time."""
-    return rs.usage_response_scan(Fleet(spark, folder).responses).select(*rs.SCAN_COLUMNS)
+    """One row per distinct landed response with copy count and first landing time.
+
+    The distinct responses, lines included, are written as a table (by cycle) and read back.
+    """
+    fleet = Fleet(spark, folder)
+    path = f"{fleet.work_dir}/distinct_responses"
+    rs.write_distinct_responses(rs.usage_response_scan(fleet.responses), path)
+    return spark.read.parquet(path).select(*rs.SCAN_COLUMNS)
 
 
 def valid_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct response, usable or rejected with its reason."""
-    return rs.valid_responses(Fleet(spark, folder).responses)
+    """Every distinct response, usable or rejected with its reason; rejects go to a quarantine table."""
+    fleet = Fleet(spark, folder)
+    path = f"{fleet.work_dir}/response_verdicts"
+    rs.valid_responses(fleet.responses).write.mode("overwrite").parquet(path)
+    verdicts = spark.read.parquet(path)
+    verdicts.where(~F.col("valid")).write.mode("overwrite").parquet(f"{fleet.work_dir}/response_quarantine")
+    return verdicts.select("meter", "cycle_id", "chunk_start", "valid", "reason")
 
 
 def clipped_window_guard(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,8 +85,12 @@ def missed_polls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def progress_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each meter's saved progress."""
-    return Fleet(spark, folder).progress
+    """Each meter's saved progress; unparsable state documents are written to a quarantine table."""
+    fleet = Fleet(spark, folder)
+    st.quarantined_documents(fleet.landed.state_files).write.mode("overwrite").parquet(
+        f"{fleet.work_dir}/state_quarantine"
+    )
+    return fleet.progress
 
 
 def tariff_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,11 +139,18 @@ def final_prefix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_final_hours(spark: SparkSession, folder: str, cycle: int | None = None) -> DataFrame:
-    """The hours one cycle newly finalises for every meter, priced; by default the first cycle."""
+    """The hours one cycle newly finalises for every meter, priced; by default the first cycle.
+
+    Runs the cycle: its samples are written before the upserted progress, and a rerun
+    overwrites the cycle's outputs. Returns the selection the cycle wrote.
+    """
+    from aquifer.plans.cycle import run_cycle, written
+
     fleet = Fleet(spark, folder)
     cycle = fleet.first_cycle() if cycle is None else cycle
-    chosen = sel.select_new_final(_cycle_hours(fleet, cycle), fleet.progress)
-    return price(chosen, fleet.effective).select("meter", "hour_start", "usage", "total", "cost")
+    out_dir = f"{fleet.work_dir}/cycle"
+    run_cycle(fleet, cycle, out_dir)
+    return written(spark, out_dir, "selection", cycle).select("meter", "hour_start", "usage", "total", "cost")
 
 
 def replay_final_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,9 +320,16 @@ def series_cardinality_by_tenant(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- fetch windows
 
 
+def _moment(table: DataFrame, column: str):
+    """The latest value of a timestamp column as a literal; it travels as epoch microseconds,
+    so the driver's local zone never touches it."""
+    micros = table.agg(F.max(F.unix_micros(column))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def _state_now(fleet: Fleet):
     """Default poll moment for fetch windows: the latest save of any state document."""
-    return F.lit(fleet.landed.state_files.agg(F.max("modified_at")).first()[0])
+    return _moment(fleet.landed.state_files, "modified_at")
 
 
 def fetch_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,7 +359,7 @@ def _scan(fleet: Fleet) -> DataFrame:
 
 def _log_now(fleet: Fleet):
     """Default moment for health checks: the latest cycle start in the log."""
-    return F.lit(fleet.landed.cycle_log.agg(F.max("started_at")).first()[0])
+    return _moment(fleet.landed.cycle_log, "started_at")
 
 
 def cycle_log_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,10 +383,9 @@ def cycle_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _status(fleet: Fleet) -> DataFrame:
-    summary = sm.push_summary(fleet.published, _hourly(fleet), _snapshots(fleet))
     return hl.last_known_status(
         sm.meter_cycles(fleet.responses),
-        summary,
+        sm.batch_summary(fleet.published),
         fleet.progress,
         fleet.effective,
         sm.cycle_balances(fleet.landed.account_fetches),
@@ -393,14 +420,17 @@ def status_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def progress_upsert(spark: SparkSession, folder: str, cycle: int | None = None) -> DataFrame:
-    """The progress table after the first cycle (or ``cycle``)."""
-    from aquifer.plans.cycle import progress_upsert as upsert
+    """The progress table after the first cycle (or ``cycle``), as the cycle writes it after its samples.
+
+    The cached tariff is never written, so it stays as it was.
+    """
+    from aquifer.plans.cycle import run_cycle, written
 
     fleet = Fleet(spark, folder)
     cycle = fleet.first_cycle() if cycle is None else cycle
-    responses = fleet.responses.where(F.col("cycle_id") == cycle)
-    chosen = sel.select_new_final(_cycle_hours(fleet, cycle), fleet.progress)
-    return upsert(fleet.progress, chosen, responses.select("meter", "requested_at"))
+    out_dir = f"{fleet.work_dir}/cycle"
+    run_cycle(fleet, cycle, out_dir)
+    return written(spark, out_dir, "progress", cycle).select("meter", "hwm", "last_push_at", "last_total", "advanced")
 
 
 def collect_cycle(spark: SparkSession, folder: str, cycle: int | None = None) -> DataFrame:

@@ -158,14 +158,19 @@ def sample_counts(samples: DataFrame, name: str) -> DataFrame:
     return samples.groupBy("meter", "cycle_id").agg(F.count(F.lit(1)).alias(name))
 
 
-def push_summary(published: DataFrame, hourly: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Per meter and publishing cycle: hours, first and last hour, dial at the last hour, samples."""
-    batches = published.groupBy("meter", "cycle_id").agg(
+def batch_summary(published: DataFrame) -> DataFrame:
+    """Per meter and publishing cycle: hours, first and last hour (the new HWM), dial at the last hour."""
+    return published.groupBy("meter", "cycle_id").agg(
         F.count(F.lit(1)).alias("hours"),
         F.min("hour_start").alias("first_hour"),
         F.max("hour_start").alias("last_hour"),
         F.max_by("total", "hour_start").alias("last_total"),
     )
+
+
+def push_summary(published: DataFrame, hourly: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """``batch_summary`` plus the samples sent for the meter in that cycle, hourly and snapshot."""
+    batches = batch_summary(published)
     counted = batches.join(sample_counts(hourly, "h"), ["meter", "cycle_id"], "left").join(
         sample_counts(snapshots, "s"), ["meter", "cycle_id"], "left"
     )

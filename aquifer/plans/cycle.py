@@ -50,6 +50,11 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).withColumn("cycle_id", F.col("cycle_id").cast("long"))
 
 
+def written(spark: SparkSession, out_dir: str, table: str, cycle: int) -> DataFrame:
+    """One cycle's rows of a table the cycle wrote (``selection``, ``samples``, ``progress``, ``cycles``)."""
+    return _read(spark, f"{out_dir}/{table}").where(F.col("cycle_id") == cycle)
+
+
 def _latest_progress_before(spark: SparkSession, out_dir: str, cycle: int) -> DataFrame | None:
     try:
         done = _read(spark, f"{out_dir}/cycles")

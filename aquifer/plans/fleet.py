@@ -70,8 +70,15 @@ class Fleet:
 
     @cached_property
     def effective(self) -> DataFrame:
-        """The tariff each poll cycle prices with (``effective_tariff``)."""
-        return effective_tariff(self.landed.tariff_fetches, self.responses.select("cycle_id"))
+        """The tariff each poll cycle prices with (``effective_tariff``), written once per job.
+
+        One row per poll cycle; every priced output joins it, so it is computed a single time.
+        """
+        path = f"{self.work_dir}/effective_tariff"
+        effective_tariff(self.landed.tariff_fetches, self.responses.select("cycle_id")).write.mode(
+            "overwrite"
+        ).parquet(path)
+        return self.spark.read.parquet(path)
 
     def first_cycle(self) -> int:
         return self.responses.agg(F.min("cycle_id")).first()[0]

@@ -65,8 +65,9 @@ SCAN_COLUMNS = [
 
 
 def write_distinct_responses(scan: DataFrame, path: str) -> None:
-    """Write the distinct responses, partitioned by poll cycle so later jobs prune by cycle."""
-    scan.write.mode("overwrite").partitionBy("cycle_id").parquet(path)
+    """Write the distinct responses, rows ordered by cycle within each file, so the row-group
+    statistics let a later cycle-scoped read skip most of the table."""
+    scan.sortWithinPartitions("cycle_id", "meter", "chunk_start").write.mode("overwrite").parquet(path)
 
 
 def valid_responses(responses: DataFrame) -> DataFrame:
