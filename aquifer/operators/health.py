@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aquifer import config as C
 from aquifer.functions.text import balance_text, future_time, gbp_text, litres_text, past_time
 from aquifer.functions.timecols import epoch_seconds, whole_seconds
+from aquifer.operators.joins import join_small
 from aquifer.operators.tariff import FIGURES, per_day, volumetric_rate
 
 
@@ -123,10 +124,11 @@ def last_known_status(
     summary; ``balances`` one balance per account and cycle. A seed row before the first
     cycle carries the saved progress.
     """
+    known = polls.join(meters.select("meter", "account"), "meter", "left").join(
+        summary.select("meter", "cycle_id", "last_hour", "last_total"), ["meter", "cycle_id"], "left"
+    )
     updates = (
-        polls.join(meters.select("meter", "account"), "meter", "left")
-        .join(summary.select("meter", "cycle_id", "last_hour", "last_total"), ["meter", "cycle_id"], "left")
-        .join(F.broadcast(effective.select("cycle_id", *FIGURES)), "cycle_id", "left")
+        join_small(known, effective.select("cycle_id", *FIGURES), "cycle_id")
         .join(balances, ["account", "cycle_id"], "left")
         .select(
             "meter",

@@ -1,0 +1,26 @@
+"""Joins to small lookup tables, broadcast only behind a checked row count.
+
+The per-cycle tables (effective tariff, daily charges) hold one row per poll cycle: they grow
+with time, not with the fleet, about 8,800 rows for a year of hourly polls. They are still
+counted before being broadcast, so an unexpectedly large one falls back to a shuffle join
+instead of being copied to every task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Most rows a lookup table may have to be broadcast; ten years of hourly cycles is ~88,000.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``big.join(small, on, how)``, with ``small`` broadcast only if it has at most ``max_rows`` rows.
+
+    Beyond the bound the join is left to the planner and adaptive execution, which shuffle
+    both sides on the key. The count is one small job over ``small``.
+    """
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from aquifer import config as C
 from aquifer.functions.labels import base_labels, series_key, with_serial
 from aquifer.functions.timecols import epoch_ms
+from aquifer.operators.joins import join_small
 from aquifer.operators.labels import label_maps
 from aquifer.operators.tariff import daily_charges
 
@@ -99,16 +100,17 @@ def snapshot_samples(
     """Per meter poll: four tariff gauges when a tariff is in effect, one balance gauge when fetched.
 
     Emitted whether or not the poll publishes hours. The tariff tables hold one row per
-    cycle, bounded by time, and are broadcast.
+    cycle, bounded by time, and are broadcast after a row-count check.
     """
     charges = daily_charges(effective)
     tariff = effective.where(F.col("source") != "none").join(charges, "cycle_id").select(
         "cycle_id", "clean_rate", "waste_rate", "water_per_day", "waste_per_day"
     )
+    labelled = meter_cycles(responses).join(
+        meters.select("meter", "account", base_labels("meter", "account", "extra_labels").alias("labels")), "meter", "left"
+    )
     polls = (
-        meter_cycles(responses)
-        .join(meters.select("meter", "account", base_labels("meter", "account", "extra_labels").alias("labels")), "meter", "left")
-        .join(F.broadcast(tariff), "cycle_id", "left")
+        join_small(labelled, tariff, "cycle_id")
         .join(cycle_balances(account_fetches), ["account", "cycle_id"], "left")
         .select(
             "meter",

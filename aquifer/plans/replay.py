@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from aquifer.operators.joins import join_small
 from aquifer.operators.selection import emitted_hours, fold_advances, jump_intervals
 from aquifer.operators.tariff import volumetric_cost, volumetric_rate
 
@@ -113,10 +114,10 @@ def price(hours: DataFrame, effective: DataFrame) -> DataFrame:
     """Attach the cost of each hour at the tariff in effect for its publishing cycle.
 
     The tariff table has one row per poll cycle, bounded by time rather than by the fleet,
-    so it is broadcast.
+    so it is broadcast when its row count is within bounds.
     """
     rates = effective.where(F.col("source") != "none").select("cycle_id", volumetric_rate().alias("rate_per_m3"))
-    priced = hours.join(F.broadcast(rates), "cycle_id", "left")
+    priced = join_small(hours, rates, "cycle_id")
     return priced.withColumn("cost", volumetric_cost("usage", "rate_per_m3")).drop("rate_per_m3")
 
 

@@ -185,3 +185,30 @@ def test_status_text(spark):
     durations = spark.createDataFrame([(s,) for s in (0, 59, 60, 3599, 7200, 172800, 176400)], "s long")
     assert [r[0] for r in durations.select(human_duration(F.col("s"))).collect()] == [
         "0 seconds", "59 seconds", "1 minute", "59 minutes", "2 hours", "2 days", "2 days 1 hour"]
+
+
+def _plan(df) -> str:
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_join_small_broadcasts_only_within_bound(spark):
+    from aquifer.operators.joins import join_small
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).select((F.col("id") % 7).alias("cycle_id"), F.col("id").alias("v"))
+        small = spark.createDataFrame([(c, c * 10) for c in range(5)], "cycle_id long, rate long")
+        within = join_small(big, small, "cycle_id")
+        beyond = join_small(big, small, "cycle_id", max_rows=4)
+        assert "BroadcastHashJoin" in _plan(within)
+        assert "BroadcastHashJoin" not in _plan(beyond)
+        assert rows(within, "v", "rate") == rows(beyond, "v", "rate")
+        assert within.where(F.col("rate").isNull()).count() == sum(1 for i in range(1000) if i % 7 >= 5)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
