@@ -41,6 +41,17 @@ def clipped_window_guard(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFr
     )
 
 
+def by_poll(responses: DataFrame) -> DataFrame:
+    """Landed rows hash-partitioned by meter and poll cycle, before their lines are exploded.
+
+    Every line claiming an hour of a meter's poll comes from that poll's rows, so the
+    grouped picks below run inside these partitions with no further exchange. The shuffle
+    moves one compact row per response (its lines as one array) instead of one row per line
+    repeating the meter and times, and a hot meter still spreads over its cycles.
+    """
+    return responses.repartition("meter", "cycle_id")
+
+
 def _exploded(responses: DataFrame, zone: str) -> DataFrame:
     """One row per line of each usable landed row, timestamped by position."""
     lines = responses.select(
@@ -68,7 +79,7 @@ def hourly_readings(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     Line ``pos`` is the hour ``pos`` elapsed hours after local midnight of ``chunk_start``, so
     23- and 25-hour local days still give distinct instants; the label is never parsed.
     """
-    rows = _exploded(responses.where(is_usable()), zone)
+    rows = _exploded(by_poll(responses.where(is_usable())), zone)
     key = [*RESPONSE_KEY, "pos"]
     return rows.groupBy(*key).agg(
         *[F.any_value(c).alias(c) for c in ["hour_start", "usage", "total", "is_estimated", "serial", "label"]]
@@ -97,17 +108,17 @@ def _picked(grouped: DataFrame, *extra: str) -> DataFrame:
 def cycle_hours(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One reading per meter, cycle and hour from the responses the guard keeps.
 
-    The grouped maximum merges landed copies map-side, so the one shuffle carries at most one
-    row per hour and map task however often a response landed.
+    The rows are co-located by poll first (``by_poll``), so the one shuffle carries the
+    compact landed rows and the grouped maximum runs where they land.
     """
-    rows = _exploded(responses.where(is_usable() & guard_keeps(zone)), zone)
+    rows = _exploded(by_poll(responses.where(is_usable() & guard_keeps(zone))), zone)
     return _picked(rows.groupBy("meter", "cycle_id", "hour_start").agg(_pick()))
 
 
 def deduplicated_hours(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """``cycle_hours`` plus ``copies``: how many distinct responses claimed each hour
     (whole repeated responses count once)."""
-    rows = _exploded(responses.where(is_usable() & guard_keeps(zone)), zone)
+    rows = _exploded(by_poll(responses.where(is_usable() & guard_keeps(zone))), zone)
     grouped = rows.groupBy("meter", "cycle_id", "hour_start").agg(
         _pick(), F.count_distinct("chunk_start").cast("int").alias("copies")
     )
