@@ -10,13 +10,6 @@ from aquifer.sql import reference_sql
 
 SQL = reference_sql()
 
-# Jobs checked on the folder of odd rows (nulls, repeated rows and keys) as well.
-ODD = [
-    "deduplicated_hours", "progress_scan", "tariff_scan", "effective_tariff", "new_final_hours",
-    "replay_final_hours", "valid_responses", "usage_response_scan", "cycle_log_scan", "cycle_health",
-    "series_labels", "label_override_audit",
-]
-
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_reference_sql(spark, data_root, name):
@@ -26,8 +19,9 @@ def test_job_matches_reference_sql(spark, data_root, name):
     assert not problem, problem
 
 
-@pytest.mark.parametrize("name", ODD)
+@pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    """The folder of odd rows: nulls, repeated rows and repeated keys."""
     folder = f"{data_root}/odd"
     got = getattr(jobs, name)(spark, folder).collect()
     problem = diff(got, duck(folder, SQL[name]))
