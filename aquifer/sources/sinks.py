@@ -37,12 +37,14 @@ def delivery_order(payloads: DataFrame, meters: DataFrame, prefix: str = C.METRI
 def write_series(payloads: DataFrame, meters: DataFrame, path: str) -> None:
     """The default sink: series as a Parquet table by cycle; a rerun overwrites its cycles.
 
-    Rows hash over cycle and meter, so neither a hot tenant nor a whole cycle of the fleet
-    lands in one task; within a file they are ordered by tenant, snapshots first.
+    Rows are rebalanced on the cycle: adaptive execution keeps a cycle in one task, so it
+    becomes one file, while small cycles share a task and a cycle too large for one task
+    (a big fleet) is split into advisory-sized pieces. Within a file rows are ordered by
+    tenant, snapshots first.
     """
     rows = delivery_order(payloads, meters)
     (
-        rows.repartition("cycle_id", "meter")
+        rows.hint("rebalance", "cycle_id")
         .sortWithinPartitions("cycle_id", "tenant", "meter", F.col("snapshot").desc(), "metric")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
