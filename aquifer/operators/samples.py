@@ -6,7 +6,7 @@ at the hour start; snapshot gauges at the poll time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aquifer import config as C
@@ -52,11 +52,13 @@ def _unpivot(rows: DataFrame, pairs: list[tuple[str, str]], keep: list[str], opt
 def hourly_samples(published: DataFrame, meters: DataFrame, prefix: str = C.METRIC_PREFIX) -> DataFrame:
     """Dial, usage and (when priced) cost samples of every published hour.
 
-    Labels are the meter's base labels plus the serial of the hour's publishing batch.
+    Labels are the meter's base labels plus the serial of the hour's publishing batch, taken
+    over a window on the batch so the published hours are read once, not joined to
+    themselves.
     """
-    serials = batch_serial(published).select("meter", "cycle_id", F.col("serial").alias("batch_serial"))
+    batch = Window.partitionBy("meter", "cycle_id")
     rows = (
-        published.join(serials, ["meter", "cycle_id"])
+        published.withColumn("batch_serial", F.max_by("serial", "hour_start").over(batch))
         .join(label_maps(meters), "meter", "left")
         .select(
             "meter",
