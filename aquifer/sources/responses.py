@@ -14,8 +14,12 @@ RESPONSE_KEY = ["meter", "cycle_id", "chunk_start"]
 
 
 def n_lines() -> Column:
-    """Number of lines of a response; a null array counts as none."""
-    return F.coalesce(F.size("lines"), F.lit(0)).cast("int")
+    """Number of lines of a response; a null array counts as none.
+
+    Counts one small field of each line rather than the lines themselves, so a job that
+    only needs the count reads that one nested leaf of the largest column, not all of it.
+    """
+    return F.coalesce(F.size(F.col("lines.is_estimated")), F.lit(0)).cast("int")
 
 
 def reject_reason() -> Column:
