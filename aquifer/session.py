@@ -58,24 +58,33 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (grouped pandas functions run there).
 
-    Zips the package once per application and adds it with ``addPyFile``, which distributes it
-    to every executor. A no-op when already shipped.
+    Zips the package once per application into the session's shared work folder and adds it
+    with ``addPyFile``, which distributes it to every executor. When that folder is not a
+    file-system path (an object store or HDFS), nothing is written: the package is then
+    deployed with the application (``spark-submit --py-files`` or the executor image).
+    A no-op when already shipped.
     """
     import os
     import zipfile
+    from urllib.parse import urlparse
 
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    root = urlparse(work_root(spark))
+    if root.scheme not in ("", "file"):
+        _SHIPPED.add(app)
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="aquifer-pkg-")
+    out_dir = os.path.join(root.path, f"package-{app}")
+    os.makedirs(out_dir, exist_ok=True)
     archive = os.path.join(out_dir, "aquifer.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
+        for walk_root, _dirs, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(root, name)
+                    full = os.path.join(walk_root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
