@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 
@@ -37,19 +35,25 @@ def build_session(
     return spark
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme; a path without one belongs to the session's default file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+
+
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+    """The shared folder for checkpoints and intermediate tables, with its scheme.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when the session has none (local runs,
-    tests) does it create a fresh folder of its own and register it.
+    Uses the cluster's ``spark.checkpoint.dir``. Only when the session has none does it register
+    a folder beside the session's managed tables (``spark.sql.warehouse.dir``), which the
+    executors of a cluster share as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="aquifer-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work-{spark.sparkContext.applicationId}"
         spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    return qualified(spark, root).rstrip("/")
 
 
 _SHIPPED: set[str] = set()
@@ -73,7 +77,7 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     root = urlparse(work_root(spark))
-    if root.scheme not in ("", "file"):
+    if root.scheme != "file":
         _SHIPPED.add(app)
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
