@@ -1,7 +1,7 @@
 """Token ids of whole texts from local tokenizer files, word by word with a bounded cache.
 
 Byte-pair merges never cross from a visible character to white space, so a text splits there
-without changing its ids. Natural text repeats its words, and most of them then come from the
+without changing its ids, as it does between a letter and a stop or comma. Natural text repeats its words, and most of them then come from the
 cache instead of the tokenizer.
 """
 
@@ -15,9 +15,9 @@ import numpy as np
 
 # White space as the tokenizers define it (the Unicode property, without the control separators).
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+PIECE = re.compile(f"[{SPACE}]*[A-Za-zà-öø-ÿ]+(?=[.,!])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 LONGEST_CACHED = 40
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 
 
 def tokenizer_path(name: str) -> str:
@@ -39,16 +39,24 @@ class WordEncoder:
         found = self.tokenizer.encode_batch(pieces, add_special_tokens=False)
         return [np.asarray(e.ids, dtype="<u4").tobytes() for e in found]
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of one whole text; a missing text has none."""
-        pieces = PIECE.findall(text or "")
-        if len(self.cache) > CACHED_PIECES:
-            self.cache.clear()
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of whole texts; a missing text has none."""
+        split = [PIECE.findall(text or "") for text in texts]
         cache = self.cache
-        new = list({p for p in pieces if p not in cache})
-        known = dict(zip(new, self._encode(new)))
-        cache.update((p, ids) for p, ids in known.items() if len(p) <= LONGEST_CACHED)
-        return b"".join([cache[p] if p in cache else known[p] for p in pieces])
+        new = list(set().union(*split).difference(cache))
+        if len(cache) + len(new) > CACHED_PIECES:
+            cache.clear()
+            new = list(set().union(*split))
+        cache.update(zip(new, self._encode(new)))
+        coded = [b"".join(map(cache.__getitem__, pieces)) for pieces in split]
+        for piece in new:
+            if len(piece) > LONGEST_CACHED:
+                del cache[piece]
+        return coded
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of one whole text."""
+        return self.encode_all([text])[0]
 
 
 @lru_cache(maxsize=4)

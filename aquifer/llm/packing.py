@@ -41,8 +41,9 @@ def encoded_parts(docs: DataFrame, path: str, end_id: int) -> DataFrame:
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             rows = []
-            for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = encoder.encode(text) + end
+            docs, texts = (c.to_pylist() for c in batch.columns)
+            for doc, ids in zip(docs, encoder.encode_all(texts)):
+                ids += end
                 rows.append((doc, part, start, len(ids) // 4, ids))
                 start += len(ids) // 4
             yield batch_of_rows(rows, schema)
