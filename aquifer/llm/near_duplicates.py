@@ -6,8 +6,8 @@ prefix and size form one group, groups are paired and filtered by size and posit
 are their members expanded and compared shingle by shingle.
 
 A family of thousands of near copies would still give millions of pairs. Its members are therefore
-first linked to one of them through min-hashes, and the prefix join then pairs groups of different
-components only. No link between components can be missed, and links within one change nothing.
+first compared with one of them only, and the full join then pairs groups of different components.
+No link between components can be missed, and links within one change nothing.
 """
 
 from __future__ import annotations
@@ -30,16 +30,20 @@ PERCENT = 75
 # Counters of the table by which shingles are ordered: its size does not depend on the corpus.
 COUNTERS = 1 << 20
 CHUNK = 1 << 14
-MIN_HASHES = 8
 CACHED_WORDS = 500_000
 
-ODD = np.random.default_rng(7).integers(0, 1 << 63, WORDS + MIN_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+ODD = np.random.default_rng(7).integers(0, 1 << 63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+# A fixed table of bits tells which keys another table may hold, before anything is shuffled.
+BITS = 1 << 26
 
 ROWS = (
-    "doc_id long, text_key long, n_shingles long, node long, group_id long, min_hashes array<long>, prefix array<long>"
+    "doc_id long, text_key long, n_shingles long, node long, group_id long, prefix array<long>"
 )
 SETS = "node long, shingles binary"
 COUNTS = "chunk int, counts binary"
+TEXTS = "text_key long, id long, text string"
+SHARED = "g long, r long, n long, at long, shingle long"
 
 
 class WordHashes(dict):
@@ -133,7 +137,7 @@ def shingled_rows(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen, none = WordHashes(), set(), np.zeros(0, np.uint64)
         for batch in batches:
-            sizes, nodes, groups, mins, prefixes = [], [], [], [], []
+            sizes, nodes, groups, prefixes = [], [], [], []
             for text in batch.column("text").to_pylist():
                 found = shingles(text, hashes)
                 node = xxhash.xxh3_64_intdigest(found) >> 1
@@ -141,7 +145,6 @@ def shingled_rows(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 nodes.append(node)
                 if not len(found) or node in seen:
                     groups.append(None)
-                    mins.append(none)
                     prefixes.append(none)
                     continue
                 seen.add(node)
@@ -149,10 +152,9 @@ def shingled_rows(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 prefix = found[rarest[: prefix_length(len(found))]]
                 prefixes.append(prefix)
                 groups.append(xxhash.xxh3_64_intdigest(prefix, seed=len(found)) >> 1)
-                mins.append(np.asarray([mixed(found * odd).min() for odd in ODD[WORDS:]]))
             columns = [
                 batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
-                pa.array(nodes, pa.int64()), pa.array(groups, pa.int64()), lists(mins), lists(prefixes),
+                pa.array(nodes, pa.int64()), pa.array(groups, pa.int64()), lists(prefixes),
             ]
             yield pa.RecordBatch.from_arrays(
                 [c.cast(f.type) for c, f in zip(columns, schema)], schema=schema
@@ -162,6 +164,25 @@ def shingled_rows(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     return keyed.mapInArrow(run, ROWS)
 
 
+def bit_table(keys: DataFrame) -> np.ndarray:
+    """Bits set for the single long column of ``keys``: 8 MB however many there are.
+
+    A key whose bit is set may be missing from the table, which costs time only.
+    """
+    bit = F.pmod(F.col(keys.columns[0]), F.lit(BITS))
+    words = keys.select((bit / 64).cast("int").alias("word"), (bit % 64).cast("int").alias("bit"))
+    words = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
+    table = np.zeros(BITS // 64, dtype=np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table.view(np.uint8)
+
+
+def marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys have their bit set."""
+    bit = keys % BITS
+    return (table[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the node pairs ``a, b`` whose whole shingle sets are similar enough."""
     pairs = written(pairs, "pairs")
@@ -171,7 +192,15 @@ def linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
         rows.join(needed, "node", "left_semi").groupBy("node").agg(F.min(F.struct("text_key", "doc_id")).alias("row"))
         .select("node", "row.text_key", "row.doc_id")
     )
-    texts = docs.select(F.xxhash64("text").alias("text_key"), F.col("doc_id").cast("long").alias("id"), "text")
+    chosen = written(chosen, "chosen")
+    wanted = bit_table(chosen.select("text_key"))
+
+    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(marked(wanted, batch.column("text_key").to_numpy())))
+
+    texts = docs.select(F.xxhash64("text").alias("text_key"), F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
+    texts = texts.mapInArrow(some, TEXTS)
     schema = arrow_schema(SETS)
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,38 +226,61 @@ def linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
     return written(both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"), "linked")
 
 
-def hub_pairs(rows: DataFrame) -> DataFrame:
-    """Every node with the smallest node that shares one of its min-hashes."""
-    hashes = rows.select("node", F.posexplode("min_hashes").alias("k", "min_hash"))
-    hubs = hashes.groupBy("k", "min_hash").agg(F.min("node").alias("a"))
-    return hashes.join(hubs, ["k", "min_hash"]).where("a != node").select("a", F.col("node").alias("b")).distinct()
+def rooted(rows: DataFrame, key: str, roots: DataFrame) -> DataFrame:
+    """``rows`` with their column ``key``, a node, replaced by its root."""
+    found = rows.join(roots.select(F.col("node").alias(key), F.col("root").alias("_root")), key, "left")
+    return found.withColumn(key, F.coalesce("_root", key)).select(rows.columns)
 
 
-def prefix_pairs(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    """Node pairs of different components that share a prefix shingle and may be similar enough."""
-    members = (
-        rows.where("group_id is not null")
-        .join(roots, "node", "left")
-        .select("node", "group_id", F.coalesce("root", "node").alias("root"), "n_shingles", "prefix")
-    )
-    members = written(members, "members")
-    groups = members.select(
-        F.col("group_id").alias("g"), F.col("root").alias("r"), F.col("n_shingles").alias("n"),
-        F.posexplode("prefix").alias("at", "shingle"),
-    )
-    # Shingles within one component lead nowhere; most others occur once.
-    between = groups.groupBy("shingle").agg(F.min("r").alias("first"), F.max("r").alias("last")).where("first != last")
-    found = written(groups.join(between.drop("last"), "shingle").distinct(), "shared-shingles")
-    left = found.select("shingle", *[F.col(c).alias(f"{c}1") for c in ("g", "r", "n", "at")])
-    right = found.where("r != first").select("shingle", *[F.col(c).alias(f"{c}2") for c in ("g", "r", "n", "at")])
-    # What can still be shared from here on must reach the share that similar sets have.
-    possible = F.expr(
-        f"r1 < r2 and {100 + PERCENT} * least(n1 - at1, n2 - at2) >= {PERCENT} * (n1 + n2)"
-    )
-    pairs = left.join(right, "shingle").where(possible).select("g1", "r1", "g2", "r2").distinct()
-    nodes = members.select("group_id", "root", "node").distinct()
-    expanded = pairs.join(nodes.toDF("g1", "r1", "a"), ["g1", "r1"]).join(nodes.toDF("g2", "r2", "b"), ["g2", "r2"])
-    return expanded.select("a", "b").distinct()
+def shared_shingles(members: DataFrame) -> DataFrame:
+    """The prefix shingles that groups of different components share: ``g, r, n, at, shingle``."""
+    each = members.select("r", F.explode("prefix").alias("shingle"))
+    between = each.groupBy("shingle").agg(F.min("r").alias("first"), F.max("r").alias("last")).where("first != last")
+    between = written(between.select("shingle"), "between")
+    wanted = bit_table(between)
+    schema = arrow_schema(SHARED)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = batch.column("prefix")
+            values, sizes = prefix.flatten().to_numpy(), np.diff(prefix.offsets.to_numpy())
+            row = np.repeat(np.arange(batch.num_rows), sizes)
+            at = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            kept = marked(wanted, values)
+            columns = [c.take(pa.array(row[kept])) for c in (batch.column(k) for k in ("g", "r", "n"))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(at[kept]), pa.array(values[kept])], schema=schema)
+
+    found = members.select("g", "r", "n", "prefix").mapInArrow(spread, SHARED)
+    return written(found.join(between, "shingle", "left_semi").distinct().select("g", "r", "n", "at", "shingle"), "shared")
+
+
+# What can still be shared from here on must reach the share that similar sets have.
+POSSIBLE = f"r1 != r2 and {100 + PERCENT} * least(n1 - at1, n2 - at2) >= {PERCENT} * (n1 + n2)"
+
+
+def numbered(rows: DataFrame, k: int) -> DataFrame:
+    return rows.select("shingle", *[F.col(c).alias(f"{c}{k}") for c in ("g", "r", "n", "at")])
+
+
+def pairs_with_hubs(shared: DataFrame, members: DataFrame) -> DataFrame:
+    """Every group with one other of each shingle that it shares, by one member of each."""
+    # The text that the others were copied from has few rare shingles ahead of a common one.
+    hubs = shared.groupBy("shingle").agg(F.min(F.struct("at", "r", "g", "n")).alias("hub")).select("shingle", "hub.r", "hub.g", "hub.n", "hub.at")
+    pairs = numbered(shared, 1).join(numbered(hubs, 2), "shingle").where(POSSIBLE).select("g1", "r1", "g2", "r2").distinct()
+    nodes = members.groupBy("g", "r").agg(F.min("node").alias("node"))
+    return expanded(pairs, nodes)
+
+
+def all_pairs(shared: DataFrame, members: DataFrame) -> DataFrame:
+    """All members of groups of different components that share a shingle."""
+    pairs = numbered(shared, 1).join(numbered(shared, 2), "shingle").where(POSSIBLE).where("r1 < r2")
+    return expanded(pairs.select("g1", "r1", "g2", "r2").distinct(), members.select("g", "r", "node").distinct())
+
+
+def expanded(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    first, second = nodes.selectExpr("g g1", "r r1", "node a"), nodes.selectExpr("g g2", "r r2", "node b")
+    found = pairs.join(first, ["g1", "r1"]).join(second, ["g2", "r2"])
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicate_rows(docs: DataFrame) -> DataFrame:
@@ -238,10 +290,16 @@ def near_duplicate_rows(docs: DataFrame) -> DataFrame:
     """
     prepare(docs.sparkSession)
     rows = written(shingled_rows(docs, shingle_counts(docs)), "shingled")
-    first = components(linked(hub_pairs(rows), rows, docs))
-    across = linked(prefix_pairs(rows, first), rows, docs)
-    # Components that the second search joins: links between nodes, and of nodes to their roots.
-    roots = components(across.unionByName(first.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    members = rows.where("group_id is not null").selectExpr("node", "group_id g", "node r", "n_shingles n", "prefix")
+    shared = shared_shingles(members)
+    links = linked(pairs_with_hubs(shared, members), rows, docs)
+    roots = components(links)
+    # What is left lies in different components.
+    members = written(rooted(members.drop("prefix"), "r", roots), "members")
+    shared = rooted(shared, "r", roots)
+    between = shared.groupBy("shingle").agg(F.min("r").alias("first"), F.max("r").alias("last")).where("first != last")
+    shared = written(shared.join(between, "shingle", "left_semi").distinct(), "shared")
+    roots = components(links.unionByName(linked(all_pairs(shared, members), rows, docs)))
     found = rows.select("doc_id", "text_key", "n_shingles", "node").join(roots, "node", "left")
     root = F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))
     return written(found.select("doc_id", "text_key", "n_shingles", root.alias("root")), "duplicates")
