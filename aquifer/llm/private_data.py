@@ -50,6 +50,12 @@ PATTERNS = {
     "name": re.compile(rf"\b(?P<title>{'|'.join(GENDERS)})\b\.? (?P<v>{NAME}(?: {NAME}){{0,2}})"),
 }
 
+# Cheap conditions without which a text holds no mention of a kind, so that most texts skip most
+# patterns: five characters of a number, a keyword's mark, or a word as long as a key.
+NUMBER = re.compile(r"\d[\d .()-]{3,}\d")
+NUMBERS = ("ip", "phone", "card", "social")
+KEY_CHARS = 20
+
 VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу"}
 CONSONANTS = {"latin": "bcdfghjklmnprstvz", "cyrillic": "бвгдзклмнпрстф"}
 
@@ -72,11 +78,23 @@ def name_parts(match: re.Match) -> Iterator[Entity]:
         yield Entity(start + part.start(), start + part.end(), kind, part[0].lower())
 
 
+def possible_kinds(text: str) -> list[str]:
+    """The kinds that a text may mention."""
+    kinds = set(PATTERNS)
+    if "@" not in text:
+        kinds.remove("email")
+    if not NUMBER.search(text):
+        kinds.difference_update(NUMBERS)
+    if ":" not in text and "=" not in text and max(map(len, text.split()), default=0) < KEY_CHARS:
+        kinds.remove("secret")
+    return [kind for kind in PATTERNS if kind in kinds]
+
+
 def find(text: str) -> list[Entity]:
     """All mentions in a text, without overlaps; earlier kinds of PATTERNS take precedence."""
     found: list[Entity] = []
-    for kind, pattern in PATTERNS.items():
-        for match in pattern.finditer(text):
+    for kind in possible_kinds(text):
+        for match in PATTERNS[kind].finditer(text):
             if kind == "name":
                 mentions = list(name_parts(match))
             elif kind == "secret":
