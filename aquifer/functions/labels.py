@@ -11,11 +11,19 @@ ACCOUNT_KEY = "account"
 NAME_KEY = "__name__"
 SERIAL_KEY = "serial"
 
+# White space at either end of an entry, tabs and non-breaking spaces included.
+OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+
+
+def stripped(text: Column) -> Column:
+    """``text`` without white space of any kind at its ends."""
+    return F.regexp_replace(text, OUTER_SPACE, "")
+
 
 def trimmed_entries(extra: Column | str) -> Column:
     """Comma-separated entries, each trimmed, blanks dropped (null text is empty)."""
     text = F.col(extra) if isinstance(extra, str) else extra
-    parts = F.transform(F.split(F.coalesce(text, F.lit("")), ","), lambda e: F.trim(e))
+    parts = F.transform(F.split(F.coalesce(text, F.lit("")), ","), lambda e: stripped(e))
     return F.filter(parts, lambda e: e != "")
 
 
@@ -25,8 +33,8 @@ def label_pairs(extra: Column | str) -> Column:
     return F.transform(
         pairs,
         lambda e: F.struct(
-            F.trim(F.substring_index(e, "=", 1)).alias("k"),
-            F.trim(e.substr(F.instr(e, "=") + 1, F.length(e))).alias("v"),
+            stripped(F.substring_index(e, "=", 1)).alias("k"),
+            stripped(e.substr(F.instr(e, "=") + 1, F.length(e))).alias("v"),
         ),
     )
 

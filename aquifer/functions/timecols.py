@@ -65,12 +65,23 @@ def hour_cycle(ts: Column | str) -> Column:
 
 
 def iso_instant(s: Column | str) -> Column:
-    """An ISO-8601 date-time string as an instant; no offset means UTC; other forms give null."""
-    text = col(s)
+    """An ISO-8601 date-time string as an instant; no offset means UTC; other forms give null.
+
+    The basic forms without separators (``20260622T030000Z``) count as well.
+    """
+    text = F.regexp_replace(col(s), r"^(\d{4})(\d{2})(\d{2})(?=T)", "$1-$2-$3")
+    text = F.regexp_replace(text, r"T(\d{2})(\d{2})(\d{2})", "T$1:$2:$3")
+    text = F.regexp_replace(text, r"T(\d{2})(\d{2})(?!\d)", "T$1:$2")
+    text = F.regexp_replace(text, r"(T.*[+-]\d{2})(\d{2})$", "$1:$2")
+    text = F.regexp_replace(text, r"T(\d{2}:\d{2})(?!:)", "T$1:00")
     iso = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
     return F.when(text.rlike(iso), text.try_cast("timestamp"))
 
 
 def epoch_seconds_instant(x: Column | str) -> Column:
-    """Epoch seconds (a double, fractions allowed) as an instant rounded to the microsecond."""
-    return F.timestamp_micros(F.round(col(x) * 1_000_000).cast("long"))
+    """Epoch seconds (a double, fractions allowed) as an instant rounded to the microsecond.
+
+    Seconds beyond the year 9999 or before the year 1 give null.
+    """
+    known = col(x).between(-62_135_596_800, 253_402_300_799)
+    return F.timestamp_micros(F.round(F.when(known, col(x)) * 1_000_000).cast("long"))

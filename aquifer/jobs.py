@@ -9,6 +9,8 @@ last collector activity for health checks.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -327,27 +329,30 @@ def _moment(table: DataFrame, column: str):
     return F.timestamp_micros(F.lit(micros).cast("long"))
 
 
-def _state_now(fleet: Fleet):
-    """Default poll moment for fetch windows: the latest save of any state document."""
-    return _moment(fleet.landed.state_files, "modified_at")
+def _state_now(fleet: Fleet, now: datetime | None):
+    """The poll moment for fetch windows: ``now`` (UTC), else the latest save of any state document,
+    else the present, as on a first run."""
+    if now is not None:
+        return F.timestamp_micros(F.lit(round(now.replace(tzinfo=timezone.utc).timestamp() * 1_000_000)))
+    return F.coalesce(_moment(fleet.landed.state_files, "modified_at"), F.current_timestamp())
 
 
-def fetch_windows(spark: SparkSession, folder: str) -> DataFrame:
+def fetch_windows(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
     """Per meter, the date window a poll must request."""
     fleet = Fleet(spark, folder)
-    return wn.fetch_windows(fleet.meters, fleet.progress, _state_now(fleet)).drop("hwm")
+    return wn.fetch_windows(fleet.meters, fleet.progress, _state_now(fleet, now)).drop("hwm")
 
 
-def date_chunks(spark: SparkSession, folder: str) -> DataFrame:
+def date_chunks(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
     """Each meter's fetch window split into request chunks."""
     fleet = Fleet(spark, folder)
-    return wn.date_chunks(wn.fetch_windows(fleet.meters, fleet.progress, _state_now(fleet)), fleet.meters)
+    return wn.date_chunks(wn.fetch_windows(fleet.meters, fleet.progress, _state_now(fleet, now)), fleet.meters)
 
 
-def unrecoverable_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def unrecoverable_gaps(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
     """Meters whose HWM predates the horizon, with the hours lost."""
     fleet = Fleet(spark, folder)
-    return wn.unrecoverable_gaps(wn.fetch_windows(fleet.meters, fleet.progress, _state_now(fleet)))
+    return wn.unrecoverable_gaps(wn.fetch_windows(fleet.meters, fleet.progress, _state_now(fleet, now)))
 
 
 # ---------------------------------------------------------------- collector health
@@ -452,7 +457,7 @@ def series_sink(spark: SparkSession, folder: str) -> DataFrame:
     fleet = Fleet(spark, folder)
     path = f"{fleet.work_dir}/series"
     write_series(sm.series_payloads(_hourly(fleet).unionByName(_snapshots(fleet))), fleet.meters, path)
-    stored = spark.read.parquet(path).withColumn("cycle_id", F.col("cycle_id").cast("long"))
+    stored = spark.read.schema("tenant string, cycle_id long, snapshot boolean, n long").parquet(path)
     return stored.groupBy("tenant", "cycle_id").agg(
         F.count(F.lit(1)).alias("series"),
         F.count_if("snapshot").alias("snapshot_series"),
@@ -465,7 +470,7 @@ def series_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def _landed_files(folder: str, table: str) -> str:
     """A glob over the landed files of ``table`` in ``folder``, for a file stream."""
-    return f"{folder.rstrip('/')}/{table}*.parquet"
+    return f"{folder.rstrip('/')}/{table}.parque[t]"
 
 
 def _stream_dirs(fleet: Fleet, name: str) -> tuple[str, str]:

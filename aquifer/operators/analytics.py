@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from aquifer.config import LOCAL_ZONE
 from aquifer.functions.timecols import MICROS_PER_HOUR, local_date, local_hour, local_midnight, plus_hours
-from aquifer.operators.joins import join_small
 
 def with_tenant(published: DataFrame, meters: DataFrame) -> DataFrame:
     return published.join(meters.select("meter", "tenant"), "meter")
@@ -48,7 +47,7 @@ def daily_bill_per_meter(published: DataFrame, charges: DataFrame, zone: str = L
         F.max("cycle_id").alias("cycle_id"),
     )
     standing = charges.select("cycle_id", (F.col("water_per_day") + F.col("waste_per_day")).alias("standing"))
-    billed = join_small(days, standing, "cycle_id")
+    billed = days.join(standing, "cycle_id", "left")
     return billed.select(
         "meter",
         "day",

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from aquifer import config as C
 from aquifer.functions.text import balance_text, future_time, gbp_text, litres_text, past_time
 from aquifer.functions.timecols import epoch_seconds, whole_seconds
-from aquifer.operators.joins import join_small
 from aquifer.operators.tariff import FIGURES, per_day, volumetric_rate
 
 
@@ -128,7 +127,7 @@ def last_known_status(
         summary.select("meter", "cycle_id", "last_hour", "last_total"), ["meter", "cycle_id"], "left"
     )
     updates = (
-        join_small(known, effective.select("cycle_id", *FIGURES), "cycle_id")
+        known.join(effective.select("cycle_id", *FIGURES), "cycle_id", "left")
         .join(balances, ["account", "cycle_id"], "left")
         .select(
             "meter",

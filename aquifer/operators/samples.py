@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from aquifer import config as C
 from aquifer.functions.labels import base_labels, series_key, with_serial
 from aquifer.functions.timecols import epoch_ms
-from aquifer.operators.joins import join_small
 from aquifer.operators.labels import label_maps
 from aquifer.operators.tariff import daily_charges
 
@@ -112,7 +111,7 @@ def snapshot_samples(
         meters.select("meter", "account", base_labels("meter", "account", "extra_labels").alias("labels")), "meter", "left"
     )
     polls = (
-        join_small(labelled, tariff, "cycle_id")
+        labelled.join(tariff, "cycle_id", "left")
         .join(cycle_balances(account_fetches), ["account", "cycle_id"], "left")
         .select(
             "meter",

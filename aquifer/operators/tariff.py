@@ -70,7 +70,7 @@ def volumetric_cost(usage: Column | str, rate: Column | str = "rate_per_m3") ->
     u = F.col(usage) if isinstance(usage, str) else usage
     r = F.col(rate) if isinstance(rate, str) else rate
     exact = u.cast("decimal(20,0)") * r * F.lit(0.001).cast("decimal(3,3)")
-    return F.round(exact, 6).cast("decimal(18,6)")
+    return F.round(exact, 6).try_cast("decimal(18,6)")
 
 
 def per_day(fixed: Column | str) -> Column:

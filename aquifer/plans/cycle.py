@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from aquifer.operators.readings import cycle_hours
 from aquifer.operators.samples import hourly_samples, meter_cycles, snapshot_samples
 from aquifer.operators.selection import select_new_final
 from aquifer.plans.replay import price
+from aquifer.session import exists
 
 
 def progress_upsert(old: DataFrame, selected: DataFrame, polls: DataFrame) -> DataFrame:
@@ -41,29 +41,27 @@ def progress_upsert(old: DataFrame, selected: DataFrame, polls: DataFrame) -> Da
     )
 
 
-def _overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cycle_id").parquet(path)
+def _overwrite(df: DataFrame, path: str, cycle: int) -> None:
+    """Write one cycle's rows over all that an earlier run of it left, even if there are none now."""
+    df.drop("cycle_id").write.mode("overwrite").parquet(f"{path}/cycle_id={cycle}")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by ``_overwrite``; the partition column keeps its long type."""
-    return spark.read.parquet(path).withColumn("cycle_id", F.col("cycle_id").cast("long"))
+def _read(spark: SparkSession, path: str, cycle: int) -> DataFrame:
+    """One cycle's rows of a table written by ``_overwrite``."""
+    return spark.read.parquet(f"{path}/cycle_id={cycle}").withColumn("cycle_id", F.lit(cycle).cast("long"))
 
 
 def written(spark: SparkSession, out_dir: str, table: str, cycle: int) -> DataFrame:
     """One cycle's rows of a table the cycle wrote (``selection``, ``samples``, ``progress``, ``cycles``)."""
-    return _read(spark, f"{out_dir}/{table}").where(F.col("cycle_id") == cycle)
+    return _read(spark, f"{out_dir}/{table}", cycle)
 
 
 def _latest_progress_before(spark: SparkSession, out_dir: str, cycle: int) -> DataFrame | None:
-    try:
-        done = _read(spark, f"{out_dir}/cycles")
-    except AnalysisException:
+    if not exists(spark, f"{out_dir}/cycles"):
         return None
+    done = spark.read.schema("cycle_id long").parquet(f"{out_dir}/cycles")
     last = done.where(F.col("cycle_id") < cycle).agg(F.max("cycle_id")).first()[0]
-    if last is None:
-        return None
-    return _read(spark, f"{out_dir}/progress").where(F.col("cycle_id") == last).drop("cycle_id")
+    return None if last is None else _read(spark, f"{out_dir}/progress", last).drop("cycle_id")
 
 
 def run_cycle(fleet, cycle: int, out_dir: str) -> DataFrame:
@@ -79,17 +77,17 @@ def run_cycle(fleet, cycle: int, out_dir: str) -> DataFrame:
     if old is None:
         old = fleet.progress.select("meter", "hwm", "last_push_at", "last_total")
     chosen = select_new_final(cycle_hours(responses, fleet.zone), old)
-    _overwrite(price(chosen, fleet.effective), f"{out_dir}/selection")
-    selected = _read(spark, f"{out_dir}/selection").where(F.col("cycle_id") == cycle)
+    _overwrite(price(chosen, fleet.effective), f"{out_dir}/selection", cycle)
+    selected = _read(spark, f"{out_dir}/selection", cycle)
 
     hourly = hourly_samples(selected, fleet.meters)
     snaps = snapshot_samples(responses, fleet.meters, fleet.effective, fleet.landed.account_fetches)
-    _overwrite(hourly.unionByName(snaps), f"{out_dir}/samples")
+    _overwrite(hourly.unionByName(snaps), f"{out_dir}/samples", cycle)
 
     new_progress = progress_upsert(old, selected, responses.select("meter", "requested_at"))
-    _overwrite(new_progress.withColumn("cycle_id", F.lit(cycle).cast("long")), f"{out_dir}/progress")
+    _overwrite(new_progress, f"{out_dir}/progress", cycle)
 
-    sent = _read(spark, f"{out_dir}/samples").where(F.col("cycle_id") == cycle)
+    sent = _read(spark, f"{out_dir}/samples", cycle)
     counts = sent.groupBy("meter").agg(F.count(F.lit(1)).alias("samples"))
     hours = selected.groupBy("meter").agg(F.count(F.lit(1)).alias("hours"), F.max("hour_start").alias("hwm"))
     log = (
@@ -105,5 +103,5 @@ def run_cycle(fleet, cycle: int, out_dir: str) -> DataFrame:
             "hwm",
         )
     )
-    _overwrite(log, f"{out_dir}/cycles")
-    return _read(spark, f"{out_dir}/cycles").where(F.col("cycle_id") == cycle)
+    _overwrite(log, f"{out_dir}/cycles", cycle)
+    return _read(spark, f"{out_dir}/cycles", cycle)

@@ -12,21 +12,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from aquifer.operators.joins import join_small
 from aquifer.operators.selection import emitted_hours, fold_advances, jump_intervals
 from aquifer.operators.tariff import volumetric_cost, volumetric_rate
+from aquifer.session import exists
 
 PROGRESS_LOG = "progress_log"
 COMMITS = "commits"
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+ADVANCES = "meter string, cycle_id long, hwm_before timestamp, hwm_after timestamp"
 
 
 class ResumableReplay:
@@ -50,18 +43,17 @@ class ResumableReplay:
         return f"{self.work_dir}/{COMMITS}"
 
     def last_committed(self) -> int | None:
-        commits = _read_or_none(self.spark, self.commits_path)
-        if commits is None:
+        if not exists(self.spark, self.commits_path):
             return None
-        return commits.agg(F.max("batch")).first()[0]
+        return self.spark.read.parquet(self.commits_path).agg(F.max("batch")).first()[0]
 
     def advances(self) -> DataFrame:
         """All committed per-cycle progress rows."""
         done = self.last_committed()
-        log = _read_or_none(self.spark, self.log_path) if done is not None else None
-        if log is None:
-            schema = "meter string, cycle_id long, hwm_before timestamp, hwm_after timestamp"
-            return self.spark.createDataFrame([], schema)
+        if done is None:
+            return self.spark.createDataFrame([], ADVANCES)
+        # Batches in which no meter advanced have left no file to take the columns from.
+        log = self.spark.read.schema(f"{ADVANCES}, batch long").parquet(self.log_path)
         return log.where(F.col("batch") <= done).drop("batch")
 
     def resume_state(self, start: DataFrame) -> DataFrame:
@@ -117,7 +109,7 @@ def price(hours: DataFrame, effective: DataFrame) -> DataFrame:
     so it is broadcast when its row count is within bounds.
     """
     rates = effective.where(F.col("source") != "none").select("cycle_id", volumetric_rate().alias("rate_per_m3"))
-    priced = join_small(hours, rates, "cycle_id")
+    priced = hours.join(rates, "cycle_id", "left")
     return priced.withColumn("cost", volumetric_cost("usage", "rate_per_m3")).drop("rate_per_m3")
 
 

@@ -42,6 +42,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the file system that its path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables, with its scheme.
 

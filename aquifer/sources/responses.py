@@ -19,7 +19,7 @@ def n_lines() -> Column:
     Counts one small field of each line rather than the lines themselves, so a job that
     only needs the count reads that one nested leaf of the largest column, not all of it.
     """
-    return F.coalesce(F.size(F.col("lines.is_estimated")), F.lit(0)).cast("int")
+    return F.coalesce(F.array_size(F.col("lines.is_estimated")), F.lit(0)).cast("int")
 
 
 def reject_reason() -> Column:

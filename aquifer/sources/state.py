@@ -37,7 +37,9 @@ def current_documents(state_files: DataFrame) -> DataFrame:
 
 
 def is_json_object(body: str = "body"):
-    return F.json_object_keys(body).isNotNull()
+    """Whether the whole text is one JSON object; as an array's only element nothing may follow it."""
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1
+    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def quarantined_documents(state_files: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
 from conftest import line, meter_row, response, rows, tariff_row, utc, write_tables
 
 from aquifer import jobs
@@ -129,3 +130,21 @@ def test_estimate_in_first_chunk_holds_back_later_chunks(spark, folder):
     )
     out = jobs.new_final_hours(spark, folder)
     assert rows(out, "hour_start") == [(utc(2026, 6, 25, 23),)]
+
+
+@pytest.mark.parametrize("lines", [[], [line("0:00", 5.0, 105.0, est=True)]])
+def test_a_cycle_with_nothing_final_and_its_rerun(spark, folder, tmp_path, lines):
+    from aquifer.plans.cycle import run_cycle, written
+    from aquifer.plans.fleet import Fleet
+
+    day, at, out = dt.date(2026, 6, 22), utc(2026, 6, 23, 1), str(tmp_path / "out")
+    final = response("m1", 2026062301, at, day, day, [line("0:00", 5.0, 105.0)])
+    write_tables(spark, folder, meters=[meter_row("m1")], usage_responses=[final])
+    assert [r.hours for r in run_cycle(Fleet(spark, folder), 2026062301, out).collect()] == [1]
+    # The same cycle again, now without a final hour: none of the first run's rows may stay.
+    write_tables(spark, folder, meters=[meter_row("m1")], usage_responses=[final | {"lines": lines}])
+    assert sum(r.hours for r in run_cycle(Fleet(spark, folder), 2026062301, out).collect()) == 0
+    assert written(spark, out, "selection", 2026062301).count() == 0
+    assert [(r.meter, r.advanced) for r in jobs.progress_upsert(spark, folder).collect()] == [("m1", False)]
+    assert jobs.new_final_hours(spark, folder).count() == 0
+    jobs.series_sink(spark, folder).collect()

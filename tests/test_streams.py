@@ -140,3 +140,20 @@ def test_replay_ignores_partitioning(spark, data_root):
     assert base == other
     hours = [(r[0], r[1]) for r in base]
     assert len(hours) == len(set(hours))
+
+
+def test_chunks_of_a_poll_and_polls_may_land_in_any_order(spark, folder, tmp_path):
+    days = [dt.date(2026, 6, d) for d in (20, 21, 22)]
+    full = [line(f"{h}:00", 1.0 + h, 100.0 + h) for h in range(24)]
+    # (poll hour on 23 June, day): the later chunk of a poll lands first, and an older poll last.
+    landed = [(5, days[1]), (5, days[0]), (7, days[2]), (6, days[1]), (5, days[1])]
+    polls = [response("m1", 2026062300 + h, utc(2026, 6, 23, h), day, day, full) for h, day in landed]
+    write_tables(spark, folder, meters=[meter_row("m1")], usage_responses=polls)
+    fleet = Fleet(spark, folder)
+    landing = str(tmp_path / "landing")
+    for i, poll in enumerate(polls):
+        spark.createDataFrame([poll], fleet.responses.schema).coalesce(1).write.parquet(f"{landing}/{i}")
+    got = final_readings_stream(spark, f"{landing}/*", fleet.progress, fleet.effective, str(tmp_path / "o"),
+                                str(tmp_path / "c"), files_per_batch=1)
+    hours = key(got.collect(), "meter", "hour_start")
+    assert len(hours) == 72 and hours == key(fleet.published.collect(), "meter", "hour_start")

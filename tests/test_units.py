@@ -197,18 +197,33 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
-def test_join_small_broadcasts_only_within_bound(spark):
-    from aquifer.operators.joins import join_small
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(1000).select((F.col("id") % 7).alias("cycle_id"), F.col("id").alias("v"))
-        small = spark.createDataFrame([(c, c * 10) for c in range(5)], "cycle_id long, rate long")
-        within = join_small(big, small, "cycle_id")
-        beyond = join_small(big, small, "cycle_id", max_rows=4)
-        assert "BroadcastHashJoin" in _plan(within)
-        assert "BroadcastHashJoin" not in _plan(beyond)
-        assert rows(within, "v", "rate") == rows(beyond, "v", "rate")
-        assert within.where(F.col("rate").isNull()).count() == sum(1 for i in range(1000) if i % 7 >= 5)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_white_space_of_any_kind_is_trimmed_from_labels(spark):
+    from aquifer.functions.labels import label_pairs
+
+    # Made-up entries as typed by people: tabs, a non-breaking space, and an entry of tabs only.
+    typed = spark.createDataFrame([("\tsite\t=\u00a0north side\u00a0,\t\t,a = b=c ",)], "extra string")
+    pairs = typed.select(label_pairs("extra").alias("p")).first().p
+    assert [(p.k, p.v) for p in pairs] == [("site", "north side"), ("a", "b=c")]
+
+
+def test_iso_times_and_absurd_numbers(spark):
+    from aquifer.functions.timecols import epoch_seconds_instant, iso_instant
+    from aquifer.operators.tariff import volumetric_cost
+
+    texts = ["2026-06-22T03:00:00Z", "20260622T030000Z", "20260622T0400+0100", "2026-06-22T04:00+01:00", "22/06/2026 03:00"]
+    times = spark.createDataFrame([(t,) for t in texts], "t string").select(F.unix_seconds(iso_instant("t"))).collect()
+    assert [r[0] for r in times] == [1782097200] * 4 + [None]
+    numbers = spark.createDataFrame([(1.5,), (1e300,), (float("nan"),)], "x double")
+    assert [r[0] for r in numbers.select(F.unix_micros(epoch_seconds_instant("x"))).collect()] == [1_500_000, None, None]
+    usage = spark.createDataFrame([(1000,), (2**62,)], "u long")
+    rate = F.lit("2.5").cast("decimal(13,6)")
+    assert [r[0] and float(r[0]) for r in usage.select(volumetric_cost("u", rate)).collect()] == [2.5, None]
+
+
+def test_text_after_a_state_document_is_quarantined(spark):
+    from aquifer.sources.state import is_json_object
+
+    # Deliberately damaged documents.
+    bodies = ['{"meters": {}}', ' {"a": 1}\n', '{"a": 1} trailing', '{"a": 1}, {"b": 2}', "[1]", "", None, '{"a": ']
+    found = spark.createDataFrame([(b,) for b in bodies], "body string").select(is_json_object()).collect()
+    assert [bool(r[0]) for r in found] == [True, True] + [False] * 6
