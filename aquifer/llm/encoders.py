@@ -1,8 +1,8 @@
 """Token ids of whole texts from local tokenizer files, word by word with a bounded cache.
 
 Byte-pair merges never cross from a visible character to white space, so a text splits there
-without changing its ids, as it does between a letter and a stop or comma. Natural text repeats its words, and most of them then come from the
-cache instead of the tokenizer.
+without changing its ids, as it does between a letter and a stop or comma. Natural text repeats its
+words, and most of them then come from the cache instead of the tokenizer.
 """
 
 from __future__ import annotations
