@@ -155,7 +155,7 @@ def shingled_rows(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             columns = [
                 batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
                 pa.array(nodes, pa.int64()), pa.array(groups, pa.int64()), lists(prefixes),
-            ]
+            ]
             yield pa.RecordBatch.from_arrays(
                 [c.cast(f.type) for c, f in zip(columns, schema)], schema=schema
             )
