@@ -262,19 +262,44 @@ def numbered(rows: DataFrame, k: int) -> DataFrame:
     return rows.select("shingle", *[F.col(c).alias(f"{c}{k}") for c in ("g", "r", "n", "at")])
 
 
-def pairs_with_hubs(shared: DataFrame, members: DataFrame) -> DataFrame:
+# Shingles outside both prefixes can add at most the longer rest to those that the prefixes share.
+ENOUGH = f"""{100 + PERCENT} * (size(array_intersect(prefix1, prefix2)) + greatest(n1 - size(prefix1), n2 - size(prefix2)))
+    >= {PERCENT} * (n1 + n2)"""
+
+
+def promising(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those of the group pairs ``g1, r1, g2, r2`` whose prefixes have enough in common.
+
+    ``groups`` has ``g, n, prefix``. Texts that share only a passage end here, before any whole
+    set is moved.
+    """
+    pairs = written(pairs, "group-pairs")
+    wanted = bit_table(pairs.select(F.explode(F.array("g1", "g2")).alias("g")))
+
+    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(marked(wanted, batch.column("g").to_numpy())))
+
+    groups = written(groups.mapInArrow(some, groups.schema).dropDuplicates(["g"]), "groups")
+    for k in (1, 2):
+        pairs = pairs.join(groups.selectExpr(f"g g{k}", f"n n{k}", f"prefix prefix{k}"), f"g{k}")
+    return pairs.where(ENOUGH).select("g1", "r1", "g2", "r2")
+
+
+def pairs_with_hubs(shared: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
     """Every group with one other of each shingle that it shares, by one member of each."""
     # The text that the others were copied from has few rare shingles ahead of a common one.
     hubs = shared.groupBy("shingle").agg(F.min(F.struct("at", "r", "g", "n")).alias("hub")).select("shingle", "hub.r", "hub.g", "hub.n", "hub.at")
     pairs = numbered(shared, 1).join(numbered(hubs, 2), "shingle").where(POSSIBLE).select("g1", "r1", "g2", "r2").distinct()
     nodes = members.groupBy("g", "r").agg(F.min("node").alias("node"))
-    return expanded(pairs, nodes)
+    return expanded(promising(pairs, groups), nodes)
 
 
-def all_pairs(shared: DataFrame, members: DataFrame) -> DataFrame:
+def all_pairs(shared: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
     """All members of groups of different components that share a shingle."""
     pairs = numbered(shared, 1).join(numbered(shared, 2), "shingle").where(POSSIBLE).where("r1 < r2")
-    return expanded(pairs.select("g1", "r1", "g2", "r2").distinct(), members.select("g", "r", "node").distinct())
+    pairs = pairs.select("g1", "r1", "g2", "r2").distinct()
+    return expanded(promising(pairs, groups), members.select("g", "r", "node").distinct())
 
 
 def expanded(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -291,15 +316,16 @@ def near_duplicate_rows(docs: DataFrame) -> DataFrame:
     prepare(docs.sparkSession)
     rows = written(shingled_rows(docs, shingle_counts(docs)), "shingled")
     members = rows.where("group_id is not null").selectExpr("node", "group_id g", "node r", "n_shingles n", "prefix")
+    groups = members.select("g", "n", "prefix")
     shared = shared_shingles(members)
-    links = linked(pairs_with_hubs(shared, members), rows, docs)
+    links = linked(pairs_with_hubs(shared, members, groups), rows, docs)
     roots = components(links)
     # What is left lies in different components.
     members = written(rooted(members.drop("prefix"), "r", roots), "members")
     shared = rooted(shared, "r", roots)
     between = shared.groupBy("shingle").agg(F.min("r").alias("first"), F.max("r").alias("last")).where("first != last")
     shared = written(shared.join(between, "shingle", "left_semi").distinct(), "shared")
-    roots = components(links.unionByName(linked(all_pairs(shared, members), rows, docs)))
+    roots = components(links.unionByName(linked(all_pairs(shared, members, groups), rows, docs)))
     found = rows.select("doc_id", "text_key", "n_shingles", "node").join(roots, "node", "left")
     root = F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))
     return written(found.select("doc_id", "text_key", "n_shingles", root.alias("root")), "duplicates")
