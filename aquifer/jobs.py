@@ -258,6 +258,23 @@ def counter_increase_daily(spark: SparkSession, folder: str) -> DataFrame:
     return an.counter_increase(Fleet(spark, folder).published, bucket="day")
 
 
+def best_known_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Every meter hour: published if it was, else the newest final or estimated reading."""
+    fleet = Fleet(spark, folder)
+    return an.best_known_hours(fleet.published, fleet.hours)
+
+
+def daily_usage_vs_norm(spark: SparkSession, folder: str) -> DataFrame:
+    """Each meter's complete days against the median of its earlier ones."""
+    return an.daily_usage_vs_norm(Fleet(spark, folder).published)
+
+
+def publication_blockers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated hours that kept later final hours from being published."""
+    fleet = Fleet(spark, folder)
+    return an.with_published(an.publication_blockers(fleet.hours, fleet.advances, fleet.progress), fleet.published)
+
+
 # ---------------------------------------------------------------- labels and samples
 
 

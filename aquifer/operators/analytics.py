@@ -329,3 +329,79 @@ def samples_at(samples: DataFrame, metric: str, start_ms: int, end_ms: int, step
         F.col("ts_ms").alias("sample_ts_ms"),
         "value",
     )
+
+
+def best_known_hours(published: DataFrame, hours: DataFrame) -> DataFrame:
+    """The fullest usage series per meter: published values, else the newest reading of the hour.
+
+    ``status`` is ``published``, ``final`` (final, but not published) or ``estimated``. Both inputs
+    meet in one aggregation by meter and hour, combined before the shuffle.
+    """
+    values = ["cycle_id", "usage", "total"]
+    readings = hours.select("meter", "hour_start", F.struct(F.lit(False).alias("sent"), *values, "is_estimated").alias("r"))
+    sent = published.select(
+        "meter", "hour_start", F.struct(F.lit(True).alias("sent"), *values, F.lit(False).alias("is_estimated")).alias("r")
+    )
+    best = readings.unionByName(sent).groupBy("meter", "hour_start").agg(F.max("r").alias("r"))
+    status = F.when(F.col("r.sent"), "published").when(F.col("r.is_estimated"), "estimated").otherwise("final")
+    return best.select("meter", "hour_start", "r.usage", "r.total", status.alias("status"), "r.cycle_id")
+
+
+def daily_usage_vs_norm(published: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Litres of each complete local day against the median of the meter's earlier complete days.
+
+    A day is complete when each of its 23, 24 or 25 hours is published with a usage.
+    """
+    days = published.groupBy("meter", local_date("hour_start", zone).alias("day")).agg(
+        F.sum("usage").alias("litres"), F.count("usage").alias("hours")
+    )
+    length = F.unix_micros(local_midnight(F.date_add("day", 1), zone)) - F.unix_micros(local_midnight("day", zone))
+    earlier = Window.partitionBy("meter").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    compared = days.where(F.col("hours") * MICROS_PER_HOUR == length).select(
+        "meter",
+        "day",
+        "litres",
+        F.count("litres").over(earlier).alias("earlier_days"),
+        F.percentile("litres", F.lit(0.5)).over(earlier).alias("norm"),
+    )
+    ratio = F.when(F.col("norm") != 0, F.col("litres") / F.col("norm"))
+    return compared.where("earlier_days > 0").withColumn("ratio", ratio)
+
+
+def publication_blockers(hours: DataFrame, advances: DataFrame, progress: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Estimated hours that held back later final hours, with how long and how many.
+
+    ``advances`` tells how far each cycle of the replay published; before its first one a meter
+    stands at its saved ``progress``. ``lost_at`` is when the hour leaves the 7-day history.
+    """
+    reached = Window.partitionBy("meter").orderBy("cycle_id")
+    polls = hours.select("meter", "cycle_id").distinct().join(advances, ["meter", "cycle_id"], "left")
+    polls = polls.withColumn("sent_to", F.last("hwm_after", ignorenulls=True).over(reached))
+    polls = polls.withColumn("last_poll", F.max("cycle_id").over(Window.partitionBy("meter")))
+    marks = polls.join(progress.select("meter", "hwm"), "meter", "left").select(
+        "meter", "cycle_id", "last_poll", F.coalesce("sent_to", "hwm").alias("mark")
+    )
+    pending = hours.join(marks, ["meter", "cycle_id"]).where("mark is null or hour_start > mark")
+    poll = Window.partitionBy("meter", "cycle_id")
+    blocked = pending.withColumn("blocking_hour", F.min(F.when(F.col("is_estimated"), F.col("hour_start"))).over(poll))
+    held = blocked.where("not is_estimated and hour_start > blocking_hour")
+    per_poll = held.groupBy("meter", "cycle_id", "blocking_hour").agg(
+        F.count(F.lit(1)).alias("held"), F.first("last_poll").alias("last_poll")
+    )
+    return per_poll.groupBy("meter", "blocking_hour").agg(
+        F.min("cycle_id").alias("first_cycle"),
+        F.max("cycle_id").alias("last_cycle"),
+        F.count(F.lit(1)).alias("cycles"),
+        F.max("held").alias("max_held"),
+        (F.max("cycle_id") == F.max("last_poll")).alias("open"),
+        local_midnight(F.date_add(local_date("blocking_hour", zone), 7), zone).alias("lost_at"),
+    )
+
+
+def with_published(blockers: DataFrame, published: DataFrame) -> DataFrame:
+    """Whether each blocking hour was published in the end."""
+    sent = published.select("meter", F.col("hour_start").alias("blocking_hour"), F.lit(True).alias("published"))
+    found = blockers.join(sent, ["meter", "blocking_hour"], "left").withColumn("published", F.coalesce("published", F.lit(False)))
+    return found.select(
+        "meter", "blocking_hour", "first_cycle", "last_cycle", "cycles", "max_held", "published", "open", "lost_at"
+    )
