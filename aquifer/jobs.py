@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aquifer.config import COST_METRIC
 from aquifer.operators import analytics as an
 from aquifer.operators import health as hl
 from aquifer.operators import labels as lb
@@ -23,6 +24,7 @@ from aquifer.operators import windows as wn
 from aquifer.operators import selection as sel
 from aquifer.operators import tariff as tf
 from aquifer.plans.fleet import Fleet
+from aquifer.plans.replay import with_later_costs
 from aquifer.sources import responses as rs
 from aquifer.sources import state as st
 
@@ -336,6 +338,16 @@ def series_cardinality_by_tenant(spark: SparkSession, folder: str) -> DataFrame:
     return sm.series_cardinality_by_tenant(_hourly(fleet).unionByName(_snapshots(fleet)), fleet.meters)
 
 
+def cost_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Costs of hours published before any tariff was known; their samples are written as a table."""
+    fleet = Fleet(spark, folder)
+    hours = with_later_costs(fleet.published, fleet.landed.tariff_fetches)
+    samples = sm.hourly_samples(hours, fleet.meters).where(F.col("metric") == sm.metric(COST_METRIC))
+    samples.write.mode("overwrite").parquet(f"{fleet.work_dir}/cost_backfill_samples")
+    late = hours.where(F.col("tariff_cycle_id").isNotNull())
+    return late.select("meter", "hour_start", "cycle_id", "tariff_cycle_id", "usage", "cost")
+
+
 # ---------------------------------------------------------------- fetch windows
 
 

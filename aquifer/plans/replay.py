@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifer.operators.selection import emitted_hours, fold_advances, jump_intervals
-from aquifer.operators.tariff import volumetric_cost, volumetric_rate
+from aquifer.operators.tariff import complete_fetches, volumetric_cost, volumetric_rate
 from aquifer.session import exists
 
 PROGRESS_LOG = "progress_log"
@@ -105,8 +105,7 @@ class ResumableReplay:
 def price(hours: DataFrame, effective: DataFrame) -> DataFrame:
     """Attach the cost of each hour at the tariff in effect for its publishing cycle.
 
-    The tariff table has one row per poll cycle, bounded by time rather than by the fleet,
-    so it is broadcast when its row count is within bounds.
+    The tariff table has one row per poll cycle, bounded by time rather than by the fleet.
     """
     rates = effective.where(F.col("source") != "none").select("cycle_id", volumetric_rate().alias("rate_per_m3"))
     priced = hours.join(rates, "cycle_id", "left")
@@ -116,3 +115,15 @@ def price(hours: DataFrame, effective: DataFrame) -> DataFrame:
 def replay_final_hours(hours: DataFrame, advances: DataFrame, effective: DataFrame) -> DataFrame:
     """Every hour the collector publishes, once, with the cycle that published it and its cost."""
     return price(emitted_hours(hours, advances), effective)
+
+
+def with_later_costs(published: DataFrame, tariff_fetches: DataFrame) -> DataFrame:
+    """Published hours with the cost only of those that went out before any tariff was known.
+
+    They all take the first complete tariff, ``tariff_cycle_id``; for other hours both are null.
+    """
+    fetched = complete_fetches(tariff_fetches).select("cycle_id", volumetric_rate())
+    cycle, rate = fetched.orderBy("cycle_id").first() or (None, None)
+    late = F.col("usage").isNotNull() & (F.col("cycle_id") < F.lit(cycle).cast("long"))
+    cost = volumetric_cost("usage", F.lit(rate).cast("decimal(13,6)"))
+    return published.withColumn("cost", F.when(late, cost)).withColumn("tariff_cycle_id", F.when(late, F.lit(cycle).cast("long")))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
-from conftest import rows, utc
+from conftest import rows, tariff_row, utc
 
 from aquifer.operators.analytics import best_known_hours, daily_usage_vs_norm, publication_blockers, with_published
+from aquifer.plans.replay import with_later_costs
+from aquifer.sources.tables import SCHEMAS
 
 HOURS = "meter string, cycle_id long, hour_start timestamp, usage long, total long, is_estimated boolean"
 ADVANCES = "meter string, cycle_id long, hwm_before timestamp, hwm_after timestamp"
@@ -63,3 +66,17 @@ def test_an_estimate_blocks_until_it_is_published(spark):
     published = spark.createDataFrame([("m1", at(0)), ("m1", at(1)), ("m1", at(2))], "meter string, hour_start timestamp")
     out = with_published(publication_blockers(hours, advances, progress), published)
     assert [tuple(r) for r in out.collect()] == [("m1", at(1), 1, 2, 2, 2, True, False, utc(2025, 2, 18))]
+
+
+def test_hours_sent_before_any_tariff_get_the_first_complete_one(spark):
+    fetches = [tariff_row(1, at(1), 1.0, None, 1.0, 1.0), tariff_row(3, at(3), 1.5, 0.5, 1.0, 1.0), tariff_row(4, at(4), 9.0, 9.0, 1.0, 1.0)]
+    data = [("m1", 2, at(0), 7, 0, False), ("m1", 2, at(1), None, 0, False), ("m1", 3, at(2), 7, 0, False)]
+    published = spark.createDataFrame(data, HOURS)
+    out = with_later_costs(published, spark.createDataFrame(fetches, SCHEMAS["tariff_fetches"]))
+    assert rows(out, "hour_start", "tariff_cycle_id", "cost") == [
+        (at(0), 3, Decimal("0.014000")),
+        (at(1), None, None),
+        (at(2), None, None),
+    ]
+    none = with_later_costs(published, spark.createDataFrame(fetches[:1], SCHEMAS["tariff_fetches"]))
+    assert none.where("tariff_cycle_id is not null or cost is not null").isEmpty()
