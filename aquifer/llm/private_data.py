@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,7 +34,7 @@ GENDERS = {title: gender for gender, titles in TITLES.items() for title in title
 NAME = r"[^\W\d_a-zà-öø-ÿа-я][^\W\d_]+(?:['-][^\W\d_]+)*"
 PATTERNS = {
     "secret": re.compile(
-        r"""(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s*[:=]\s*["']?(?P<v>[\w+/=.-]{8,})"""
+        r"""(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s*[:=]\s*["']?(?P<v>(?=[+/=._-]*[^\W_])[\w+/=.-]{8,})"""
         r"""|\b(?P<w>AKIA[0-9A-Z]{16}|gh[pousr]_\w{30,}|[0-9a-f]{40}|[0-9a-f]{64}|[0-9A-F]{40})\b"""
     ),
     "email": re.compile(r"[\w.+-]*\w@\w[\w-]*(?:\.\w[\w-]*)+"),
@@ -59,6 +60,10 @@ KEY_CHARS = 20
 VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу"}
 CONSONANTS = {"latin": "bcdfghjklmnprstvz", "cyrillic": "бвгдзклмнпрстф"}
 
+# After each so many attempts surrogates get one character longer, since those of the entity's own
+# length may all be taken.
+WIDER_AFTER = 4
+
 
 class Entity(NamedTuple):
     """A mention: its place in the text, and the kind and normalised value that identify it."""
@@ -78,6 +83,12 @@ def name_parts(match: re.Match) -> Iterator[Entity]:
         yield Entity(start + part.start(), start + part.end(), kind, part[0].lower())
 
 
+def digits_of(text: str) -> str:
+    """The digits of a number, whatever their script, as 0 to 9."""
+    digits = re.sub(r"\D", "", text)
+    return digits if digits.isascii() else "".join(str(unicodedata.decimal(d)) for d in digits)
+
+
 def possible_kinds(text: str) -> list[str]:
     """The kinds that a text may mention."""
     kinds = set(PATTERNS)
@@ -105,10 +116,11 @@ def find(text: str) -> list[Entity]:
             elif kind == "iban":
                 mentions = [Entity(*match.span(), kind, match[0].replace(" ", ""))]
             elif match[0].startswith("+"):
-                country, number = re.match(r"\+(\d{1,3})(.*)", match[0]).groups()
-                mentions = [Entity(*match.span(), kind, f"+{country} {re.sub(r'[^0-9]', '', number)}")]
+                # At least four digits follow the country's.
+                country, number = re.match(r"\+(\d{1,3})(?=(?:\D*\d){4})(.*)", match[0]).groups()
+                mentions = [Entity(*match.span(), kind, f"+{digits_of(country)} {digits_of(number)}")]
             else:
-                mentions = [Entity(*match.span(), kind, re.sub(r"\D", "", match[0]))]
+                mentions = [Entity(*match.span(), kind, digits_of(match[0]))]
             found += [m for m in mentions if not any(m.start < f.end and f.start < m.end for f in found)]
     return sorted(found)
 
@@ -130,12 +142,12 @@ class Draws:
 
 
 def same_shape(value: str, draws: Draws) -> str:
-    """Digits for digits, and letters for letters of the same case and script; marks stay."""
+    """Digits and letters for others of the same script, letters also of the same case; marks stay."""
     hexadecimal = re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value) is not None
     made = []
     for c in value:
-        if c.isdecimal() and c.isascii():
-            made.append(str(draws.below(10)))
+        if c.isdecimal():
+            made.append(chr(ord(c) - unicodedata.decimal(c) + draws.below(10)))
         elif hexadecimal:
             made.append(chr(ord("a" if c.islower() else "A") + draws.below(6)))
         elif c.isalpha():
@@ -156,9 +168,9 @@ def made_up_name(kind: str, value: str, attempt: int, draws: Draws) -> str:
     """A pronounceable name of about the same length; given names end by gender."""
     script = "cyrillic" if re.search("[а-яё]", value) else "latin"
     if script == "latin" and not re.search("[a-zà-öø-ÿ]", value):
-        return same_shape(value, draws)
+        return same_shape(value + value[-1] * (attempt // WIDER_AFTER), draws)
     letters = [CONSONANTS[script], VOWELS[script]]
-    size = max(4, min(len(value), 10)) + attempt // 4
+    size = max(4, min(len(value), 10)) + attempt // WIDER_AFTER
     made = [letters[k % 2][draws.below(len(letters[k % 2]))] for k in range(size)]
     if kind == "given-f":
         made[-1] = letters[1][0]
@@ -168,34 +180,43 @@ def made_up_name(kind: str, value: str, attempt: int, draws: Draws) -> str:
 
 
 def surrogate(kind: str, value: str, attempt: int, key: str) -> str:
-    """The normalised replacement of an entity; another attempt gives another one."""
+    """The normalised replacement of an entity; another attempt gives another one, later ones longer."""
     draws = Draws(key, kind, value, attempt)
+    more = "0" * (attempt // WIDER_AFTER)
     if kind == "email":
         local, domain = value.split("@")
         first = domain.split(".")[0]
-        return f"{same_shape(local, draws)}@{same_shape(first, Draws(key, 'domain', domain))}.example.com"
+        return f"{same_shape(local + more, draws)}@{same_shape(first, Draws(key, 'domain', domain))}.example.com"
     if kind == "ip":
         return ".".join(str(low + draws.below(n)) for low, n in ((1, 223), (0, 256), (0, 256), (1, 254)))
     if kind == "iban":
-        body = same_shape(value[4:], draws)
+        body = same_shape(value[4:] + more, draws)
         number = int("".join(str(int(c, 36)) for c in body + value[:2] + "00"))
         return f"{value[:2]}{98 - number % 97:02d}{body}"
     if kind == "phone" and value.startswith("+"):
         country, number = value.split(" ")
-        return f"{country} {same_shape(number, draws)}"
+        return f"{country} {same_shape(number + more, draws)}"
     if kind == "card" and luhn_ok(value):
-        body = same_shape(value[:-1], draws)
+        body = same_shape(value[:-1] + more, draws)
         return next(body + str(d) for d in range(10) if luhn_ok(body + str(d)))
     if kind == "surname" or kind.startswith("given"):
         return made_up_name(kind, value, attempt, draws)
-    return same_shape(value, draws)
+    return same_shape(value + more, draws)
+
+
+def in_script_of(original: str, character: str) -> str:
+    """A digit from 0 to 9 as the original digit's script writes it; other characters stay."""
+    if original.isascii() or not character.isdecimal():
+        return character
+    return chr(ord(original) - unicodedata.decimal(original) + int(character))
 
 
 def written_like(original: str, kind: str, replacement: str) -> str:
     """A normalised replacement in the original's spelling: its separators and capitals."""
     if kind in ("phone", "card", "social", "iban"):
         characters = iter(re.sub(r"[^0-9A-Za-z]", "", replacement))
-        return "".join(next(characters) if c.isalnum() else c for c in original)
+        made = [in_script_of(c, next(characters)) if c.isalnum() else c for c in original]
+        return "".join([*made, *characters])
     if kind == "secret":
         return replacement
     if original.isupper():

@@ -76,5 +76,32 @@ def test_short_names_collide_and_stay_distinct(documents):
     assert {(r.text_key, r.redrawn) for r in found} == {(7, "x")}
 
 
+@pytest.mark.parametrize("text", ["Password: ________", "Password\n============\nChoose one.", "token = ........"])
+def test_marks_alone_are_no_secret(documents, text):
+    assert [r.text for r in with_surrogates(documents([(1, text)])).collect()] == [text]
+
+
+def test_entities_with_few_look_alikes_get_a_free_surrogate(documents):
+    # Made-up values: numbers in other digits, a password of a letter without neighbours of its
+    # case, addresses whose name is a mark, and all short numbers of one form.
+    odd = ["Call +٤٤ ٢٠ ٧٩٤٦ ٠٩٥٨ now", "Password: ßßßßßßßß", *[f"Mail _@{c}.org" for c in "abcdefghijklmnop"]]
+    short = [f"Call +10{k:03d} now" for k in range(1000)]
+    texts = odd + short
+    found = {r.doc_id: r.text for r in with_surrogates(documents(list(enumerate(texts))).coalesce(1)).collect()}
+    assert len(set(found.values())) == len(texts) and not set(found.values()) & set(texts)
+    assert re.fullmatch("Call \\+٤٤ [٠-٩]{2} [٠-٩]{4} [٠-٩]{4} now", found[0])
+
+
+def test_a_used_up_space_is_widened():
+    for kind, value in [("phone", "+1 0000"), ("secret", "½½½½½½½½"), ("email", "_@a.org"), ("surname", "王")]:
+        drawn = {surrogate(kind, value, attempt, "k") for attempt in range(400)}
+        assert len(drawn) > 90 and max(map(len, drawn)) > len(value)
+    assert pd_.written_like("+1 00-00", "phone", "+1 123456") == "+1 12-3456"
+
+
+def test_one_number_in_two_scripts_is_one_entity():
+    assert find("+٤٤ ٢٠ ٧٩٤٦ ٠٩٥٨")[0].value == find("+44 20 7946 0958")[0].value
+
+
 def test_empty_table(documents):
     assert with_surrogates(documents([])).collect() == []
