@@ -2,12 +2,13 @@
 
 A surrogate keeps its entity's kind, script, gender and format, is the same wherever the entity
 occurs, and differs from the surrogate of every other entity and from every real value found in
-the corpus. Surrogates are first drawn from a keyed hash alone. One pass over the distinct
+the corpus; initials only differ from each other. Surrogates are first drawn from a keyed hash alone. One pass over the distinct
 entities then looks for collisions, and only the colliding ones are drawn again.
 """
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import re
 import unicodedata
@@ -31,7 +32,13 @@ TITLES = {
 }
 GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles}
 
-NAME = r"[^\W\d_a-zà-öø-ÿа-я][^\W\d_]+(?:['-][^\W\d_]+)*"
+# A name is a capitalised word, also with apostrophes and hyphens but without a genitive's 's.
+# Initials and particles may stand before it.
+CAPITAL = r"[^\W\d_a-zà-öø-ÿа-яё]"
+NAME = rf"(?:[dl]['’]|al-|el-)?{CAPITAL}(?:[^\W\d_]|(?:['’](?!s\b)|-)(?=[^\W\d_]))+"
+PARTICLE = r"(?:v[ao]n(?: de[rn]?| het| 't)?|vom|te[rn]|de(?: l[ao]s?)?|del|della|di|da|dos?|du|bin|ibn|al)"
+FULL_NAME = rf"(?:{CAPITAL}(?:\.[ -]?| ))*(?:{PARTICLE} )?{NAME}"
+NAME_PART = re.compile(rf"{PARTICLE}(?= )|{CAPITAL}(?:\.|(?= ))|{NAME}")
 PATTERNS = {
     "secret": re.compile(
         r"""(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s*[:=]\s*["']?(?P<v>(?=[+/=._-]*[^\W_])[\w+/=.-]{8,})"""
@@ -43,12 +50,15 @@ PATTERNS = {
     "phone": re.compile(
         r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)"
         r"|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])"
+        # National numbers in groups: 555 123 4567, 020 7946 0958, 07700 900123, 01 23 45 67 89.
+        r"|(?<![\d.,-])(?<!\d )(?:(?:1 )?\d{3} \d{3} \d{4}|0\d(?: \d\d){4}"
+        r"|(?:0\d{1,4}|\(0\d{1,4}\)) (?:\d{3,4} \d{3,4}|\d{6,8}))(?![\d-])"
     ),
     "card": re.compile(
         r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}([ -])\d{6}\2\d{5})(?!\d)"
     ),
     "social": re.compile(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"),
-    "name": re.compile(rf"\b(?P<title>{'|'.join(GENDERS)})\b\.? (?P<v>{NAME}(?: {NAME}){{0,2}})"),
+    "name": re.compile(rf"\b(?P<title>{'|'.join(GENDERS)})\b\.? (?P<v>{FULL_NAME}(?: {FULL_NAME}){{0,2}})"),
 }
 
 # Cheap conditions without which a text holds no mention of a kind, so that most texts skip most
@@ -57,6 +67,17 @@ NUMBER = re.compile(r"\d[\d .()-]{3,}\d")
 NUMBERS = ("ip", "phone", "card", "social")
 KEY_CHARS = 20
 
+# Words that follow a form of address without being a name ("Yes, Sir. We did", "Mr President").
+# Elsewhere in the text they stay.
+NO_NAMES = frozenset(
+    "a an and as at but by for from he her here his how i if in is it its my no not of on or our she so that the their "
+    "then there these they this those to we what when where who why with yes you your "
+    "chairman minister president secretary speaker "
+    "aber das der die ein eine er es ich ihr sie und wir präsident "
+    "elle et il je la le les nous on un une vous président "
+    "el ella ellos en las los nosotros una y yo presidente он она они мы вы я в и на президент".split()
+)
+
 VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу"}
 CONSONANTS = {"latin": "bcdfghjklmnprstvz", "cyrillic": "бвгдзклмнпрстф"}
 
@@ -77,10 +98,33 @@ class Entity(NamedTuple):
 def name_parts(match: re.Match) -> Iterator[Entity]:
     """Given names and surname as entities of their own, so that later short forms still agree."""
     start = match.start("v")
-    parts = list(re.finditer(r"\S+", match["v"]))
+    parts = [p for p in NAME_PART.finditer(match["v"]) if not p[0].islower()]
     for k, part in enumerate(parts):
+        if len(part[0].rstrip(".")) == 1:
+            yield Entity(start + part.start(), start + part.start() + 1, "initial", part[0][0].lower())
+            continue
         kind = "surname" if k == len(parts) - 1 else f"given-{GENDERS[match['title']]}"
-        yield Entity(start + part.start(), start + part.end(), kind, part[0].lower())
+        yield Entity(start + part.start(), start + part.end(), kind, part[0].lower().replace("’", "'"))
+
+
+def bare_names(text: str, found: list[Entity]) -> Iterator[Entity]:
+    """Mentions without a title of the names in ``found``, wherever they stand in the same text."""
+    known: dict[str, Entity] = {}
+    for entity in found:
+        if (entity.kind == "surname" or entity.kind.startswith("given")) and entity.value not in NO_NAMES:
+            spelled = text[entity.start : entity.end].replace("’", "'")
+            for form in (spelled, spelled.upper(), spelled.capitalize()):
+                known.setdefault(form, entity)
+    if not known:
+        return
+    forms = "|".join(re.escape(form).replace("'", "['’]") for form in sorted(known, key=len, reverse=True))
+    taken = sorted((entity.start, entity.end) for entity in found)
+    for match in re.finditer(rf"(?:{forms})(?![^\W_])", text):
+        start, end = match.span()
+        k = bisect.bisect_left(taken, (end,))
+        if not text[max(start - 1, 0) : start].isalnum() and (k == 0 or taken[k - 1][1] <= start):
+            entity = known[match[0].replace("’", "'")]
+            yield Entity(start, end, entity.kind, entity.value)
 
 
 def digits_of(text: str) -> str:
@@ -122,7 +166,7 @@ def find(text: str) -> list[Entity]:
             else:
                 mentions = [Entity(*match.span(), kind, digits_of(match[0]))]
             found += [m for m in mentions if not any(m.start < f.end and f.start < m.end for f in found)]
-    return sorted(found)
+    return sorted([*found, *bare_names(text, found)])
 
 
 class Draws:
@@ -141,6 +185,12 @@ class Draws:
         return int.from_bytes(self.block[self.at - 4 : self.at], "big") % n
 
 
+def look_alikes(letter: str) -> list[str]:
+    """Letters of the same case and script, the letter itself included."""
+    near = [chr(ord(letter) // 32 * 32 + k) for k in range(32)]
+    return [n for n in near if n.isalpha() and n.islower() == letter.islower() and n.isupper() == letter.isupper()]
+
+
 def same_shape(value: str, draws: Draws) -> str:
     """Digits and letters for others of the same script, letters also of the same case; marks stay."""
     hexadecimal = re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value) is not None
@@ -151,8 +201,7 @@ def same_shape(value: str, draws: Draws) -> str:
         elif hexadecimal:
             made.append(chr(ord("a" if c.islower() else "A") + draws.below(6)))
         elif c.isalpha():
-            near = [chr(ord(c) // 32 * 32 + k) for k in range(32)]
-            near = [n for n in near if n.isalpha() and n.islower() == c.islower() and n.isupper() == c.isupper()]
+            near = look_alikes(c)
             made.append(near[draws.below(len(near))])
         else:
             made.append(c)
@@ -199,6 +248,11 @@ def surrogate(kind: str, value: str, attempt: int, key: str) -> str:
     if kind == "card" and luhn_ok(value):
         body = same_shape(value[:-1] + more, draws)
         return next(body + str(d) for d in range(10) if luhn_ok(body + str(d)))
+    if kind == "initial":
+        # Too few for free ones to be left: the alphabet is turned, so that different initials still differ.
+        near = look_alikes(value)
+        turn = 1 + Draws(key, kind).below(max(len(near) - 1, 1))
+        return near[(near.index(value) + turn) % len(near)]
     if kind == "surname" or kind.startswith("given"):
         return made_up_name(kind, value, attempt, draws)
     return same_shape(value + more, draws)
@@ -245,7 +299,7 @@ def mentions_of(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, texts = (c.to_pylist() for c in batch.columns)
-            yield batch_of_rows([(k, *e) for k, t in zip(keys, texts) for e in {m[2:] for m in find(t)}], schema)
+            yield batch_of_rows([(k, *e) for k, t in zip(keys, texts) for e in {m[2:] for m in find(t) if m.kind != "initial"}], schema)
 
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
     return texts.mapInArrow(run, MENTIONS)

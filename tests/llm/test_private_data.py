@@ -103,5 +103,36 @@ def test_one_number_in_two_scripts_is_one_entity():
     assert find("+٤٤ ٢٠ ٧٩٤٦ ٠٩٥٨")[0].value == find("+44 20 7946 0958")[0].value
 
 
+def test_names_are_replaced_throughout_a_text():
+    text = "WEBER is here. Mr Paul Weber called. Weber's son and _Weber_ said Paul, not Webern, met weber@a.org. Yes, Sir. We and We."
+    new = replaced(text, {}, "k")
+    surname = surrogate("surname", "weber", 0, "k").capitalize()
+    assert "Weber " not in new and "Paul" not in new and "WEBER" not in new and "Webern" in new
+    assert new.count(surname) == 3 and new.startswith(surname.upper()) and f"{surname}'s son" in new and new.endswith("and We.")
+
+
+@pytest.mark.parametrize(
+    "text, values",
+    [
+        ("Mr O'Brien left. O’Brien's car", ["o'brien", "o'brien"]),
+        ("Dr J. Smith and Dr J.R. Smith", ["j", "smith", "j", "r", "smith"]),
+        ("Mrs van Dyke, Herr Otto von Stein.", ["dyke", "otto", "stein"]),
+        ("Mr John F. Miller-Jones's dog", ["john", "f", "miller-jones"]),
+        ("Call 555 123 4567 or 020 7946 0958 today", ["5551234567", "02079460958"]),
+        ("Card 5500 0000 0000 0004", ["5500000000000004"]),
+        ("In 100 200 300 or 1 000 000 cases on 01 02 2024", []),
+    ],
+)
+def test_forms_of_names_and_national_numbers(text, values):
+    assert [m.value for m in find(text)] == values
+    assert not any(text[m.start : m.end] in replaced(text, {}, "k").split() for m in find(text))
+
+
+def test_different_initials_stay_different():
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    made = [surrogate("initial", c, 0, "k") for c in letters]
+    assert sorted(made) == list(letters) and all(a != b for a, b in zip(made, letters))
+
+
 def test_empty_table(documents):
     assert with_surrogates(documents([])).collect() == []
