@@ -49,12 +49,14 @@ def fit_dictionaries(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMEN
     this sample reaches the driver.
     """
     usable = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = usable.groupBy("lang").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS)
-    known = {r.lang: r.n for r in counts.collect()}
+    counts = usable.groupBy("lang").agg(F.count("*").alias("n"), F.count_distinct(F.xxhash64("text")).alias("texts"))
+    counts = counts.where(F.col("n") >= LEAST_DOCUMENTS).collect()
+    known = {r.lang: r.n for r in counts}
     if not known:
         return {}
-    # Twice the wanted share of each language by hash, then exactly the first ones of those.
-    share = F.create_map(*[F.lit(v) for lang, n in known.items() for v in (lang, min(1.0, 4 * sample_documents / n))])
+    # Four times the wanted share of each language's different texts by hash, then exactly the first
+    # ones of those. Copies share a hash, so they do not count.
+    share = F.create_map(*[F.lit(v) for r in counts for v in (r.lang, min(1.0, 4 * sample_documents / r.texts))])
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
     middle = F.greatest(F.lit(1), ((F.length("text") - PASSAGE_CHARS) / 2).cast("int"))
     picked = (

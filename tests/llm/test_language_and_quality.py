@@ -34,6 +34,13 @@ def test_held_out_languages(documents):
     assert [r.f.accepted for r in rows] == [False, False, False, True, False]
 
 
+def test_copies_do_not_thin_out_the_sample(documents):
+    names = [f"{a}{b}x" for a in "abcdefgh" for b in "abcdefgh"]
+    texts = [*names, *["One notice."] * 5000]
+    dictionary = fit_dictionaries(documents(list(enumerate(texts))))["en"].decode()
+    assert set(dictionary.split()) == {*names, "one", "notice"}
+
+
 def test_only_clear_documents_stay(documents):
     rows = [(k, sentences(lang, k), lang, "s", 0, True) for lang in WORDS for k in range(9)]
     docs = documents([*rows, (50, None, None, None, None, None), (51, "???", "en", "s", 3, None)], ", accepted boolean")
