@@ -9,6 +9,7 @@ last collector activity for health checks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -300,7 +301,13 @@ def _hourly(fleet: Fleet) -> DataFrame:
 
 
 def _snapshots(fleet: Fleet) -> DataFrame:
-    return sm.snapshot_samples(fleet.responses, fleet.meters, fleet.effective, fleet.landed.account_fetches)
+    polls = sm.meter_cycles(fleet.responses)
+    return sm.snapshot_samples(polls, fleet.meters, fleet.effective, fleet.landed.account_fetches)
+
+
+def _snapshot_counts(fleet: Fleet) -> DataFrame:
+    polls = sm.meter_cycles(fleet.responses)
+    return sm.snapshot_counts(sm.snapshot_values(polls, fleet.meters, fleet.effective, fleet.landed.account_fetches))
 
 
 def hourly_samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,19 +324,19 @@ def snapshot_samples(spark: SparkSession, folder: str) -> DataFrame:
 def series_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Samples packed into time-ordered arrays per cycle and series."""
     fleet = Fleet(spark, folder)
-    return sm.series_payloads(_hourly(fleet).unionByName(_snapshots(fleet)))
+    return sm.series_payloads(fleet.published, _snapshots(fleet), fleet.meters)
 
 
 def push_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per meter and publishing cycle: hours, span, last dial and samples sent."""
     fleet = Fleet(spark, folder)
-    return sm.push_summary(fleet.published, _hourly(fleet), _snapshots(fleet))
+    return sm.push_summary(fleet.published, _snapshot_counts(fleet))
 
 
 def ingest_volume_by_tenant(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly and snapshot samples per tenant and cycle."""
     fleet = Fleet(spark, folder)
-    return sm.ingest_volume_by_tenant(_hourly(fleet), _snapshots(fleet), fleet.meters)
+    return sm.ingest_volume_by_tenant(fleet.published, _snapshot_counts(fleet), fleet.meters)
 
 
 def series_cardinality_by_tenant(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,20 +423,25 @@ def cycle_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return hl.cycle_failure_streaks(_scan(Fleet(spark, folder)))
 
 
-def _status(fleet: Fleet) -> DataFrame:
-    return hl.last_known_status(
+def _status_updates(fleet: Fleet) -> DataFrame:
+    return hl.status_updates(
         sm.meter_cycles(fleet.responses),
         sm.batch_summary(fleet.published),
-        fleet.progress,
         fleet.effective,
         sm.cycle_balances(fleet.landed.account_fetches),
         fleet.meters,
     )
 
 
+def _status(fleet: Fleet) -> DataFrame:
+    """One row per meter: what is known of it now."""
+    return hl.current_status(hl.newest_updates(_status_updates(fleet)), fleet.progress)
+
+
 def last_known_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per meter poll, every status field carried forward."""
-    return _status(Fleet(spark, folder))
+    fleet = Fleet(spark, folder)
+    return hl.last_known_status(_status_updates(fleet), fleet.progress)
 
 
 def health_samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,13 +491,28 @@ def collect_cycle(spark: SparkSession, folder: str, cycle: int | None = None) ->
     return run_cycle(fleet, cycle, f"{fleet.work_dir}/cycle")
 
 
+def collect_pending_cycles(
+    spark: SparkSession, folder: str, state_dir: str | None = None, send: Callable[[str, list[dict]], None] | None = None
+) -> DataFrame:
+    """Run every landed cycle that ``state_dir`` has not completed yet; returns their per-meter log rows.
+
+    Started again with the same folder, it goes on where it stopped, also in the middle of a cycle.
+    Samples, progress and the log stay there as tables; with ``send`` the samples also go to a
+    remote store, and a meter whose samples are refused is tried again with the next cycle.
+    """
+    from aquifer.plans.cycle import Collector
+
+    fleet = Fleet(spark, folder)
+    return Collector(fleet, state_dir or f"{fleet.work_dir}/collector", send).run()
+
+
 def series_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write every cycle's series to the Parquet series store; returns what was stored per tenant and cycle."""
     from aquifer.sources.sinks import write_series
 
     fleet = Fleet(spark, folder)
     path = f"{fleet.work_dir}/series"
-    write_series(sm.series_payloads(_hourly(fleet).unionByName(_snapshots(fleet))), fleet.meters, path)
+    write_series(sm.series_payloads(fleet.published, _snapshots(fleet), fleet.meters), fleet.meters, path)
     stored = spark.read.schema("tenant string, cycle_id long, snapshot boolean, n long").parquet(path)
     return stored.groupBy("tenant", "cycle_id").agg(
         F.count(F.lit(1)).alias("series"),
@@ -555,7 +582,9 @@ def samples_at(
     fleet = Fleet(spark, folder)
     metric = metric or C.METRIC_PREFIX + C.USAGE_METRIC
     hourly = _hourly(fleet)
-    span = hourly.where(F.col("metric") == metric).agg(F.min("ts_ms"), F.max("ts_ms")).first()
+    # Every hourly metric is stamped with hours of this span; a cost series may start later.
+    sent = fleet.published.where("cost is not null") if metric.endswith(C.COST_METRIC) else fleet.published
+    span = sent.agg(F.unix_millis(F.min("hour_start")), F.unix_millis(F.max("hour_start"))).first()
     if span[0] is None:
         return an.samples_at(hourly, metric, 0, -1, step_ms, lookback_ms)
     return an.samples_at(hourly, metric, span[0], span[1], step_ms, lookback_ms)

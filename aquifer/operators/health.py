@@ -109,66 +109,91 @@ def cycle_failure_streaks(scan: DataFrame) -> DataFrame:
 STATUS_FIELDS = ["hwm", "push_at", "dial", *FIGURES, "balance"]
 
 
-def last_known_status(
-    polls: DataFrame,
-    summary: DataFrame,
-    progress: DataFrame,
-    effective: DataFrame,
-    balances: DataFrame,
-    meters: DataFrame,
+def status_updates(
+    polls: DataFrame, summary: DataFrame, effective: DataFrame, balances: DataFrame, meters: DataFrame
 ) -> DataFrame:
-    """Per meter poll, each status field carried forward from its latest known value.
+    """What each meter poll says of each status field, null where it says nothing.
 
-    ``polls`` is one row per meter and cycle with ``polled_at``; ``summary`` is the push
-    summary; ``balances`` one balance per account and cycle. A seed row before the first
-    cycle carries the saved progress.
+    ``polls`` is one row per meter and cycle with ``pushed_at``; ``summary`` is the push summary;
+    ``balances`` one balance per account and cycle.
     """
     known = polls.join(meters.select("meter", "account"), "meter", "left").join(
         summary.select("meter", "cycle_id", "last_hour", "last_total"), ["meter", "cycle_id"], "left"
     )
-    updates = (
+    return (
         known.join(effective.select("cycle_id", *FIGURES), "cycle_id", "left")
         .join(balances, ["account", "cycle_id"], "left")
         .select(
             "meter",
             "cycle_id",
             F.col("last_hour").alias("hwm"),
-            F.when(F.col("last_hour").isNotNull(), F.col("polled_at")).alias("push_at"),
+            F.when(F.col("last_hour").isNotNull(), F.col("pushed_at")).alias("push_at"),
             F.col("last_total").cast("double").alias("dial"),
             *FIGURES,
             "balance",
-            F.lit(False).alias("seed"),
         )
     )
-    seeds = progress.select(
-        "meter",
-        F.lit(None).cast("long").alias("cycle_id"),
-        "hwm",
-        F.col("last_push_at").alias("push_at"),
-        F.col("last_total").alias("dial"),
-        *[F.lit(None).cast(updates.schema[c].dataType).alias(c) for c in FIGURES],
-        F.lit(None).cast("double").alias("balance"),
-        F.lit(True).alias("seed"),
-    ).join(polls.select("meter").distinct(), "meter", "left_semi")
+
+
+def saved_status(progress: DataFrame) -> DataFrame:
+    """The status fields that the saved progress of each meter holds."""
+    return progress.select("meter", "hwm", F.col("last_push_at").alias("push_at"), F.col("last_total").alias("dial"))
+
+
+def last_known_status(updates: DataFrame, progress: DataFrame) -> DataFrame:
+    """Per meter poll, each status field carried forward from its latest known value.
+
+    A seed row before the first cycle of a meter carries its saved progress.
+    """
+    seeds = saved_status(progress).join(updates.select("meter").distinct(), "meter", "left_semi")
+    rows = updates.withColumn("seed", F.lit(False)).unionByName(
+        seeds.withColumn("seed", F.lit(True)), allowMissingColumns=True
+    )
     w = Window.partitionBy("meter").orderBy(F.col("cycle_id").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, 0
     )
-    carried = updates.unionByName(seeds).select(
+    carried = rows.select(
         "meter", "cycle_id", "seed", *[F.last(c, ignorenulls=True).over(w).alias(c) for c in STATUS_FIELDS]
     )
     return carried.where(~F.col("seed")).drop("seed")
 
 
-def latest_status(status: DataFrame) -> DataFrame:
-    """Each meter's status row of its greatest cycle."""
-    return status.groupBy("meter").agg(
-        F.max_by(F.struct(*STATUS_FIELDS), "cycle_id").alias("s")
-    ).select("meter", *[F.col(f"s.{c}").alias(c) for c in STATUS_FIELDS])
+def newest_updates(updates: DataFrame) -> DataFrame:
+    """Per meter and status field the newest known value with its cycle, as ``struct(cycle_id, value)``.
+
+    These rows can be merged: the same function over several of them, made for different cycles,
+    gives what one pass over all cycles gives (``merged_updates``).
+    """
+    return updates.groupBy("meter").agg(
+        *[F.max(F.when(F.col(c).isNotNull(), F.struct("cycle_id", F.col(c).alias("value")))).alias(c) for c in STATUS_FIELDS]
+    )
+
+
+def merged_updates(newest: DataFrame) -> DataFrame:
+    """One row per meter out of several results of ``newest_updates``."""
+    return newest.groupBy("meter").agg(*[F.max(c).alias(c) for c in STATUS_FIELDS])
+
+
+def current_status(newest: DataFrame, progress: DataFrame) -> DataFrame:
+    """Each meter's status now: the newest known value of every field, else that of the saved progress.
+
+    Equals the row of ``last_known_status`` with the meter's greatest cycle, from one aggregation
+    instead of a running window over all polls.
+    """
+    saved = saved_status(progress).select("meter", *[F.col(c).alias(f"saved_{c}") for c in ("hwm", "push_at", "dial")])
+    return newest.join(saved, "meter", "left").select(
+        "meter",
+        *[F.coalesce(f"{c}.value", f"saved_{c}").alias(c) for c in ("hwm", "push_at", "dial")],
+        *[F.col(f"{c}.value").alias(c) for c in (*FIGURES, "balance")],
+    )
 
 
 def health_samples(health: DataFrame, status: DataFrame, prefix: str = C.METRIC_PREFIX) -> DataFrame:
-    """The eight collector self-metrics of each meter with their kind; unset values are 0."""
-    rows = health.join(latest_status(status), "meter", "left")
+    """The eight collector self-metrics of each meter with their kind; unset values are 0.
+
+    ``status`` is the ``current_status``, one row per meter, here and in the two reports below.
+    """
+    rows = health.join(status, "meter", "left")
     values = {
         "exporter_up": F.col("up"),
         "exporter_last_success_timestamp_seconds": epoch_seconds("last_success"),
@@ -204,7 +229,7 @@ def freshness_alerts(
 
     A rule fires when its time was never set or is strictly older than its threshold.
     """
-    rows = health.join(latest_status(status), "meter", "left")
+    rows = health.join(status, "meter", "left")
     rules = [("no_success", "last_success", success_h), ("no_new_data", "push_at", data_h), ("stale_hwm", "hwm", hwm_h)]
 
     def age_us(c: str) -> Column:
@@ -229,7 +254,7 @@ def freshness_alerts(
 
 def status_report(health: DataFrame, status: DataFrame, now: Column) -> DataFrame:
     """One human-readable status row per meter, as a collector's status page shows it."""
-    rows = health.join(latest_status(status), "meter", "left")
+    rows = health.join(status, "meter", "left")
     rate = volumetric_rate()
     return rows.select(
         "meter",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aquifer.functions.labels import ACCOUNT_KEY, METER_KEY, NAME_KEY, base_labels, trimmed_entries
+from aquifer.functions.labels import ACCOUNT_KEY, METER_KEY, NAME_KEY, base_labels, stripped, trimmed_entries
 
 
 def label_maps(meters: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def label_override_audit(meters: DataFrame) -> DataFrame:
     keyed = entries.select(
         "meter",
         has_eq.alias("well_formed"),
-        F.when(has_eq, F.trim(F.substring_index("entry", "=", 1))).alias("key"),
+        F.when(has_eq, stripped(F.substring_index("entry", "=", 1))).alias("key"),
     )
     per_key = Window.partitionBy("meter", "key")
     flagged = keyed.withColumn("key_count", F.when(F.col("well_formed"), F.count(F.lit(1)).over(per_key)))

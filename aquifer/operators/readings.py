@@ -52,7 +52,17 @@ def by_poll(responses: DataFrame) -> DataFrame:
     return responses.repartition("meter", "cycle_id")
 
 
-def _exploded(responses: DataFrame, zone: str) -> DataFrame:
+def line_values() -> list[Column]:
+    """What a reading takes from its ``line``: whole litres, the estimate flag and a serial that is not empty."""
+    return [
+        F.col("line.usage").try_cast("long").alias("usage"),
+        F.col("line.read").try_cast("long").alias("total"),
+        F.coalesce(F.col("line.is_estimated"), F.lit(False)).alias("is_estimated"),
+        F.nullif(F.col("line.serial"), F.lit("")).alias("serial"),
+    ]
+
+
+def exploded(responses: DataFrame, zone: str) -> DataFrame:
     """One row per line of each usable landed row, timestamped by position."""
     lines = responses.select(
         *RESPONSE_KEY,
@@ -65,10 +75,7 @@ def _exploded(responses: DataFrame, zone: str) -> DataFrame:
         "requested_at",
         F.col("pos").cast("int").alias("pos"),
         plus_hours("midnight", "pos").alias("hour_start"),
-        F.col("line.usage").try_cast("long").alias("usage"),
-        F.col("line.read").try_cast("long").alias("total"),
-        F.coalesce(F.col("line.is_estimated"), F.lit(False)).alias("is_estimated"),
-        F.nullif(F.col("line.serial"), F.lit("")).alias("serial"),
+        *line_values(),
         F.col("line.label").alias("label"),
     )
 
@@ -79,7 +86,7 @@ def hourly_readings(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     Line ``pos`` is the hour ``pos`` elapsed hours after local midnight of ``chunk_start``, so
     23- and 25-hour local days still give distinct instants; the label is never parsed.
     """
-    rows = _exploded(by_poll(responses.where(is_usable())), zone)
+    rows = exploded(by_poll(responses.where(is_usable())), zone)
     key = [*RESPONSE_KEY, "pos"]
     return rows.groupBy(*key).agg(
         *[F.any_value(c).alias(c) for c in ["hour_start", "usage", "total", "is_estimated", "serial", "label"]]
@@ -105,20 +112,25 @@ def _picked(grouped: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def one_per_hour(rows: DataFrame) -> DataFrame:
+    """One reading per meter, cycle and hour."""
+    return _picked(rows.groupBy("meter", "cycle_id", "hour_start").agg(_pick()))
+
+
 def cycle_hours(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One reading per meter, cycle and hour from the responses the guard keeps.
 
     The rows are co-located by poll first (``by_poll``), so the one shuffle carries the
     compact landed rows and the grouped maximum runs where they land.
     """
-    rows = _exploded(by_poll(responses.where(is_usable() & guard_keeps(zone))), zone)
-    return _picked(rows.groupBy("meter", "cycle_id", "hour_start").agg(_pick()))
+    rows = exploded(by_poll(responses.where(is_usable() & guard_keeps(zone))), zone)
+    return one_per_hour(rows)
 
 
 def deduplicated_hours(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """``cycle_hours`` plus ``copies``: how many distinct responses claimed each hour
     (whole repeated responses count once)."""
-    rows = _exploded(by_poll(responses.where(is_usable() & guard_keeps(zone))), zone)
+    rows = exploded(by_poll(responses.where(is_usable() & guard_keeps(zone))), zone)
     grouped = rows.groupBy("meter", "cycle_id", "hour_start").agg(
         _pick(), F.count_distinct("chunk_start").cast("int").alias("copies")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aquifer import config as C
-from aquifer.functions.labels import base_labels, series_key, with_serial
+from aquifer.functions.labels import series_key, with_serial
 from aquifer.functions.timecols import epoch_ms
 from aquifer.operators.labels import label_maps
 from aquifer.operators.tariff import daily_charges
@@ -78,8 +78,10 @@ def hourly_samples(published: DataFrame, meters: DataFrame, prefix: str = C.METR
 
 
 def meter_cycles(responses: DataFrame) -> DataFrame:
-    """Each distinct meter poll with its earliest request time."""
-    return responses.groupBy("meter", "cycle_id").agg(F.min("requested_at").alias("polled_at"))
+    """Each distinct meter poll with the times of its first request (``polled_at``) and its last (``pushed_at``)."""
+    return responses.groupBy("meter", "cycle_id").agg(
+        F.min("requested_at").alias("polled_at"), F.max("requested_at").alias("pushed_at")
+    )
 
 
 def cycle_balances(account_fetches: DataFrame) -> DataFrame:
@@ -91,8 +93,34 @@ def cycle_balances(account_fetches: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_values(
+    polls: DataFrame, meters: DataFrame, effective: DataFrame, account_fetches: DataFrame
+) -> DataFrame:
+    """Per meter poll (``meter_cycles``) the values of its snapshot gauges, null where unknown."""
+    charges = daily_charges(effective)
+    tariff = effective.where(F.col("source") != "none").join(charges, "cycle_id").select(
+        "cycle_id", "clean_rate", "waste_rate", "water_per_day", "waste_per_day"
+    )
+    return (
+        polls.join(meters.select("meter", "account"), "meter", "left")
+        .join(tariff, "cycle_id", "left")
+        .join(cycle_balances(account_fetches), ["account", "cycle_id"], "left")
+        .select("meter", "cycle_id", epoch_ms("polled_at").alias("ts_ms"), *SNAPSHOT_VALUES)
+    )
+
+
+# Columns of the snapshot gauges and their metrics.
+SNAPSHOT_VALUES = {
+    "clean_rate": C.TARIFF_CLEAN_RATE_METRIC,
+    "waste_rate": C.TARIFF_WASTE_RATE_METRIC,
+    "water_per_day": C.TARIFF_WATER_STANDING_METRIC,
+    "waste_per_day": C.TARIFF_WASTE_STANDING_METRIC,
+    "balance": C.BALANCE_METRIC,
+}
+
+
 def snapshot_samples(
-    responses: DataFrame,
+    polls: DataFrame,
     meters: DataFrame,
     effective: DataFrame,
     account_fetches: DataFrame,
@@ -100,83 +128,83 @@ def snapshot_samples(
 ) -> DataFrame:
     """Per meter poll: four tariff gauges when a tariff is in effect, one balance gauge when fetched.
 
-    Emitted whether or not the poll publishes hours. The tariff tables hold one row per
-    cycle, bounded by time, and are broadcast after a row-count check.
+    Emitted whether or not the poll publishes hours.
     """
-    charges = daily_charges(effective)
-    tariff = effective.where(F.col("source") != "none").join(charges, "cycle_id").select(
-        "cycle_id", "clean_rate", "waste_rate", "water_per_day", "waste_per_day"
-    )
-    labelled = meter_cycles(responses).join(
-        meters.select("meter", "account", base_labels("meter", "account", "extra_labels").alias("labels")), "meter", "left"
-    )
-    polls = (
-        labelled.join(tariff, "cycle_id", "left")
-        .join(cycle_balances(account_fetches), ["account", "cycle_id"], "left")
-        .select(
-            "meter",
-            "cycle_id",
-            epoch_ms("polled_at").alias("ts_ms"),
-            "labels",
-            "clean_rate",
-            "waste_rate",
-            "water_per_day",
-            "waste_per_day",
-            "balance",
-        )
-    )
-    pairs = [
-        (metric(C.TARIFF_CLEAN_RATE_METRIC, prefix), "clean_rate"),
-        (metric(C.TARIFF_WASTE_RATE_METRIC, prefix), "waste_rate"),
-        (metric(C.TARIFF_WATER_STANDING_METRIC, prefix), "water_per_day"),
-        (metric(C.TARIFF_WASTE_STANDING_METRIC, prefix), "waste_per_day"),
-        (metric(C.BALANCE_METRIC, prefix), "balance"),
-    ]
-    optional = ["clean_rate", "waste_rate", "water_per_day", "waste_per_day", "balance"]
-    return _unpivot(polls, pairs, ["meter", "cycle_id", "ts_ms", "labels"], optional).select(*SAMPLE_COLUMNS)
+    values = snapshot_values(polls, meters, effective, account_fetches).join(label_maps(meters), "meter", "left")
+    pairs = [(metric(name, prefix), column) for column, name in SNAPSHOT_VALUES.items()]
+    return _unpivot(values, pairs, ["meter", "cycle_id", "ts_ms", "labels"], list(SNAPSHOT_VALUES)).select(*SAMPLE_COLUMNS)
+
+
+PAYLOAD_COLUMNS = ["cycle_id", "meter", "metric", "labels", "timestamps", "values", "n"]
 
 
-def series_payloads(samples: DataFrame) -> DataFrame:
-    """One row per cycle, meter and metric with time-ordered, aligned timestamps and values.
+def hourly_payloads(published: DataFrame, meters: DataFrame, prefix: str = C.METRIC_PREFIX) -> DataFrame:
+    """The dial, usage and cost series of every published batch, in order of time.
 
-    A group is one series of one cycle, at most one poll's window of hours, so the packed
-    arrays stay small whatever the fleet size.
+    A batch is packed first, at most one poll's window of hours, and its labels are made once.
     """
-    packed = samples.groupBy("cycle_id", "meter", "metric").agg(
-        F.any_value("labels").alias("labels"),
-        F.array_sort(F.collect_list(F.struct("ts_ms", "value"))).alias("points"),
-    )
-    return packed.select(
-        "cycle_id",
-        "meter",
-        "metric",
-        "labels",
-        F.transform("points", lambda p: p["ts_ms"]).alias("timestamps"),
-        F.transform("points", lambda p: p["value"]).alias("values"),
-        F.size("points").alias("n"),
+    batches = published.groupBy("meter", "cycle_id").agg(
+        F.sort_array(F.collect_list(F.struct(epoch_ms("hour_start").alias("ts_ms"), "total", "usage", "cost"))).alias("hours"),
+        F.max_by("serial", "hour_start").alias("serial"),
+    )
+    labelled = batches.join(label_maps(meters), "meter", "left").withColumn(
+        "labels", with_serial(F.col("labels"), F.col("serial"))
+    )
+    priced = F.filter("hours", lambda h: h["cost"].isNotNull())
+    series = [
+        F.struct(
+            F.lit(metric(name, prefix)).alias("metric"),
+            F.transform(hours, lambda h: h["ts_ms"]).alias("timestamps"),
+            F.transform(hours, lambda h: h[column].cast("double")).alias("values"),
+        )
+        for name, column, hours in [
+            (C.READING_METRIC, "total", F.col("hours")),
+            (C.USAGE_METRIC, "usage", F.col("hours")),
+            (C.COST_METRIC, "cost", priced),
+        ]
+    ]
+    packed = labelled.select("meter", "cycle_id", "labels", F.explode(F.array(*series)).alias("s"))
+    rows = packed.select("cycle_id", "meter", "s.metric", "labels", "s.timestamps", "s.values")
+    return rows.withColumn("n", F.size("timestamps")).where("n > 0").select(*PAYLOAD_COLUMNS)
+
+
+def snapshot_payloads(snapshots: DataFrame) -> DataFrame:
+    """Snapshot samples as series of one point each."""
+    return snapshots.select(
+        "cycle_id", "meter", "metric", "labels",
+        F.array("ts_ms").alias("timestamps"), F.array("value").alias("values"), F.lit(1).alias("n"),
     )
 
 
-def sample_counts(samples: DataFrame, name: str) -> DataFrame:
-    return samples.groupBy("meter", "cycle_id").agg(F.count(F.lit(1)).alias(name))
+def series_payloads(published: DataFrame, snapshots: DataFrame, meters: DataFrame) -> DataFrame:
+    """One row per cycle, meter and metric with time-ordered, aligned timestamps and values."""
+    return hourly_payloads(published, meters).unionByName(snapshot_payloads(snapshots))
 
 
 def batch_summary(published: DataFrame) -> DataFrame:
-    """Per meter and publishing cycle: hours, first and last hour (the new HWM), dial at the last hour."""
+    """Per meter and publishing cycle: hours, first and last hour (the new HWM), dial at the last
+    hour, and the hourly samples: dial and usage of every hour, cost of every priced one."""
     return published.groupBy("meter", "cycle_id").agg(
         F.count(F.lit(1)).alias("hours"),
         F.min("hour_start").alias("first_hour"),
         F.max("hour_start").alias("last_hour"),
         F.max_by("total", "hour_start").alias("last_total"),
+        (2 * F.count(F.lit(1)) + F.count("cost")).alias("hourly"),
     )
 
 
-def push_summary(published: DataFrame, hourly: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """``batch_summary`` plus the samples sent for the meter in that cycle, hourly and snapshot."""
-    batches = batch_summary(published)
-    counted = batches.join(sample_counts(hourly, "h"), ["meter", "cycle_id"], "left").join(
-        sample_counts(snapshots, "s"), ["meter", "cycle_id"], "left"
-    )
+def snapshot_counts(values: DataFrame) -> DataFrame:
+    """How many snapshot samples each meter poll sends (``snapshot``), from ``snapshot_values``."""
+    known = [F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in SNAPSHOT_VALUES]
+    return values.select("meter", "cycle_id", sum(known[1:], known[0]).cast("long").alias("snapshot"))
+
+
+def push_summary(published: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """``batch_summary`` plus the samples sent for the meter in that cycle, hourly and snapshot.
+
+    ``snapshots`` are the ``snapshot_counts``. Samples are counted, not built.
+    """
+    counted = batch_summary(published).join(snapshots, ["meter", "cycle_id"], "left")
     return counted.select(
         "meter",
         "cycle_id",
@@ -184,13 +212,17 @@ def push_summary(published: DataFrame, hourly: DataFrame, snapshots: DataFrame)
         "first_hour",
         "last_hour",
         "last_total",
-        (F.coalesce("h", F.lit(0)) + F.coalesce("s", F.lit(0))).cast("long").alias("samples"),
+        (F.col("hourly") + F.coalesce("snapshot", F.lit(0))).cast("long").alias("samples"),
     )
 
 
-def ingest_volume_by_tenant(hourly: DataFrame, snapshots: DataFrame, meters: DataFrame) -> DataFrame:
-    """Samples sent per tenant and cycle, hourly and snapshot apart, with the meters sending."""
-    counts = sample_counts(hourly, "hourly").join(sample_counts(snapshots, "snapshot"), ["meter", "cycle_id"], "full")
+def ingest_volume_by_tenant(published: DataFrame, snapshots: DataFrame, meters: DataFrame) -> DataFrame:
+    """Samples sent per tenant and cycle, hourly and snapshot apart, with the meters sending.
+
+    ``snapshots`` are the ``snapshot_counts``.
+    """
+    hourly = batch_summary(published).select("meter", "cycle_id", "hourly")
+    counts = hourly.join(snapshots.where("snapshot > 0"), ["meter", "cycle_id"], "full")
     tenants = counts.join(meters.select("meter", "tenant"), "meter", "left")
     return tenants.groupBy("tenant", "cycle_id").agg(
         F.coalesce(F.sum("hourly"), F.lit(0)).cast("long").alias("hourly"),

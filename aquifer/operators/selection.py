@@ -51,99 +51,3 @@ def final_prefix(hours: DataFrame) -> DataFrame:
 def select_new_final(hours: DataFrame, progress: DataFrame) -> DataFrame:
     """A cycle's publishable hours: after the HWM, then up to the first remaining estimate."""
     return final_prefix(after_high_water_mark(hours, progress)).drop("held")
-
-
-def jump_intervals(hours: DataFrame) -> DataFrame:
-    """Each cycle's effect on a meter's HWM, as at most a few small rows.
-
-    Estimated hours cut a cycle's hours into segments. For an HWM ``h`` with
-    ``lo <= h < hi`` the cycle publishes that segment's final hours in ``(h, hi]`` and moves
-    the HWM to ``hi``, the segment's last final hour; for any other ``h`` it publishes
-    nothing. ``lo`` is the estimate opening the segment, or the long minimum for the leading
-    segment (an absent HWM is the long minimum too). Times are epoch microseconds.
-    """
-    running = (
-        Window.partitionBy(*CYCLE).orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    micros = F.unix_micros("hour_start")
-    opened = hours.select(
-        *CYCLE,
-        "is_estimated",
-        micros.alias("t"),
-        F.max(F.when(F.col("is_estimated"), micros)).over(running).alias("lo"),
-    )
-    return (
-        opened.where(~F.col("is_estimated"))
-        .groupBy(*CYCLE, F.coalesce("lo", F.lit(LONG_MIN)).alias("lo"))
-        .agg(F.max("t").alias("hi"))
-    )
-
-
-ADVANCE_SCHEMA = "meter string, cycle_id long, hwm_before long, hwm_after long"
-
-
-def _fold_meter(pdf):
-    """Apply one meter's cycles in order to its HWM; one row per cycle that advances it."""
-    import numpy as np
-    import pandas as pd
-
-    pdf = pdf.sort_values(["cycle_id", "lo"], kind="stable")
-    cycles = pdf["cycle_id"].to_numpy(np.int64)
-    lo = pdf["lo"].to_numpy(np.int64)
-    hi = pdf["hi"].to_numpy(np.int64)
-    h = int(pdf["start"].iloc[0])
-    meter = pdf["meter"].iloc[0]
-    out_cycle, out_before, out_after = [], [], []
-    n = len(cycles)
-    i = 0
-    while i < n:
-        j = i
-        c = cycles[i]
-        while j < n and cycles[j] == c:
-            j += 1
-        for k in range(i, j):
-            if lo[k] <= h < hi[k]:
-                out_cycle.append(c)
-                out_before.append(h)
-                out_after.append(hi[k])
-                h = int(hi[k])
-                break
-        i = j
-    return pd.DataFrame(
-        {
-            "meter": [meter] * len(out_cycle),
-            "cycle_id": np.array(out_cycle, dtype=np.int64),
-            "hwm_before": np.array(out_before, dtype=np.int64),
-            "hwm_after": np.array(out_after, dtype=np.int64),
-        }
-    )
-
-
-def fold_advances(intervals: DataFrame, start: DataFrame) -> DataFrame:
-    """Per meter and cycle that publishes, the HWM before and after, replaying cycles in order.
-
-    ``start`` gives each meter's starting HWM (``meter``, ``hwm``; null or absent is none).
-    The input is the compact ``jump_intervals`` rows, a few per meter and cycle whatever the
-    number of lines or landed copies, so each meter's group stays small; meters fold in
-    parallel across tasks.
-    """
-    starts = start.select("meter", F.coalesce(F.unix_micros("hwm"), F.lit(LONG_MIN)).alias("start"))
-    rows = intervals.join(starts, "meter", "left").select(
-        "meter", "cycle_id", "lo", "hi", F.coalesce("start", F.lit(LONG_MIN)).alias("start")
-    )
-    folded = rows.groupBy("meter").applyInPandas(_fold_meter, ADVANCE_SCHEMA)
-    return folded.select(
-        "meter",
-        "cycle_id",
-        F.when(F.col("hwm_before") != F.lit(LONG_MIN), F.timestamp_micros("hwm_before")).alias("hwm_before"),
-        F.timestamp_micros("hwm_after").alias("hwm_after"),
-    )
-
-
-def emitted_hours(hours: DataFrame, advances: DataFrame) -> DataFrame:
-    """The hours each advancing cycle publishes: those in ``(hwm_before, hwm_after]``."""
-    joined = hours.join(advances, CYCLE)
-    inside = (F.col("hwm_before").isNull() | (F.col("hour_start") > F.col("hwm_before"))) & (
-        F.col("hour_start") <= F.col("hwm_after")
-    )
-    return joined.where(inside).select(*hours.columns)

@@ -56,8 +56,7 @@ class Fleet:
     def hours(self) -> DataFrame:
         """One reading per meter, cycle and hour, written once to the work folder and read back.
 
-        The fold, the emission and the audits all read it, so the explode and the per-hour
-        aggregate over every landed line run once per job.
+        For the audits that compare what different polls said of an hour. Published hours do not need it.
         """
         path = f"{self.work_dir}/cycle_hours"
         cycle_hours(self.responses, self.zone).write.mode("overwrite").parquet(path)
@@ -89,9 +88,16 @@ class Fleet:
     @cached_property
     def advances(self) -> DataFrame:
         """Per meter and publishing cycle, the HWM before and after; persisted and resumable."""
-        return ResumableReplay(self.spark, self.work_dir).run(self.hours, self.progress)
+        return ResumableReplay(self.spark, self.work_dir, self.zone).run(self.responses, self.progress)
 
     @cached_property
     def published(self) -> DataFrame:
-        """Every published hour with its cycle, values and cost (``replay_final_hours``)."""
-        return replay_final_hours(self.hours, self.advances, self.effective)
+        """Every published hour with its cycle, values and cost (``replay_final_hours``).
+
+        Written once to the work folder: most reports read it, some of them several times, and it
+        holds each hour once where the landed polls repeat it dozens of times.
+        """
+        path = f"{self.work_dir}/published"
+        hours = replay_final_hours(self.responses, self.advances, self.effective, self.zone)
+        hours.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(hours.schema).parquet(path)

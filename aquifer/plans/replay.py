@@ -1,7 +1,7 @@
 """Replay every landed poll in cycle order for each meter, resumably.
 
 The sequential part of the collector, a per-meter HWM carried from cycle to cycle, is folded
-over compact jump intervals (``aquifer.operators.selection``). The per-cycle progress it
+over each meter's polls as arrays (``aquifer.operators.polls``). The per-cycle progress it
 produces is written as a table, batch by batch, with a commit row after each batch, so a
 stopped replay resumes after its last committed cycle and never re-emits an hour.
 """
@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquifer.operators.selection import emitted_hours, fold_advances, jump_intervals
+from aquifer.config import LOCAL_ZONE
+from aquifer.operators.polls import published_readings, replayed_advances
 from aquifer.operators.tariff import complete_fetches, volumetric_cost, volumetric_rate
 from aquifer.session import exists
 
@@ -30,8 +31,9 @@ class ResumableReplay:
     row per finished batch. Only committed batches are ever read back.
     """
 
-    def __init__(self, spark: SparkSession, work_dir: str):
+    def __init__(self, spark: SparkSession, work_dir: str, zone: str = LOCAL_ZONE):
         self.spark = spark
+        self.zone = zone
         self.work_dir = work_dir.rstrip("/")
 
     @property
@@ -63,8 +65,8 @@ class ResumableReplay:
             "meter", F.coalesce("reached", "hwm").alias("hwm")
         )
 
-    def run(self, hours: DataFrame, start: DataFrame, batches: list[tuple[int, int]] | None = None) -> DataFrame:
-        """Fold ``hours`` cycle by cycle from ``start``; returns all committed progress rows.
+    def run(self, responses: DataFrame, start: DataFrame, batches: list[tuple[int, int]] | None = None) -> DataFrame:
+        """Fold the polls of ``responses`` cycle by cycle from ``start``; returns all committed progress rows.
 
         ``batches`` lists inclusive ``(first_cycle, last_cycle)`` ranges in order; by default
         one batch covers everything after the last commit. Each batch is written with
@@ -76,7 +78,7 @@ class ResumableReplay:
         for first, last in batches:
             if done is not None and last is not None and last <= done:
                 continue
-            todo = hours
+            todo = responses
             if done is not None:
                 todo = todo.where(F.col("cycle_id") > done)
             if first is not None:
@@ -84,7 +86,7 @@ class ResumableReplay:
             if last is not None:
                 todo = todo.where(F.col("cycle_id") <= last)
             state = self.resume_state(start)
-            advances = fold_advances(jump_intervals(todo), state)
+            advances = replayed_advances(todo, state, self.zone)
             batch_id = last if last is not None else todo.agg(F.max("cycle_id")).first()[0]
             if batch_id is None or (done is not None and batch_id <= done):
                 continue
@@ -112,9 +114,11 @@ def price(hours: DataFrame, effective: DataFrame) -> DataFrame:
     return priced.withColumn("cost", volumetric_cost("usage", "rate_per_m3")).drop("rate_per_m3")
 
 
-def replay_final_hours(hours: DataFrame, advances: DataFrame, effective: DataFrame) -> DataFrame:
+def replay_final_hours(
+    responses: DataFrame, advances: DataFrame, effective: DataFrame, zone: str = LOCAL_ZONE
+) -> DataFrame:
     """Every hour the collector publishes, once, with the cycle that published it and its cost."""
-    return price(emitted_hours(hours, advances), effective)
+    return price(published_readings(responses, advances, zone), effective)
 
 
 def with_later_costs(published: DataFrame, tariff_fetches: DataFrame) -> DataFrame:

@@ -30,6 +30,9 @@ TARIFF_FIELDS = [
 RATE_TYPE = "decimal(12,6)"
 FIXED_TYPE = "decimal(12,4)"
 
+# Reject the quotes and numbers that Spark accepts beyond the standard.
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def current_documents(state_files: DataFrame) -> DataFrame:
     """Current documents only; ``.json.bak`` copies are stale leftovers of moved collectors."""
@@ -37,9 +40,15 @@ def current_documents(state_files: DataFrame) -> DataFrame:
 
 
 def is_json_object(body: str = "body"):
-    """Whether the whole text is one JSON object; as an array's only element nothing may follow it."""
+    """Whether the whole text is one object in standard JSON, with white space around it at most.
+
+    The parser ignores what follows a value. So the text must also be the only element of an array
+    and leave the object that it is put into intact.
+    """
     alone = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1
-    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
+    outer = F.concat(F.lit('{"body":'), F.col(body), F.lit(',"end":1}'))
+    parsed = F.from_json(outer, "body map<string,string>, end int", STANDARD_JSON)
+    return F.coalesce(alone & parsed["body"].isNotNull() & (parsed["end"] == 1), F.lit(False))
 
 
 def quarantined_documents(state_files: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import collections
 import math
+from decimal import Decimal
 
-from conftest import utc
+from builders import utc
 
 from aquifer.operators.analytics import reporting_meters_approx, usage_quantiles_by_tenant
-from aquifer.operators.samples import series_payloads
+from aquifer.operators.samples import hourly_payloads
 from aquifer.sources.tables import SCHEMAS
 
 
@@ -59,11 +60,14 @@ def test_distinct_meters_exact_when_small_and_close_when_large(spark):
 
 
 def test_payload_arrays_are_aligned_and_time_ordered(spark):
-    rows = [("m1", 1, "x", ts, float(ts % 7), {"meter": "m1"}) for ts in (30, 10, 20)]
-    rows += [("m2", 1, "x", 5, 1.0, {"meter": "m2"})]
-    samples = spark.createDataFrame(
-        rows, "meter string, cycle_id long, metric string, ts_ms long, value double, labels map<string,string>"
-    )
-    got = {r["meter"]: r for r in series_payloads(samples).collect()}
-    assert got["m1"]["timestamps"] == [10, 20, 30] and got["m1"]["values"] == [3.0, 6.0, 2.0] and got["m1"]["n"] == 3
-    assert got["m2"]["n"] == 1
+    hours = [("m1", 1, utc(2025, 1, 10, h), 5 * h, h, cost, "S1") for h, cost in ((3, None), (1, Decimal("0.5")), (2, None))]
+    hours += [("m2", 1, utc(2025, 1, 10, 1), 7, None, None, None)]
+    columns = "meter string, cycle_id long, hour_start timestamp, total long, usage long, cost decimal(18,6), serial string"
+    packed = hourly_payloads(spark.createDataFrame(hours, columns), _meters(spark, {"m1": "t", "m2": "t"}))
+    got = {(r.meter, r.metric.removeprefix("water_")): r for r in packed.collect()}
+    first = 1736470800000
+    dial = got["m1", "meter_reading_litres_total"]
+    assert dial.timestamps == [first, first + 3_600_000, first + 7_200_000] and dial["values"] == [5.0, 10.0, 15.0]
+    assert dial.n == 3 and dial.labels["serial"] == "S1"
+    assert got["m1", "hourly_volumetric_cost_gbp"]["values"] == [0.5]
+    assert got["m2", "hourly_usage_litres"]["values"] == [None] and ("m2", "hourly_volumetric_cost_gbp") not in got

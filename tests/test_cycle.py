@@ -7,7 +7,7 @@ import json
 from decimal import Decimal
 
 import pytest
-from conftest import line, meter_row, response, rows, tariff_row, utc, write_tables
+from builders import line, meter_row, response, rows, tariff_row, utc, write_tables
 
 from aquifer import jobs
 from aquifer.plans.cycle import run_cycle
@@ -61,13 +61,13 @@ def test_first_run_publishes_four_final_hours(spark, folder):
 
 def test_second_cycle_over_same_responses_sends_only_snapshots(spark, folder):
     landed(spark, folder, cycles=(CYCLE, CYCLE + 1))
-    fleet = Fleet(spark, folder)
-    out_dir = f"{folder}/out"
-    first = {r["meter"]: r for r in run_cycle(fleet, CYCLE, out_dir).collect()}
-    assert first["m1"]["hours"] == 4 and first["m1"]["samples"] == 4 * 3 + 5
-    second = {r["meter"]: r for r in run_cycle(fleet, CYCLE + 1, out_dir).collect()}
-    assert second["m1"]["hours"] == 0 and second["m1"]["samples"] == 5
-    assert second["m2"]["hours"] == 0 and second["m2"]["samples"] == 4
+    log = jobs.collect_pending_cycles(spark, folder, f"{folder}/state")
+    assert rows(log, "meter", "cycle_id", "hours", "samples_pushed", "ok", "hwm") == [
+        ("m1", CYCLE, 4, 4 * 3 + 5, True, utc(2026, 6, 22, 2)),
+        ("m1", CYCLE + 1, 0, 5, True, utc(2026, 6, 22, 2)),
+        ("m2", CYCLE, 6, 6 * 3 + 4, True, utc(2026, 6, 22, 4)),
+        ("m2", CYCLE + 1, 0, 4, True, utc(2026, 6, 22, 4)),
+    ]
 
 
 def test_rerun_after_crash_writes_no_duplicates(spark, folder):

@@ -6,7 +6,7 @@ import datetime as dt
 import json
 import random
 
-from conftest import line, meter_row, response, write_tables
+from builders import line, meter_row, response, write_tables
 
 from aquifer import jobs
 

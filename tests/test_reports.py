@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from conftest import rows, tariff_row, utc
+from builders import rows, tariff_row, utc
 
 from aquifer.operators.analytics import best_known_hours, daily_usage_vs_norm, publication_blockers, with_published
 from aquifer.plans.replay import with_later_costs

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import line, rows, utc
+from builders import line, rows, utc
 
 from aquifer.operators.readings import clipped_window_guard, cycle_hours, hourly_readings
 from aquifer.operators.selection import after_high_water_mark, final_prefix, select_new_final

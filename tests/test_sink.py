@@ -8,10 +8,10 @@ import os
 import sys
 import uuid
 
-from conftest import utc
+from builders import utc
 from pyspark import cloudpickle
 
-from aquifer.sources.sinks import deliver, write_series
+from aquifer.sources.sinks import sent_series, write_series
 from aquifer.sources.tables import SCHEMAS
 
 PAYLOADS = "cycle_id long, meter string, metric string, labels map<string,string>, timestamps array<long>, values array<double>, n int"
@@ -49,7 +49,8 @@ def _inputs(spark):
 def test_deliver_sends_every_nonempty_series_once(spark, tmp_path):
     payloads, meters = _inputs(spark)
     out = str(tmp_path)
-    deliver(payloads, meters, FileSend(out), batch_size=3, partitions=3)
+    outcomes = sent_series(payloads, meters, FileSend(out), batch_size=3, partitions=3).collect()
+    assert sorted((r.meter, r.ok, r.samples) for r in outcomes) == [(f"m{m}", True, 3) for m in range(6)]
     calls = [json.load(open(p)) for p in glob.glob(f"{out}/*.json")]
     assert all(len(c["batch"]) <= 3 for c in calls)
     sent = [(c["tenant"], s["labels"]["meter"], s["metric"]) for c in calls for s in c["batch"]]
@@ -64,6 +65,22 @@ def test_deliver_sends_every_nonempty_series_once(spark, tmp_path):
                 assert metrics[0] == "water_account_current_balance_gbp"
 
 
+class Refusing(FileSend):
+    """Takes snapshots from everyone but hourly series from no call that holds the refused meter."""
+
+    def __call__(self, tenant, batch):
+        if any(s["labels"]["meter"] == "m2" and not s["snapshot"] for s in batch):
+            raise OSError("refused")
+        super().__call__(tenant, batch)
+
+
+def test_a_refused_meter_leaves_the_others_alone(spark, tmp_path):
+    payloads, meters = _inputs(spark)
+    found = {r.meter: r for r in sent_series(payloads, meters, Refusing(str(tmp_path)), partitions=1).collect()}
+    assert [m for m, r in sorted(found.items()) if not r.ok] == ["m2"]
+    assert found["m2"].samples == 1 and found["m2"].error == "OSError: refused" and found["m3"].samples == 3
+
+
 def test_series_table_skips_empty_payloads(spark, tmp_path):
     payloads, meters = _inputs(spark)
     path = str(tmp_path / "series")

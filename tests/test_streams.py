@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from conftest import line, meter_row, response, utc, write_tables
+from builders import line, meter_row, response, utc, write_tables
 from pyspark.sql import functions as F
 
 from aquifer import jobs
@@ -118,13 +118,13 @@ def test_replay_in_batches_resumes_to_the_same_result(spark, data_root, tmp_path
     folder = f"{data_root}/sf0.001"
     fleet = Fleet(spark, folder, work_dir=str(tmp_path / "whole"))
     whole = key(fleet.advances.collect(), "meter", "cycle_id", "hwm_before", "hwm_after")
-    cycles = sorted(r[0] for r in fleet.hours.select("cycle_id").distinct().collect())
+    cycles = sorted(r[0] for r in fleet.responses.select("cycle_id").distinct().collect())
     third = len(cycles) // 3
     batches = [(cycles[0], cycles[third]), (cycles[third + 1], cycles[2 * third]), (cycles[2 * third + 1], cycles[-1])]
     replay = ResumableReplay(spark, str(tmp_path / "batched"))
-    replay.run(fleet.hours, fleet.progress, batches[:2])
+    replay.run(fleet.responses, fleet.progress, batches[:2])
     # A stop after two batches; the rerun skips the committed ones.
-    again = replay.run(fleet.hours, fleet.progress, batches)
+    again = replay.run(fleet.responses, fleet.progress, batches)
     assert key(again.collect(), "meter", "cycle_id", "hwm_before", "hwm_after") == whole
     assert replay.last_committed() == cycles[-1]
 

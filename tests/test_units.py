@@ -6,7 +6,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
-from conftest import rows, utc
+from builders import rows, utc
 from pyspark.sql import functions as F
 
 from aquifer.functions.text import balance_text, future_time, gbp_text, human_duration, litres_text, past_time
