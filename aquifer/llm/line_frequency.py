@@ -80,8 +80,8 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def normalised(line: Column) -> Column:
-    """A line as it is compared: lower case, digits alike, white space of any length as one blank."""
-    return F.regexp_replace(F.trim(F.regexp_replace(F.lower(line), SPACE, " ")), "[0-9]", "0")
+    """A line as it is compared: lower case, numbers alike, white space of any length as one blank."""
+    return F.regexp_replace(F.trim(F.regexp_replace(F.lower(line), SPACE, " ")), "[0-9]+", "0")
 
 
 def line_rows(docs: DataFrame) -> DataFrame:
