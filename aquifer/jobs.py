@@ -71,6 +71,18 @@ def deduplicated_hours(spark: SparkSession, folder: str) -> DataFrame:
     return Fleet(spark, folder).deduplicated
 
 
+def raw_response_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw document of the supplier, typed; readable ones are laid out by cycle, others quarantined."""
+    from aquifer.sources.raw import land_documents, typed_documents
+
+    fleet = Fleet(spark, folder)
+    path = f"{fleet.work_dir}/typed_documents"
+    typed_documents(fleet.landed.raw_responses).write.mode("overwrite").parquet(path)
+    documents = spark.read.parquet(path)
+    land_documents(documents, f"{fleet.work_dir}/landed")
+    return documents.select("file_name", "meter", "cycle_id", "status", "is_error", "is_data_available", "lines")
+
+
 def late_landing_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Responses that landed over an hour after their poll."""
     return rs.late_landing_audit(Fleet(spark, folder).responses, late_minutes=60)
@@ -261,6 +273,16 @@ def counter_increase_daily(spark: SparkSession, folder: str) -> DataFrame:
     return an.counter_increase(Fleet(spark, folder).published, bucket="day")
 
 
+def refresh_daily_totals(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Litres, cost and dial increase per meter and local day, after adding the cycles new to ``state_dir``."""
+    from aquifer.plans.totals import DailyTotals
+
+    fleet = Fleet(spark, folder)
+    totals = DailyTotals(fleet, state_dir or f"{fleet.work_dir}/totals")
+    totals.refresh()
+    return totals.totals()
+
+
 def best_known_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Every meter hour: published if it was, else the newest final or estimated reading."""
     fleet = Fleet(spark, folder)

@@ -242,20 +242,27 @@ def accounts_in_debt(account_fetches: DataFrame, meters: DataFrame) -> DataFrame
     return debt.select("account", "cycle_id", "balance", F.coalesce("meters", F.lit(0)).cast("long").alias("meters"))
 
 
+def dial_steps(published: DataFrame, *keep: str) -> DataFrame:
+    """What each reading adds to its meter's dial (``increase``), with the columns to ``keep``.
+
+    A meter's first reading adds nothing, nor does one after an unknown dial; after a drop the whole
+    dial counts.
+    """
+    w = Window.partitionBy("meter").orderBy("hour_start")
+    steps = published.select("meter", "hour_start", "total", *keep, F.lag("total").over(w).alias("prev"))
+    added = F.when(F.col("total") >= F.col("prev"), F.col("total") - F.col("prev")).when(
+        F.col("prev").isNotNull(), F.col("total")
+    )
+    return steps.select("meter", "hour_start", *keep, added.alias("increase"))
+
+
 def counter_increase(published: DataFrame, bucket: str = "hour", zone: str = LOCAL_ZONE) -> DataFrame:
     """Litres and litres per second per meter and local hour or day, from the dial counter.
 
     Each reading after a meter's first contributes its dial minus the previous dial, or its
     own dial after a drop (a reset, such as a meter swap); there is no extrapolation.
     """
-    w = Window.partitionBy("meter").orderBy("hour_start")
-    prev = F.lag("total").over(w)
-    steps = published.select("meter", "hour_start", "total", prev.alias("prev"))
-    delta = F.when(F.col("prev").isNull(), F.lit(None)).when(
-        F.col("total") - F.col("prev") >= 0, F.col("total") - F.col("prev")
-    ).otherwise(F.col("total"))
-    first_row = F.row_number().over(w) == 1
-    contrib = steps.select("meter", "hour_start", F.when(first_row, F.lit(0)).otherwise(delta).alias("inc"))
+    contrib = dial_steps(published).withColumnRenamed("increase", "inc")
     if bucket == "hour":
         keyed = contrib.withColumn("bucket_start", F.col("hour_start")).withColumn("seconds", F.lit(3600))
     elif bucket == "day":

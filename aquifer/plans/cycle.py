@@ -25,6 +25,7 @@ from aquifer.operators.samples import (
     snapshot_samples,
     snapshot_values,
 )
+from aquifer.operators.tariff import effective_tariff
 from aquifer.plans.ledger import Ledger
 from aquifer.plans.replay import price
 from aquifer.sources.sinks import sent_series
@@ -81,10 +82,11 @@ def publish(
     """
     started = datetime.now(timezone.utc)
     advances = replayed_advances(responses, progress, fleet.zone)
-    selected = write("selection", price(published_readings(responses, advances, fleet.zone), fleet.effective))
+    effective = write("effective", effective_tariff(fleet.landed.tariff_fetches, responses.select("cycle_id")))
+    selected = write("selection", price(published_readings(responses, advances, fleet.zone), effective))
     polls = write("polls", meter_cycles(responses))
     balances = fleet.landed.account_fetches
-    snapshots = snapshot_samples(polls, fleet.meters, fleet.effective, balances)
+    snapshots = snapshot_samples(polls, fleet.meters, effective, balances)
     failed = None
     if send is not None:
         payloads = series_payloads(selected, snapshots, fleet.meters)
@@ -93,7 +95,7 @@ def publish(
         selected, snapshots = (t.join(failed, ["meter", "cycle_id"], "left_anti") for t in (selected, snapshots))
     write("samples", hourly_samples(selected, fleet.meters).unionByName(snapshots))
 
-    counts = snapshot_counts(snapshot_values(polls, fleet.meters, fleet.effective, balances))
+    counts = snapshot_counts(snapshot_values(polls, fleet.meters, effective, balances))
     batches = batch_summary(selected).select("meter", "cycle_id", "hours", "hourly", "last_hour")
     rows = polls.join(counts, ["meter", "cycle_id"], "left").join(batches, ["meter", "cycle_id"], "left")
     if failed is not None:

@@ -68,6 +68,19 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("body", T.StringType()),
         ]
     ),
+    "raw_responses": T.StructType(
+        [
+            T.StructField("file_name", T.StringType()),
+            T.StructField("meter", T.StringType()),
+            T.StructField("account", T.StringType()),
+            T.StructField("cycle_id", T.LongType()),
+            T.StructField("requested_at", T.TimestampType()),
+            T.StructField("chunk_start", T.DateType()),
+            T.StructField("chunk_end", T.DateType()),
+            T.StructField("landed_at", T.TimestampType()),
+            T.StructField("body", T.StringType()),
+        ]
+    ),
     "cycle_log": T.StructType(
         [
             T.StructField("meter", T.StringType()),
@@ -92,7 +105,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Landed:
-    """Lazy handles on the six landed tables of one folder."""
+    """Lazy handles on the landed tables of one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

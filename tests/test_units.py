@@ -224,6 +224,12 @@ def test_text_after_a_state_document_is_quarantined(spark):
     from aquifer.sources.state import is_json_object
 
     # Deliberately damaged documents.
-    bodies = ['{"meters": {}}', ' {"a": 1}\n', '{"a": 1} trailing', '{"a": 1}, {"b": 2}', "[1]", "", None, '{"a": ']
+    bodies = ['{"meters": {}}', ' {"a": 1}\n', '{"a": 1} trailing', '{"a": 1}, {"b": 2}', "[1]", "", None, '{"a": ', "{'meters': {}}", "{}]"]
     found = spark.createDataFrame([(b,) for b in bodies], "body string").select(is_json_object()).collect()
-    assert [bool(r[0]) for r in found] == [True, True] + [False] * 6
+    assert [bool(r[0]) for r in found] == [True, True] + [False] * 8
+
+
+def test_keys_of_any_white_space_are_audited(spark):
+    # Made-up labels: a tab before the sign, and a key that repeats with a non-breaking space behind it.
+    meters = spark.createDataFrame([("m1", "A", "t", "meter\t=x,a=1,a\u00a0=2", 1, 1, None)], SCHEMAS["meters"])
+    assert rows(label_override_audit(meters), "issue", "count") == [("overrides_meter", 1), ("repeated_key", 2)]
