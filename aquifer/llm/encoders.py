@@ -2,11 +2,13 @@
 
 Byte-pair merges never cross from a visible character to white space, so a text splits there
 without changing its ids, as it does between a letter and a stop or comma. Natural text repeats its
-words, and most of them then come from the cache instead of the tokenizer.
+words, and most of them then come from the cache instead of the tokenizer. The others are encoded many
+at once, with something between them that shows in the ids where each one ends.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
@@ -14,10 +16,18 @@ from functools import lru_cache
 import numpy as np
 
 # White space as the tokenizers define it (the Unicode property, without the control separators).
-SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+SPACE = "\t-\r \x85\xa0  -     　"
 PIECE = re.compile(f"[{SPACE}]*[A-Za-zà-öø-ÿ]+(?=[.,!])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+
+# Texts of these characters have the same words for Python's patterns as for the tokenizers'.
+PLAIN = re.compile("[\t-\r -~À-ÖØ-öø-ÿ–—‘’“”…€£§°«»¿¡]*")
+# How a vocabulary of lower-case words splits a text; white space between words is dropped.
+WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-zß-öø-ÿ0-9]+")
+
 LONGEST_CACHED = 40
-CACHED_PIECES = 1_000_000
+# The first so many pieces stay, in each Python process; the frequent ones are among them.
+CACHED_PIECES = 300_000
+PIECES_AT_ONCE = 300
 
 
 def tokenizer_path(name: str) -> str:
@@ -25,6 +35,12 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def cut(ids: np.ndarray, ends: np.ndarray, drop: int) -> list[bytes]:
+    """``ids`` in parts up to each of ``ends``, each part without its last ``drop`` ids."""
+    data, stops = ids.astype("<u4").tobytes(), (4 * ends).tolist()
+    return [data[a : b - 4 * drop] for a, b in zip([0, *stops], stops)]
+
+
 class WordEncoder:
     """Ids of a ``tokenizers`` file as little-endian unsigned 32-bit bytes."""
 
@@ -34,24 +50,42 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.cache: dict[str, bytes] = {}
-
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(pieces, add_special_tokens=False)
-        return [np.asarray(e.ids, dtype="<u4").tobytes() for e in found]
+        # The zero byte parts pieces if no merge joins it to anything.
+        zeros = [i for token, i in self.tokenizer.get_vocab().items() if "Ā" in token]
+        self.zero = zeros[0] if len(zeros) == 1 and self.ids(["\0"])[0].tolist() == zeros else None
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.asarray(e.ids, dtype="<u4") for e in found]
+
+    def encode_new(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of pieces that the cache lacks."""
+        # What stands next to them could change pieces that begin with an apostrophe or end in white space.
+        alone = [p for p in pieces if self.zero is None or p[0] == "'" or p[-1] in SPACE or "\0" in p]
+        found = dict(zip(alone, (i.tobytes() for i in self.ids(alone))))
+        joined = [p for p in pieces if p not in found]
+        for k in range(0, len(joined), PIECES_AT_ONCE):
+            some = joined[k : k + PIECES_AT_ONCE]
+            ids = self.ids(["\0".join([*some, ""])])[0]
+            found.update(zip(some, cut(ids, np.flatnonzero(ids == self.zero) + 1, drop=1), strict=True))
+        return found
+
+    def split(self, text: str) -> list[str]:
+        return PIECE.findall(text)
 
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts; a missing text has none."""
-        split = [PIECE.findall(text or "") for text in texts]
+        split = [self.split(text or "") for text in texts]
         cache = self.cache
-        new = list(set().union(*split).difference(cache))
-        if len(cache) + len(new) > CACHED_PIECES:
-            cache.clear()
-            new = list(set().union(*split))
-        cache.update(zip(new, self._encode(new)))
+        new = self.encode_new(list(set().union(*split).difference(cache)))
+        room = CACHED_PIECES - len(cache)
+        cache.update(new)
         coded = [b"".join(map(cache.__getitem__, pieces)) for pieces in split]
         for piece in new:
-            if len(piece) > LONGEST_CACHED:
+            if room <= 0 or len(piece) > LONGEST_CACHED:
                 del cache[piece]
+            else:
+                room -= 1
         return coded
 
     def encode(self, text: str | None) -> bytes:
@@ -59,8 +93,49 @@ class WordEncoder:
         return self.encode_all([text])[0]
 
 
+class LowerCaseEncoder(WordEncoder):
+    """For vocabularies of lower-case words whose last token shows that the word ends there.
+
+    ``Word``, `` word`` and ``word;`` then share what the cache holds of them. Texts with characters
+    beyond PLAIN are encoded as a whole.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        super().__init__(path)
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        # Words come split and in lower case, so the tokenizer need only merge.
+        settings["normalizer"] = None
+        settings["pre_tokenizer"]["pretokenizers"][0] = {"type": "WhitespaceSplit"}
+        self.merger = Tokenizer.from_str(json.dumps(settings))
+        self.merger.encode_special_tokens = True
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.ends[i] = token.endswith(settings["model"]["end_of_word_suffix"])
+
+    def split(self, text: str) -> list[str]:
+        return WORD.findall(text.lower()) if PLAIN.fullmatch(text) else [text]
+
+    def encode_new(self, pieces: list[str]) -> dict[str, bytes]:
+        # Whole texts among the pieces are never plain.
+        words = [p for p in pieces if PLAIN.fullmatch(p)]
+        found = {}
+        for k in range(0, len(words), PIECES_AT_ONCE):
+            some = words[k : k + PIECES_AT_ONCE]
+            ids = np.asarray(self.merger.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
+            found.update(zip(some, cut(ids, np.flatnonzero(self.ends[ids]) + 1, drop=0), strict=True))
+        others = [p for p in pieces if p not in found]
+        found.update(zip(others, (i.tobytes() for i in self.ids(others))))
+        return found
+
+
 @lru_cache(maxsize=4)
 def word_encoder(path: str) -> WordEncoder:
     """One encoder per file and Python process."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordEncoder(path)
+    with open(path, encoding="utf-8") as file:
+        settings = json.load(file)
+    lower = settings["model"].get("end_of_word_suffix") and "Lowercase" in json.dumps(settings["normalizer"])
+    return LowerCaseEncoder(path) if lower else WordEncoder(path)

@@ -30,7 +30,7 @@ PERCENT = 75
 # Counters of the table by which shingles are ordered: its size does not depend on the corpus.
 COUNTERS = 1 << 20
 CHUNK = 1 << 14
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 ODD = np.random.default_rng(7).integers(0, 1 << 63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 

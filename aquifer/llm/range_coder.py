@@ -53,6 +53,8 @@ class Mixture:
         share = 1 + self.counts * free // max(1, int(self.counts.sum()))
         self.below = np.concatenate([[0], np.cumsum(share)])
         self.below[-1] = 1 << SHARES
+        # Which id holds each share, made when a block is decoded.
+        self.owner: np.ndarray | None = None
 
     def predict(self) -> None:
         self.pair = (self.last * 0x9E3779B1 ^ self.before * 0x85EBCA6B) & (PAIRS - 1)
@@ -86,8 +88,10 @@ class Mixture:
         in_first = (points >= self.weight_none * self.below[first]) & (points < end_first)
         in_second = (points >= start_second) & (points < end_second)
         rest = points - np.where(points >= end_second, both, np.where(points >= end_first, jump, 0))
-        others = np.searchsorted(self.below, rest // self.weight_none, "right") - 1
-        return np.where(in_second, second, np.where(in_first, first, np.minimum(others, self.vocabulary - 1)))
+        if self.owner is None:
+            self.owner = np.repeat(np.arange(self.vocabulary, dtype=np.int32), np.diff(self.below))
+        others = self.owner[np.minimum(rest // self.weight_none, (1 << SHARES) - 1)]
+        return np.where(in_second, second, np.where(in_first, first, others))
 
     def learn(self, ids: np.ndarray) -> None:
         one, two = self.one == ids, self.two == ids

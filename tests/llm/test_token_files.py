@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aquifer.llm import range_coder, token_files
-from aquifer.llm.encoders import WordEncoder, tokenizer_path
+from aquifer.llm.encoders import tokenizer_path, word_encoder
 from aquifer.llm.range_coder import decode_block, encode_block
 from aquifer.llm.tables import work_path
 from aquifer.llm.token_files import VOCABULARY, read_tokens, write_tokens
@@ -48,7 +48,7 @@ def test_documents_come_back_in_order(spark, documents, monkeypatch):
     path = work_path(spark, "test-tokens")
     write_tokens(docs, path, tokenizer_path(VOCABULARY))
     found = sorted(read_tokens(spark, path).collect(), key=lambda r: r.start)
-    encoder, start = WordEncoder(tokenizer_path(VOCABULARY)), 0
+    encoder, start = word_encoder(tokenizer_path(VOCABULARY)), 0
     for row, (doc, text) in zip(found, sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or "")), strict=True):
         ids = encoder.encode(text) + b"\2\0\0\0"
         assert (row.doc_id, row.start, row.n_tokens, bytes(row.ids)) == (doc, start, len(ids) // 4, ids)

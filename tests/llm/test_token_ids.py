@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aquifer.llm.byte_pairs import RANKS, encode_text, encoded_documents, encoding, safe_parts
-from aquifer.llm.encoders import WordEncoder, tokenizer_path
+from aquifer.llm.encoders import tokenizer_path, word_encoder
 from aquifer.llm.packing import VOCABULARY, packed_pieces
 
 ODD_TEXTS = [
@@ -21,7 +21,7 @@ ODD_TEXTS = [
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_words_from_the_cache_give_the_ids_of_the_whole_text(name):
-    encoder = WordEncoder(tokenizer_path(name))
+    encoder = word_encoder(tokenizer_path(name))
 
     @settings(max_examples=150, deadline=None)
     @given(st.text(alphabet=st.sampled_from(list("aB'sé1.! \n\t  \x1ćß中🙂")), max_size=60))
@@ -62,7 +62,7 @@ def test_packed_pieces_tile_the_windows_and_restore_every_document(documents):
     rows = [(k, t) for k, t in enumerate(ODD_TEXTS)] + [(None, "no id"), (3, ODD_TEXTS[3])]
     docs = documents([(*r, "en", "s", 0, 1) for r in rows], ", ids int").repartition(3)
     pieces = packed_pieces(docs, tokenizer_path(VOCABULARY), window=64).collect()
-    encoder = WordEncoder(tokenizer_path(VOCABULARY))
+    encoder = word_encoder(tokenizer_path(VOCABULARY))
     place = 0
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
         assert p.sequence_id * 64 + p.offset == place
