@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 
 # White space as the tokenizers define it (the Unicode property, without the control separators).
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[A-Za-zà-öø-ÿ]+(?=[.,!])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 # Texts of these characters have the same words for Python's patterns as for the tokenizers'.
@@ -26,7 +26,7 @@ WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-zß-ö
 
 LONGEST_CACHED = 40
 # The first so many pieces stay, in each Python process; the frequent ones are among them.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 200_000
 PIECES_AT_ONCE = 300
 
 
@@ -44,6 +44,8 @@ def cut(ids: np.ndarray, ends: np.ndarray, drop: int) -> list[bytes]:
 class WordEncoder:
     """Ids of a ``tokenizers`` file as little-endian unsigned 32-bit bytes."""
 
+    most = CACHED_PIECES
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
@@ -61,7 +63,7 @@ class WordEncoder:
     def encode_new(self, pieces: list[str]) -> dict[str, bytes]:
         """Ids of pieces that the cache lacks."""
         # What stands next to them could change pieces that begin with an apostrophe or end in white space.
-        alone = [p for p in pieces if self.zero is None or p[0] == "'" or p[-1] in SPACE or "\0" in p]
+        alone = [p for p in pieces if self.zero is None or p[0] == "'" or p[-1].isspace() or "\0" in p]
         found = dict(zip(alone, (i.tobytes() for i in self.ids(alone))))
         joined = [p for p in pieces if p not in found]
         for k in range(0, len(joined), PIECES_AT_ONCE):
@@ -78,7 +80,7 @@ class WordEncoder:
         split = [self.split(text or "") for text in texts]
         cache = self.cache
         new = self.encode_new(list(set().union(*split).difference(cache)))
-        room = CACHED_PIECES - len(cache)
+        room = self.most - len(cache)
         cache.update(new)
         coded = [b"".join(map(cache.__getitem__, pieces)) for pieces in split]
         for piece in new:
@@ -100,6 +102,8 @@ class LowerCaseEncoder(WordEncoder):
     beyond PLAIN are encoded as a whole.
     """
 
+    most = 3 * CACHED_PIECES
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 

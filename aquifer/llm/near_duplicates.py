@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifer.llm.graphs import components
-from aquifer.llm.tables import arrow_schema, prepare, read_table, written
+from aquifer.llm.tables import arrow_schema, frugal, prepare, read_table, written
 
 WORDS = 5
 # Documents link when 100 * shared shingles >= PERCENT * all their shingles.
@@ -112,7 +112,7 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
                 total[chunk] = total.get(chunk, 0) + np.frombuffer(counts, np.uint32)
         yield rows(total)
 
-    chunks = docs.select("text").mapInArrow(count, COUNTS).repartition(COUNTERS // CHUNK, "chunk")
+    chunks = docs.select("text").mapInArrow(frugal(count), COUNTS).repartition(COUNTERS // CHUNK, "chunk")
     counts = np.zeros((COUNTERS // CHUNK, CHUNK), dtype=np.uint32)
     for row in chunks.mapInArrow(add, COUNTS).collect():
         counts[row.chunk] = np.frombuffer(row.counts, np.uint32)
@@ -161,7 +161,7 @@ def shingled_rows(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             )
 
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    return keyed.mapInArrow(run, ROWS)
+    return keyed.mapInArrow(frugal(run), ROWS)
 
 
 def bit_table(keys: DataFrame) -> np.ndarray:
@@ -200,7 +200,7 @@ def linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
             yield batch.filter(pa.array(marked(wanted, batch.column("text_key").to_numpy())))
 
     texts = docs.select(F.xxhash64("text").alias("text_key"), F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
-    texts = texts.mapInArrow(some, TEXTS)
+    texts = texts.mapInArrow(frugal(some), TEXTS)
     schema = arrow_schema(SETS)
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,7 +210,7 @@ def linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], schema=schema)
 
     same = (texts["text_key"] == chosen["text_key"]) & texts["id"].eqNullSafe(chosen["doc_id"])
-    sets = written(texts.join(chosen, same).select("node", "text").mapInArrow(sets_of, SETS), "sets")
+    sets = written(texts.join(chosen, same).select("node", "text").mapInArrow(frugal(sets_of), SETS), "sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,7 +223,7 @@ def linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
 
     with_right = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
     both = with_right.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-    return written(both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"), "linked")
+    return written(both.select("a", "b", "left", "right").mapInArrow(frugal(compare), "a long, b long"), "linked")
 
 
 def rooted(rows: DataFrame, key: str, roots: DataFrame) -> DataFrame:
@@ -250,7 +250,7 @@ def shared_shingles(members: DataFrame) -> DataFrame:
             columns = [c.take(pa.array(row[kept])) for c in (batch.column(k) for k in ("g", "r", "n"))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(at[kept]), pa.array(values[kept])], schema=schema)
 
-    found = members.select("g", "r", "n", "prefix").mapInArrow(spread, SHARED)
+    found = members.select("g", "r", "n", "prefix").mapInArrow(frugal(spread), SHARED)
     return written(found.join(between, "shingle", "left_semi").distinct().select("g", "r", "n", "at", "shingle"), "shared")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifer.llm.encoders import tokenizer_path, word_encoder
-from aquifer.llm.tables import arrow_schema, batch_of_rows, prepare, read_table, written
+from aquifer.llm.tables import arrow_schema, batch_of_rows, frugal, prepare, read_table, written
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 1
@@ -48,7 +48,7 @@ def encoded_parts(docs: DataFrame, path: str, end_id: int) -> DataFrame:
                 start += len(ids) // 4
             yield batch_of_rows(rows, schema)
 
-    return docs.select("doc_id", "text").mapInArrow(run, ENCODED)
+    return docs.select("doc_id", "text").mapInArrow(frugal(run), ENCODED)
 
 
 def part_offsets(encoded: DataFrame) -> dict[int, int]:
@@ -93,7 +93,7 @@ def packed_pieces(docs: DataFrame, path: str, end_id: int = END_ID, window: int
                     rows.append((doc, start, length, size, sequence, offset, start > 0, start + length < size, piece))
             yield batch_of_rows(rows, schema)
 
-    return encoded.mapInArrow(run, PIECES)
+    return encoded.mapInArrow(frugal(run), PIECES)
 
 
 def packed_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquifer.llm.tables import arrow_schema, batch_of_rows, prepare, read_table, written
+from aquifer.llm.tables import arrow_schema, batch_of_rows, frugal, prepare, read_table, written
 
 # Replace this key to get surrogates that nobody else can compute.
 DEFAULT_KEY = "aquifer surrogates"
@@ -302,7 +302,7 @@ def mentions_of(docs: DataFrame) -> DataFrame:
             yield batch_of_rows([(k, *e) for k, t in zip(keys, texts) for e in {m[2:] for m in find(t) if m.kind != "initial"}], schema)
 
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
-    return texts.mapInArrow(run, MENTIONS)
+    return texts.mapInArrow(frugal(run), MENTIONS)
 
 
 def drawn_again(mentions: DataFrame, key: str) -> DataFrame | None:

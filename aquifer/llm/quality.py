@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquifer.llm.tables import arrow_schema, batch_of_rows, prepare, read_table
+from aquifer.llm.tables import arrow_schema, batch_of_rows, frugal, prepare, read_table, release_memory
 
 # Grades of rated documents: poor text, sound but toxic text, sound text.
 POOR, TOXIC, SOUND = 0, 1, 2
@@ -45,7 +45,7 @@ def bucket(feature: str) -> int:
 class Features:
     """Hashed features of a text; what a word adds is kept for its next occurrence."""
 
-    LONGEST, MOST = 40, 300_000
+    LONGEST, MOST = 40, 200_000
 
     def __init__(self):
         self.words: dict[str, tuple[int, int]] = {}
@@ -173,8 +173,8 @@ def fit_model(docs: DataFrame, rated: DataFrame, sample_documents: int = SAMPLE_
             model = fit(pairs, np.asarray([g for g, _, _ in rows]))
             yield batch_of_rows([(model.weights.tobytes(), model.thresholds.tobytes())], weight_rows)
 
-    made = chosen.select("text", "grade").mapInArrow(features, features_schema)
-    fitted = made.repartition(1).mapInArrow(learn, weights_schema).collect()
+    made = chosen.select("text", "grade").mapInArrow(frugal(features), features_schema)
+    fitted = made.repartition(1).mapInArrow(frugal(learn), weights_schema).collect()
     if not fitted:
         return None
     return Model(np.frombuffer(fitted[0].weights, np.float32), np.frombuffer(fitted[0].thresholds, np.float64))
@@ -194,6 +194,8 @@ def graded(text: Column, model: Model) -> Column:
                 keep = bool(value and value.strip()) and above[-1] >= KEEP_PROBABILITY
                 rows.append((float(above.sum()), float(above[-1]), bool(keep)))
             yield pd.DataFrame(rows, columns=["expected_grade", "p_sound", "keep"])
+        made = None
+        release_memory()
 
     return run(text)
 

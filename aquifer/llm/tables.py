@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -52,3 +54,25 @@ def batch_of_rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     """Rows as one Arrow batch."""
     columns = list(zip(*rows)) if rows else [[] for _ in schema]
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, at the end of a Python task.
+
+    Python workers serve many tasks. Without this they keep what the largest of them needed, until an
+    executor with several workers runs out of memory.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def frugal(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``function`` for a map over batches, followed by ``release_memory``."""
+
+    def run(batches: Iterator) -> Iterator:
+        yield from function(batches)
+        release_memory()
+
+    return run
