@@ -130,8 +130,9 @@ def largest_products(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     with null or non-finite components take no part.
     """
     prepare(vectors.sparkSession)
-    shards, total = packed(usable(vectors), SHARD_ROWS, "trees", grown)
-    blocks, _ = packed(usable(queries), QUERY_ROWS, "queries")
+    vectors, queries = usable(vectors, queries)
+    shards, total = packed(vectors, SHARD_ROWS, "trees", grown)
+    blocks, _ = packed(queries, QUERY_ROWS, "queries")
     blocks = written(with_floors(units(shards, total, blocks, first_only=True)), "floors")
 
     def search(unit: dict) -> Unit:

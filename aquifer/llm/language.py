@@ -23,8 +23,6 @@ UNDETERMINED = "und"
 # The learning sample: so many documents per language at most, one passage of each.
 SAMPLE_DOCUMENTS = 100
 PASSAGE_CHARS = 400
-# A language needs so many documents with text to be learned.
-LEAST_DOCUMENTS = 3
 
 BLOCK_BYTES = 2048
 LEVEL = 6
@@ -46,11 +44,11 @@ def fit_dictionaries(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMEN
 
     A bounded sample: passages from the middle of ``sample_documents`` different texts per
     language, picked by a hash of the text. Rows without text or language are not used. Only
-    this sample reaches the driver.
+    this sample reaches the driver. A language with a single text is learned from that one.
     """
     usable = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = usable.groupBy("lang").agg(F.count("*").alias("n"), F.count_distinct(F.xxhash64("text")).alias("texts"))
-    counts = counts.where(F.col("n") >= LEAST_DOCUMENTS).collect()
+    counts = counts.collect()
     known = {r.lang: r.n for r in counts}
     if not known:
         return {}
@@ -86,10 +84,13 @@ def compressors(dictionaries: tuple[bytes, ...]) -> list:
 
 
 def sizes(text: str | None, dictionaries: tuple[bytes, ...]) -> np.ndarray | None:
-    """Compressed size of the whole text per language; None without any letter."""
-    words = words_only(text or "")
-    if not words:
+    """Compressed size of the whole text per language; None without any letter.
+
+    Signs that stand for numbers, such as \u00bd, \u2460 or \u2167, are no letters.
+    """
+    if not any(map(str.isalpha, text or "")):
         return None
+    words = words_only(text)
     blocks = [words[k : k + BLOCK_BYTES] for k in range(0, len(words), BLOCK_BYTES)]
     return np.asarray([sum(len(c.compress(b)) for b in blocks) for c in compressors(dictionaries)], dtype=float)
 

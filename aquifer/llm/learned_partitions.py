@@ -183,7 +183,7 @@ def nearest(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     """
     prepare(vectors.sparkSession)
     not_zero = "exists(embedding, x -> x != 0)"
-    vectors, queries = usable(vectors).where(not_zero), usable(queries).where(not_zero)
+    vectors, queries = (table.where(not_zero) for table in usable(vectors, queries))
     router = fit_router(vectors)
 
     def by_part(values: np.ndarray) -> tuple[np.ndarray, bytes]:

@@ -2,8 +2,13 @@
 
 A surrogate keeps its entity's kind, script, gender and format, is the same wherever the entity
 occurs, and differs from the surrogate of every other entity and from every real value found in
-the corpus; initials only differ from each other. Surrogates are first drawn from a keyed hash alone. One pass over the distinct
-entities then looks for collisions, and only the colliding ones are drawn again.
+the corpus; initials only differ from each other. Surrogates are first drawn from a keyed hash alone.
+One pass over the distinct entities then looks for collisions, and only the colliding ones are drawn
+again.
+
+A name is one entity wherever it stands, as a given name or a surname and under any title. Names are
+found after a form of address, and from there on anywhere in the same text; a text that never gives a
+person a title keeps that person's name.
 """
 
 from __future__ import annotations
@@ -67,6 +72,9 @@ NUMBER = re.compile(r"\d[\d .()-]{3,}\d")
 NUMBERS = ("ip", "phone", "card", "social")
 KEY_CHARS = 20
 
+# A word after "token:" or "secret:" in a sentence, which is no key: "The secret: understanding people".
+PLAIN_WORD = re.compile(r"[^\W\d_][a-zà-öø-ÿа-яё]+(?:[-.][a-zà-öø-ÿа-яё]+)*\.?")
+
 # Words that follow a form of address without being a name ("Yes, Sir. We did", "Mr President").
 # Elsewhere in the text they stay.
 NO_NAMES = frozenset(
@@ -95,6 +103,19 @@ class Entity(NamedTuple):
     value: str
 
 
+def identity(kind: str) -> str:
+    """The kind under which an entity is known in the whole corpus: all parts of names share one."""
+    return "name" if kind == "surname" or kind.startswith("given") else kind
+
+
+def is_prose(match: re.Match) -> bool:
+    """Whether a keyword and what follows it are words of a sentence."""
+    keyword = match[0][: match.start("v") - match.start()]
+    return keyword[-1:].isspace() and keyword[:6].lower() in ("token:", "secret") and ":" in keyword and bool(
+        PLAIN_WORD.fullmatch(match["v"])
+    )
+
+
 def name_parts(match: re.Match) -> Iterator[Entity]:
     """Given names and surname as entities of their own, so that later short forms still agree."""
     start = match.start("v")
@@ -111,14 +132,14 @@ def bare_names(text: str, found: list[Entity]) -> Iterator[Entity]:
     """Mentions without a title of the names in ``found``, wherever they stand in the same text."""
     known: dict[str, Entity] = {}
     for entity in found:
-        if (entity.kind == "surname" or entity.kind.startswith("given")) and entity.value not in NO_NAMES:
+        if identity(entity.kind) == "name" and entity.value not in NO_NAMES:
             spelled = text[entity.start : entity.end].replace("’", "'")
             for form in (spelled, spelled.upper(), spelled.capitalize()):
                 known.setdefault(form, entity)
     if not known:
         return
     forms = "|".join(re.escape(form).replace("'", "['’]") for form in sorted(known, key=len, reverse=True))
-    taken = sorted((entity.start, entity.end) for entity in found)
+    taken = [(entity.start, entity.end) for entity in found]
     for match in re.finditer(rf"(?:{forms})(?![^\W_])", text):
         start, end = match.span()
         k = bisect.bisect_left(taken, (end,))
@@ -149,10 +170,13 @@ def find(text: str) -> list[Entity]:
     """All mentions in a text, without overlaps; earlier kinds of PATTERNS take precedence."""
     found: list[Entity] = []
     for kind in possible_kinds(text):
+        new: list[Entity] = []
         for match in PATTERNS[kind].finditer(text):
             if kind == "name":
                 mentions = list(name_parts(match))
             elif kind == "secret":
+                if match["v"] and is_prose(match):
+                    continue
                 group = "v" if match["v"] else "w"
                 mentions = [Entity(*match.span(group), kind, match[group])]
             elif kind in ("email", "ip"):
@@ -165,7 +189,14 @@ def find(text: str) -> list[Entity]:
                 mentions = [Entity(*match.span(), kind, f"+{digits_of(country)} {digits_of(number)}")]
             else:
                 mentions = [Entity(*match.span(), kind, digits_of(match[0]))]
-            found += [m for m in mentions if not any(m.start < f.end and f.start < m.end for f in found)]
+            new += mentions
+        # Mentions of one kind never overlap, so each is compared with its neighbour of earlier kinds only.
+        free, ends = [], [f.end for f in found]
+        for mention in new:
+            after = bisect.bisect_right(ends, mention.start)
+            if after == len(ends) or found[after].start >= mention.end:
+                free.append(mention)
+        found = sorted([*found, *free])
     return sorted([*found, *bare_names(text, found)])
 
 
@@ -230,7 +261,7 @@ def made_up_name(kind: str, value: str, attempt: int, draws: Draws) -> str:
 
 def surrogate(kind: str, value: str, attempt: int, key: str) -> str:
     """The normalised replacement of an entity; another attempt gives another one, later ones longer."""
-    draws = Draws(key, kind, value, attempt)
+    draws = Draws(key, identity(kind), value, attempt)
     more = "0" * (attempt // WIDER_AFTER)
     if kind == "email":
         local, domain = value.split("@")
@@ -253,7 +284,7 @@ def surrogate(kind: str, value: str, attempt: int, key: str) -> str:
         near = look_alikes(value)
         turn = 1 + Draws(key, kind).below(max(len(near) - 1, 1))
         return near[(near.index(value) + turn) % len(near)]
-    if kind == "surname" or kind.startswith("given"):
+    if identity(kind) == "name":
         return made_up_name(kind, value, attempt, draws)
     return same_shape(value + more, draws)
 
@@ -278,18 +309,27 @@ def written_like(original: str, kind: str, replacement: str) -> str:
     return replacement.capitalize() if original[:1].isupper() and kind != "email" else replacement
 
 
-def replaced(text: str, attempts: dict[tuple[str, str], int], key: str) -> str:
-    """The text with every mention replaced; ``attempts`` names entities drawn more than once."""
+def replaced(text: str, choices: dict[tuple[str, str], tuple[str, int]], key: str) -> str:
+    """The text with every mention replaced.
+
+    ``choices`` gives the form and the attempt for entities that need more than a first draw: names of
+    a known gender, and whatever was drawn again. Other names are drawn like surnames.
+    """
     made, at = [], 0
     for start, end, kind, value in find(text):
-        other = surrogate(kind, value, attempts.get((kind, value), 0), key)
+        known_as = identity(kind)
+        form, attempt = choices.get((known_as, value), (PLAIN_FORMS.get(known_as, kind), 0))
+        other = surrogate(form, value, attempt, key)
         made += [text[at:start], written_like(text[start:end], kind, other)]
         at = end
     return "".join([*made, text[at:]])
 
 
-MENTIONS = "text_key long, kind string, value string"
-DRAWN = "kind string, value string, drawn string, attempt int"
+MENTIONS = "text_key long, kind string, form string, value string"
+DRAWN = "kind string, form string, value string, drawn string, attempt int"
+CHOICES = "array<struct<kind string, value string, form string, attempt int>>"
+# The form of a name without a known gender.
+PLAIN_FORMS = {"name": "surname"}
 
 
 def mentions_of(docs: DataFrame) -> DataFrame:
@@ -298,30 +338,41 @@ def mentions_of(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, texts = (c.to_pylist() for c in batch.columns)
-            yield batch_of_rows([(k, *e) for k, t in zip(keys, texts) for e in {m[2:] for m in find(t) if m.kind != "initial"}], schema)
+            for text_key, text in zip(*(c.to_pylist() for c in batch.columns)):
+                found = {(identity(m.kind), m.kind, m.value) for m in find(text) if m.kind != "initial"}
+                if found:
+                    yield batch_of_rows([(text_key, *entity) for entity in sorted(found)], schema)
 
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
     return texts.mapInArrow(frugal(run), MENTIONS)
 
 
+def entities_of(mentions: DataFrame) -> DataFrame:
+    """Distinct entities with one form each; a name takes the gender that most texts give it."""
+    men, women = (F.count_if(F.col("form") == form) for form in ("given-m", "given-f"))
+    by_gender = F.when(men > women, "given-m").when(women > men, "given-f").otherwise(PLAIN_FORMS["name"])
+    form = F.when(F.col("kind") == "name", F.col("gendered")).otherwise(F.col("kind"))
+    entities = mentions.groupBy("kind", "value").agg(by_gender.alias("gendered"))
+    return entities.select("kind", form.alias("form"), "value")
+
+
 def drawn_again(mentions: DataFrame, key: str) -> DataFrame | None:
-    """Entities whose first surrogate collided, with the attempt that gave a free one.
+    """Entities that need more than a plain first draw, with the form and attempt that gave a free surrogate.
 
     A surrogate is free when no other entity of its kind drew it and it is not itself a value
     found in the corpus. Each round draws only the entities left without one; the first in order
-    of value keeps a contested surrogate. Returns None when nothing collided.
+    of value keeps a contested surrogate. Returns None when plain first draws do for all.
     """
     schema = arrow_schema(DRAWN)
-    real = written(mentions.select("kind", "value").distinct(), "entities")
+    real = written(entities_of(mentions), "entities")
     taken = real.select("kind", F.col("value").alias("drawn"), F.lit(None).cast("string").alias("owner"))
     left, settled, attempt = real, None, 0
     while True:
 
         def draw(batches: Iterator[pa.RecordBatch], attempt: int = attempt) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                pairs = zip(*(c.to_pylist() for c in batch.columns))
-                yield batch_of_rows([(k, v, surrogate(k, v, attempt, key), attempt) for k, v in pairs], schema)
+                entities = zip(*(c.to_pylist() for c in batch.columns))
+                yield batch_of_rows([(k, f, v, surrogate(f, v, attempt, key), attempt) for k, f, v in entities], schema)
 
         drawn = written(left.mapInArrow(draw, DRAWN), "surrogates")
         claims = taken.withColumn("taken", F.lit(True)).unionByName(
@@ -329,12 +380,12 @@ def drawn_again(mentions: DataFrame, key: str) -> DataFrame | None:
         )
         free = claims.groupBy("kind", "drawn").agg(F.min("owner").alias("value"), F.max("taken").alias("taken"))
         won = drawn.join(free.where("not taken").select("kind", "drawn", "value"), ["kind", "drawn", "value"], "left_semi")
-        left = written(drawn.join(won, ["kind", "value"], "left_anti").select("kind", "value"), "collisions")
-        if attempt:
-            won = written(won, "redrawn")
-            settled = won if settled is None else settled.unionByName(won)
+        left = written(drawn.join(won, ["kind", "value"], "left_anti").select("kind", "form", "value"), "collisions")
+        won = written(won, "settled")
+        chosen = won if attempt else won.where(F.col("form").startswith("given"))
+        settled = chosen if settled is None else settled.unionByName(chosen)
         if left.isEmpty():
-            return settled
+            return None if settled.isEmpty() else settled
         taken = taken.unionByName(won.select("kind", "drawn", F.col("value").alias("owner")))
         attempt += 1
 
@@ -352,14 +403,16 @@ def with_surrogates(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
 
     @F.udf("string", useArrow=True)
     def rewrite(text, redrawn):
-        return None if text is None else replaced(text, {(r["kind"], r["value"]): r["attempt"] for r in redrawn or []}, key)
+        choices = {(r["kind"], r["value"]): (r["form"], r["attempt"]) for r in redrawn or []}
+        return None if text is None else replaced(text, choices, key)
 
     if again is None:
-        return docs.withColumn("text", rewrite("text", F.lit(None).cast("array<struct<kind string, value string, attempt int>>")))
+        return docs.withColumn("text", rewrite("text", F.lit(None).cast(CHOICES)))
     per_text = (
-        mentions.join(again, ["kind", "value"])
+        mentions.select("text_key", "kind", "value")
+        .join(again.select("kind", "value", "form", "attempt"), ["kind", "value"])
         .groupBy("text_key")
-        .agg(F.collect_set(F.struct("kind", "value", "attempt")).alias("redrawn"))
+        .agg(F.collect_set(F.struct("kind", "value", "form", "attempt")).alias("redrawn"))
     )
     per_text = written(per_text, "redrawn-by-text")
     # Rows travel as one struct, so a column of theirs named like a helper column does no harm.

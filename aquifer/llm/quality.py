@@ -153,7 +153,7 @@ def fit_model(docs: DataFrame, rated: DataFrame, sample_documents: int = SAMPLE_
     total = rated.count()
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
     share = min(1.0, 1.2 * sample_documents / max(total, 1))
-    sample = rated.where(place < share * (1 << 20)).limit(sample_documents)
+    sample = rated.where(place < share * (1 << 20)).orderBy(place, "doc_id").limit(sample_documents)
     chosen = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id")
     features_schema, weights_schema = "grade int, index binary, value binary", "weights binary, thresholds binary"
     feature_rows, weight_rows = arrow_schema(features_schema), arrow_schema(weights_schema)
@@ -218,8 +218,7 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_model(docs, grades_of(read_table(spark, folder, "labels")))
     if model is None:
         unknown = F.lit(None).cast("double")
-        return docs.select(
-            "doc_id", unknown.alias("expected_grade"), unknown.alias("p_sound"), (F.trim("text") != "").alias("keep")
-        )
+        has_text = F.coalesce(F.trim("text") != "", F.lit(False))
+        return docs.select("doc_id", unknown.alias("expected_grade"), unknown.alias("p_sound"), has_text.alias("keep"))
     found = docs.select("doc_id", graded(F.col("text"), model).alias("found"))
     return found.select("doc_id", "found.expected_grade", "found.p_sound", "found.keep")

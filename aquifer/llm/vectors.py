@@ -25,19 +25,21 @@ FOUND = "query_id long, vec_id long, score double"
 Unit = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id, embedding`` of the vectors that can be compared.
+FINITE = "vec_id is not null and size(embedding) > 0 and forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
 
-    Leaves out null vectors, those with null or non-finite components, and those of another
-    length than most.
+
+def usable(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``vec_id, embedding`` of the vectors and of the queries that can be compared.
+
+    Leaves out null vectors and those with null or non-finite components. Vectors of different
+    lengths have no distance or product, so both tables keep the length that most of the searched
+    vectors have.
     """
-    finite = "embedding is not null and size(embedding) > 0 and forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
-    sound = vectors.where("vec_id is not null").where(finite)
     size = F.size("embedding")
-    common = sound.groupBy(size.alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return sound.where(size == (common.n if common else 0)).select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")
-    )
+    common = vectors.where(FINITE).groupBy(size.alias("n")).count().orderBy(F.desc("count"), "n").first()
+    alike = size == (common.n if common else 0)
+    columns = F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")
+    return tuple(table.where(FINITE).where(alike).select(*columns) for table in (vectors, queries))
 
 
 def matrix(ids: bytes, values: bytes) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from aquifer.llm.language import accepted_documents, fit_dictionaries, identified
-from aquifer.llm.quality import fit_model, graded, grades_of, sound_documents
+from aquifer.llm.quality import fit_model, graded, grades_of, quality_grades, sound_documents
 
 WORDS = {
     "en": "the water of this meter was read by an engineer while they were waiting outside with their tools".split(),
@@ -28,10 +28,17 @@ def test_held_out_languages(documents):
     found = held_out.select("lang", identified(F.col("text"), dictionaries).alias("f")).collect()
     assert sum(r.lang == r.f.lang for r in found) >= 0.98 * len(found)
     assert all(0 <= r.f.score <= 1 for r in found)
-    odd = documents([(1, None), (2, ""), (3, "12 + 7!"), (4, sentences("de", 1, 50_000)), (4, "x")])
+    odd = documents([(1, None), (2, ""), (3, "12 + 7!"), (4, sentences("de", 1, 50_000)), (4, "x"), (5, "½ ² ① Ⅷ")])
     rows = odd.select("doc_id", identified(F.col("text"), dictionaries).alias("f")).collect()
     assert [r.f.lang for r in rows[:4]] == ["und", "und", "und", "de"]
-    assert [r.f.accepted for r in rows] == [False, False, False, True, False]
+    assert [r.f.accepted for r in rows] == [False, False, False, True, False, False] and rows[5].f.lang == "und"
+
+
+def test_a_language_with_one_text_is_learned(documents):
+    learned = documents([(k, sentences("en", k), "en", "s", 0) for k in range(20)] + [(99, sentences("fr", 1), "fr", "s", 0)])
+    dictionaries = fit_dictionaries(learned)
+    found = documents([(1, sentences("fr", 7)), (2, sentences("en", 70))]).select(identified(F.col("text"), dictionaries).lang)
+    assert [r[0] for r in found.collect()] == ["fr", "en"]
 
 
 def test_copies_do_not_thin_out_the_sample(documents):
@@ -83,3 +90,9 @@ def test_odd_rows_and_missing_ratings(spark, documents):
     assert kept.columns == docs.columns and kept.where("text is null or text = ''").isEmpty()
     assert sound_documents(docs.union(odd), labels.limit(0)).count() == 62
     assert sound_documents(documents([]), labels).collect() == []
+
+
+def test_without_ratings_only_text_is_kept(spark, documents, tmp_path):
+    documents([(1, None), (2, " "), (3, "a text")]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert {r.doc_id: r.keep for r in quality_grades(spark, str(tmp_path)).collect()} == {1: False, 2: False, 3: True}

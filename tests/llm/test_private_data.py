@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import pytest
 
@@ -128,6 +129,40 @@ def test_forms_of_names_and_national_numbers(text, values):
     assert not any(text[m.start : m.end] in replaced(text, {}, "k").split() for m in find(text))
 
 
+def test_one_person_keeps_one_surrogate_under_any_title(documents):
+    texts = [
+        "Dr Anna Weber came. Frau Anna Weber left. Mr James said so, and Mr James Smith too.",
+        "Prof Anna Weber wrote to Herr Smith.",
+    ]
+    first, second = (r.text for r in with_surrogates(documents(list(enumerate(texts)))).orderBy("doc_id").collect())
+    anna, weber, anna2, weber2, james, james2, smith = re.fullmatch(
+        r"Dr (\w+) (\w+) came\. Frau (\w+) (\w+) left\. Mr (\w+) said so, and Mr (\w+) (\w+) too\.", first
+    ).groups()
+    assert (anna, weber, james) == (anna2, weber2, james2) and anna.endswith("a")
+    assert second == f"Prof {anna} {weber} wrote to Herr {smith}."
+
+
+def test_surrogates_differ_across_given_names_and_surnames(documents):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = [f"{a.upper()}{b}" for a in letters for b in letters[:12]]
+    rows = [(k, f"Mrs {given} {family} called.") for k, (given, family) in enumerate(zip(names[::2], names[1::2]))]
+    made = [w for r in with_surrogates(documents(rows)).collect() for w in r.text.split()[1:3]]
+    assert len(set(made)) == len(names) and not set(made) & set(names)
+
+
+def test_time_grows_with_the_number_of_entities():
+    text = " ".join(f"host 10.{k // 65536}.{k // 256 % 256}.{k % 256}, mail u{k}@a.org;" for k in range(50_000))
+    start = time.process_time()
+    assert len(find(text)) == 100_000
+    assert time.process_time() - start < 10
+
+
+@pytest.mark.parametrize("text", ["The secret: understanding people.", "One token: Well-being. Yes"])
+def test_words_of_a_sentence_are_no_secret(text):
+    assert find(text) == []
+    assert len(find("secret: hunter2hunter2 token=understanding Password: understanding")) == 3
+
+
 def test_different_initials_stay_different():
     letters = "abcdefghijklmnopqrstuvwxyz"
     made = [surrogate("initial", c, 0, "k") for c in letters]

@@ -53,6 +53,13 @@ def test_few_vectors_and_none(spark, search):
     assert search(rows.limit(0), rows.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("search", [largest_products, nearest])
+def test_queries_of_another_length_find_nothing(spark, search):
+    rows = table(spark, clustered(20))
+    short = spark.createDataFrame([(k, [1.0, 2.0], "x") for k in range(50, 60)] + [(3, [0.5] * 8, "x")], SCHEMA)
+    assert {r.query_id for r in search(rows, short).collect()} == {3}
+
+
 def test_most_nearest_vectors_are_found(spark, monkeypatch):
     values = clustered(6000)
     rows = table(spark, values).union(table(spark, np.zeros((1, 8))).where("vec_id = 0").withColumn("vec_id", F.lit(9999).cast("long")))
@@ -69,7 +76,7 @@ def test_most_nearest_vectors_are_found(spark, monkeypatch):
         hits += len(set(true) & {i for _, i in by_query[q]})
     assert hits >= 0.9 * 10 * len(by_query)
     assert [i for _, i in by_query[5]] == list(range(6, 16))
-    assert blocks.usable(rows).count() == 6001
+    assert [t.count() for t in blocks.usable(rows, rows.where("vec_id < 10"))] == [6001, 10]
 
 
 def test_queries_far_from_all_vectors_still_get_ten(spark):
