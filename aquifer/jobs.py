@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from aquifer.config import COST_METRIC
 from aquifer.operators import analytics as an
+from aquifer.operators import forecast as fc
 from aquifer.operators import health as hl
 from aquifer.operators import labels as lb
 from aquifer.operators import readings as rd
@@ -377,6 +378,17 @@ def cost_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return late.select("meter", "hour_start", "cycle_id", "tariff_cycle_id", "usage", "cost")
 
 
+def tariff_change_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Published hours priced with another tariff than the one in force when the water was used."""
+    fleet = Fleet(spark, folder)
+    return tf.tariff_change_corrections(fleet.published, fleet.landed.tariff_fetches)
+
+
+def usage_forecast(spark: SparkSession, folder: str, holdout: int = 24) -> DataFrame:
+    """Expected hourly litres from ``holdout`` hours before each meter's last final hour to 48 after it."""
+    return fc.usage_forecast(Fleet(spark, folder).published, holdout)
+
+
 # ---------------------------------------------------------------- fetch windows
 
 

@@ -58,6 +58,37 @@ def effective_tariff(tariff_fetches: DataFrame, cycles: DataFrame) -> DataFrame:
     )
 
 
+def tariff_change_corrections(priced: DataFrame, tariff_fetches: DataFrame) -> DataFrame:
+    """Published hours whose tariff was not the one in force when the water was used.
+
+    ``priced`` holds published hours with their ``cost`` at the tariff of the publishing cycle, a day
+    or more later. The tariff in force at an hour is the last complete one fetched up to that hour,
+    or the first of all for earlier hours. Returns the hours whose cost should have been another one.
+
+    Tariffs are looked up once per distinct hour, which grows with time and not with the fleet.
+    """
+    hour_id = F.date_format("hour_start", "yyyyMMddHH").cast("long")
+    hours = priced.where("cost is not null and usage <> 0").withColumn("hour_id", hour_id)
+    fetched = complete_fetches(tariff_fetches)
+    first = fetched.select("cycle_id", volumetric_rate()).orderBy("cycle_id").first() or (None, None)
+    in_force = effective_tariff(tariff_fetches, hours.select(F.col("hour_id").alias("cycle_id"))).select(
+        F.col("cycle_id").alias("hour_id"),
+        F.coalesce("tariff_cycle_id", F.lit(first[0]).cast("long")).alias("tariff_cycle_id"),
+        F.coalesce(volumetric_rate(), F.lit(first[1]).cast("decimal(13,6)")).alias("right_rate"),
+    )
+    right = hours.join(in_force, "hour_id").withColumn("right_cost", volumetric_cost("usage", "right_rate"))
+    return right.where(F.col("right_cost") != F.col("cost")).select(
+        "meter",
+        "hour_start",
+        "cycle_id",
+        "tariff_cycle_id",
+        "usage",
+        "cost",
+        "right_cost",
+        (F.col("right_cost") - F.col("cost")).cast("decimal(19,6)").alias("difference"),
+    )
+
+
 def volumetric_rate(clean: Column | str = "clean_rate", waste: Column | str = "waste_rate") -> Column:
     """Clean plus waste water rate per cubic metre, exact."""
     c = F.col(clean) if isinstance(clean, str) else clean

@@ -135,6 +135,22 @@ SELECT meter, hour_start, cycle_id, usage, total, cost FROM published"""
 HOURLY_COST_SQL = PUBLISHED_CTES + """
 SELECT meter, hour_start, cycle_id, usage, cost FROM published"""
 
+# Published hours with the cost they would have at the tariff in force when the water was used.
+TARIFF_CHANGE_CORRECTIONS_SQL = PUBLISHED_CTES + """, dated AS (
+  SELECT *, CAST(strftime(hour_start, '%Y%m%d%H') AS BIGINT) AS hour_id FROM published WHERE cost IS NOT NULL
+), in_force AS (
+  SELECT d.*, coalesce(f.cycle_id, o.cycle_id) AS tariff_cycle_id,
+         coalesce(f.clean_rate + f.waste_rate, o.clean_rate + o.waste_rate) AS right_rate
+  FROM dated d ASOF LEFT JOIN fetches f ON d.hour_id >= f.cycle_id
+  CROSS JOIN (SELECT * FROM fetches ORDER BY cycle_id LIMIT 1) o
+), corrected AS (
+  SELECT *, CAST(round(CAST(usage AS DECIMAL(20,0)) * right_rate * 0.001, 6) AS DECIMAL(18,6)) AS right_cost
+  FROM in_force
+)
+SELECT meter, hour_start, cycle_id, tariff_cycle_id, usage, cost, right_cost,
+       CAST(right_cost - cost AS DECIMAL(19,6)) AS difference
+FROM corrected WHERE right_cost <> cost"""
+
 DEDUPLICATED_HOURS_SQL = "WITH" + READINGS_CTES + """
 SELECT meter, cycle_id, hour_start, usage, total, is_estimated, serial, copies FROM dd"""
 
