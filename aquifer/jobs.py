@@ -171,9 +171,12 @@ def new_final_hours(spark: SparkSession, folder: str, cycle: int | None = None)
     return written(spark, out_dir, "selection", cycle).select("meter", "hour_start", "usage", "total", "cost")
 
 
-def replay_final_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """Every hour the collector publishes over all landed polls, once, with its cycle and cost."""
-    return Fleet(spark, folder).published.select("meter", "hour_start", "cycle_id", "usage", "total", "cost")
+def replay_final_hours(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Every hour the collector publishes over all landed polls, once, with its cycle and cost.
+
+    Called again with the same ``state_dir``, it replays only the cycles that landed since.
+    """
+    return Fleet(spark, folder, replay_dir=state_dir).published.select("meter", "hour_start", "cycle_id", "usage", "total", "cost")
 
 
 def hourly_cost(spark: SparkSession, folder: str) -> DataFrame:
@@ -563,37 +566,46 @@ def _landed_files(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parque[t]"
 
 
-def _stream_dirs(fleet: Fleet, name: str) -> tuple[str, str]:
-    base = f"{fleet.work_dir}/{name}"
+def _stream_dirs(fleet: Fleet, name: str, state_dir: str | None) -> tuple[str, str]:
+    """Where a stream writes and keeps its checkpoint; it goes on from there in a given ``state_dir``."""
+    base = state_dir or f"{fleet.work_dir}/{name}"
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def stream_response_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the landed responses as a stream; returns the verdict of every distinct response."""
+def stream_response_validation(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Validate the landed responses as a stream; returns the verdict of every distinct response.
+
+    Called again with the same ``state_dir``, this and the other streams read only files that landed since.
+    """
     from aquifer.streaming.validation import validate_stream
 
     fleet = Fleet(spark, folder)
-    out, ckpt = _stream_dirs(fleet, "validation")
+    out, ckpt = _stream_dirs(fleet, "validation", state_dir)
     return validate_stream(spark, _landed_files(folder, "usage_responses"), out, ckpt)
 
 
-def stream_cycle_health(spark: SparkSession, folder: str) -> DataFrame:
+def stream_cycle_health(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Collector health maintained from the cycle log read as a stream."""
     from aquifer.streaming.health import cycle_health_stream
 
     fleet = Fleet(spark, folder)
-    out, ckpt = _stream_dirs(fleet, "cycle_health")
+    out, ckpt = _stream_dirs(fleet, "cycle_health", state_dir)
     return cycle_health_stream(spark, _landed_files(folder, "cycle_log"), out, ckpt)
 
 
-def stream_final_readings(spark: SparkSession, folder: str) -> DataFrame:
+def stream_final_readings(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Newly final hours emitted from the landed responses read as a stream, once each."""
     from aquifer.streaming.final_readings import final_readings_stream
 
     fleet = Fleet(spark, folder)
-    out, ckpt = _stream_dirs(fleet, "final_readings")
+    out, ckpt = _stream_dirs(fleet, "final_readings", state_dir)
     hours = final_readings_stream(
-        spark, _landed_files(folder, "usage_responses"), fleet.progress, fleet.effective, out, ckpt
+        spark,
+        _landed_files(folder, "usage_responses"),
+        fleet.progress,
+        lambda: fleet.landed.tariff_fetches,
+        out,
+        ckpt,
     )
     return hours.select("meter", "hour_start", "cycle_id", "usage", "total", "cost")
 

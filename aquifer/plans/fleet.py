@@ -22,9 +22,19 @@ from aquifer.sources.tables import Landed
 
 
 class Fleet:
-    """The landed tables of ``folder`` and what the collector derives from them."""
-
-    def __init__(self, spark: SparkSession, folder: str, zone: str = LOCAL_ZONE, work_dir: str | None = None):
+    """The landed tables of ``folder`` and what the collector derives from them.
+
+    With a ``replay_dir`` the replay keeps its progress there and only replays cycles after it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        zone: str = LOCAL_ZONE,
+        work_dir: str | None = None,
+        replay_dir: str | None = None,
+    ):
         use_utc(spark)
         ship_package(spark)
         self.spark = spark
@@ -32,6 +42,7 @@ class Fleet:
         self.zone = zone
         self.landed = Landed(spark, folder)
         self._work_dir = work_dir
+        self._replay_dir = replay_dir
 
     @property
     def work_dir(self) -> str:
@@ -88,7 +99,7 @@ class Fleet:
     @cached_property
     def advances(self) -> DataFrame:
         """Per meter and publishing cycle, the HWM before and after; persisted and resumable."""
-        return ResumableReplay(self.spark, self.work_dir, self.zone).run(self.responses, self.progress)
+        return ResumableReplay(self.spark, self._replay_dir or self.work_dir, self.zone).run(self.responses, self.progress)
 
     @cached_property
     def published(self) -> DataFrame:

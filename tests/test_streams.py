@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from builders import line, meter_row, response, utc, write_tables
+from builders import line, meter_row, response, tariff_row, utc, write_tables
 from pyspark.sql import functions as F
 
 from aquifer import jobs
@@ -13,8 +13,8 @@ from aquifer.operators.health import cycle_health, cycle_log_scan
 from aquifer.plans.fleet import Fleet
 from aquifer.plans.replay import ResumableReplay
 from aquifer.sources.responses import valid_responses
-from aquifer.sources.tables import read_table
-from aquifer.streaming.final_readings import final_readings_stream
+from aquifer.sources.tables import SCHEMAS, read_table, table_path
+from aquifer.streaming.final_readings import final_readings_stream, follow_final_readings, published
 from aquifer.streaming.health import cycle_health_stream
 from aquifer.streaming.validation import validate_stream
 
@@ -52,9 +52,9 @@ def test_stream_final_readings_equals_replay_across_restart(spark, data_root, tm
     parts = split_by_cycle(spark, fleet.responses, str(tmp_path / "parts"), 4)
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     land(parts, landing, 2)
-    final_readings_stream(spark, landing, fleet.progress, fleet.effective, out, ckpt, files_per_batch=1)
+    final_readings_stream(spark, landing, fleet.progress, lambda: fleet.landed.tariff_fetches, out, ckpt, files_per_batch=1)
     land(parts, landing, 4)
-    got = final_readings_stream(spark, landing, fleet.progress, fleet.effective, out, ckpt, files_per_batch=1)
+    got = final_readings_stream(spark, landing, fleet.progress, lambda: fleet.landed.tariff_fetches, out, ckpt, files_per_batch=1)
     assert key(got.collect(), "meter", "hour_start", "cycle_id", "usage", "total", "cost") == expected
 
 
@@ -74,7 +74,7 @@ def test_stream_publishes_first_final_value_once(spark, folder, tmp_path):
             f"{landing}/poll-{i}"
         )
     src = f"{landing}/*"
-    got = final_readings_stream(spark, src, fleet.progress, fleet.effective, str(tmp_path / "o"), str(tmp_path / "c"),
+    got = final_readings_stream(spark, src, fleet.progress, lambda: fleet.landed.tariff_fetches, str(tmp_path / "o"), str(tmp_path / "c"),
                                 files_per_batch=1).collect()
     assert [(r["cycle_id"], r["usage"]) for r in got] == [(2026062301, 6)]
 
@@ -153,7 +153,59 @@ def test_chunks_of_a_poll_and_polls_may_land_in_any_order(spark, folder, tmp_pat
     landing = str(tmp_path / "landing")
     for i, poll in enumerate(polls):
         spark.createDataFrame([poll], fleet.responses.schema).coalesce(1).write.parquet(f"{landing}/{i}")
-    got = final_readings_stream(spark, f"{landing}/*", fleet.progress, fleet.effective, str(tmp_path / "o"),
+    got = final_readings_stream(spark, f"{landing}/*", fleet.progress, lambda: fleet.landed.tariff_fetches, str(tmp_path / "o"),
                                 str(tmp_path / "c"), files_per_batch=1)
     hours = key(got.collect(), "meter", "hour_start")
     assert len(hours) == 72 and hours == key(fleet.published.collect(), "meter", "hour_start")
+
+
+def test_a_tariff_that_lands_mid_stream_prices_later_hours(spark, folder, tmp_path):
+    days = [dt.date(2026, 6, 20), dt.date(2026, 6, 21)]
+    full = [line(f"{h}:00", 1.0, 100.0 + h) for h in range(24)]
+    write_tables(spark, folder, meters=[meter_row("m1")])
+    fleet = Fleet(spark, folder)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "o")
+    os.makedirs(landing)
+
+    def land_poll(cycle, day):
+        poll = response("m1", cycle, utc(2026, 6, 23), day, day, full)
+        spark.createDataFrame([poll], fleet.responses.schema).coalesce(1).write.mode("append").parquet(landing)
+
+    query = follow_final_readings(
+        spark, landing, fleet.progress, lambda: fleet.landed.tariff_fetches, out, str(tmp_path / "c"), every="1 second"
+    )
+    try:
+        land_poll(2026062300, days[0])
+        query.processAllAvailable()
+        tariff = tariff_row(2026062301, utc(2026, 6, 23, 1), 1.0, 2.0, 10.0, 20.0)
+        spark.createDataFrame([tariff], SCHEMAS["tariff_fetches"]).write.mode("append").parquet(table_path(folder, "tariff_fetches"))
+        land_poll(2026062301, days[1])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    costs = {(r.cycle_id, r.cost and float(r.cost)) for r in published(spark, out).collect()}
+    assert costs == {(2026062300, None), (2026062301, 0.003)}
+
+
+def test_jobs_go_on_from_their_state_folder(spark, data_root, tmp_path):
+    """Each job runs over the first half of the cycles, then again over all; both ways agree."""
+    source, half = f"{data_root}/sf0.001", str(tmp_path / "landed")
+    tables = {name: read_table(spark, source, name) for name in SCHEMAS if os.path.exists(table_path(source, name))}
+    cycles = sorted(r[0] for r in tables["usage_responses"].select("cycle_id").distinct().collect())
+    middle = cycles[len(cycles) // 2]
+
+    def land_part(keep):
+        for name, table in tables.items():
+            by_cycle = name in ("usage_responses", "cycle_log")
+            if by_cycle or keep != f"cycle_id > {middle}":
+                part = table.where(keep) if by_cycle else table
+                part.coalesce(1).write.mode("append").parquet(table_path(half, name))
+
+    names = ["replay_final_hours", "stream_final_readings", "stream_response_validation", "stream_cycle_health"]
+    land_part(f"cycle_id <= {middle}")
+    first = {n: getattr(jobs, n)(spark, half, state_dir=str(tmp_path / n)).count() for n in names}
+    land_part(f"cycle_id > {middle}")
+    for name in names:
+        again = getattr(jobs, name)(spark, half, state_dir=str(tmp_path / name)).collect()
+        whole = getattr(jobs, name)(spark, source).collect()
+        assert sorted(map(str, again)) == sorted(map(str, whole)) and first[name] > 0, name
