@@ -123,15 +123,16 @@ class LowerCaseEncoder(WordEncoder):
         return WORD.findall(text.lower()) if PLAIN.fullmatch(text) else [text]
 
     def encode_new(self, pieces: list[str]) -> dict[str, bytes]:
-        # Whole texts among the pieces are never plain.
-        words = [p for p in pieces if PLAIN.fullmatch(p)]
+        # Whole texts among the pieces are never plain; mostly there are none.
+        words = pieces if PLAIN.fullmatch("".join(pieces)) else [p for p in pieces if PLAIN.fullmatch(p)]
         found = {}
         for k in range(0, len(words), PIECES_AT_ONCE):
             some = words[k : k + PIECES_AT_ONCE]
             ids = np.asarray(self.merger.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
             found.update(zip(some, cut(ids, np.flatnonzero(self.ends[ids]) + 1, drop=0), strict=True))
-        others = [p for p in pieces if p not in found]
-        found.update(zip(others, (i.tobytes() for i in self.ids(others))))
+        if len(found) < len(pieces):
+            others = [p for p in pieces if p not in found]
+            found.update(zip(others, (i.tobytes() for i in self.ids(others))))
         return found
 
 

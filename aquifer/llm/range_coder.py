@@ -53,6 +53,7 @@ class Mixture:
         share = 1 + self.counts * free // max(1, int(self.counts.sum()))
         self.below = np.concatenate([[0], np.cumsum(share)])
         self.below[-1] = 1 << SHARES
+        self.share = np.diff(self.below)
         # Which id holds each share, made when a block is decoded.
         self.owner: np.ndarray | None = None
 
@@ -63,18 +64,19 @@ class Mixture:
         same = self.one == self.two
         self.case = (self.known_one & 3) * 8 + (self.known_two & 3) * 2 + same
         most = (1 << WEIGHTS) - 2
-        weights = self.right * most // self.right.sum(1, keepdims=True)
-        self.weight_two = weights[self.case, 0]
-        self.weight_one = np.where(same, 0, weights[self.case, 1])
-        self.weight_none = (1 << WEIGHTS) - self.weight_one - self.weight_two
+        two, one, _ = (self.right * most // self.right.sum(1, keepdims=True)).T
+        # Cases of odd number are those where both guess the same.
+        one = one * (np.arange(len(one)) % 2 == 0)
+        self.weight_two, self.weight_one = two[self.case], one[self.case]
+        self.weight_none = ((1 << WEIGHTS) - one - two)[self.case]
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of each lane's id in the mixture of all three."""
         jumps = self.weight_one * (self.one < ids) + self.weight_two * (self.two < ids)
-        own = self.weight_one * (self.one == ids) + self.weight_two * (self.two == ids)
-        below = self.below[ids]
-        start = self.weight_none * below + (jumps << SHARES)
-        return start, self.weight_none * (self.below[ids + 1] - below) + (own << SHARES)
+        self.hit_one, self.hit_two = self.one == ids, self.two == ids
+        own = self.weight_one * self.hit_one + self.weight_two * self.hit_two
+        start = self.weight_none * self.below[ids] + (jumps << SHARES)
+        return start, self.weight_none * self.share[ids] + (own << SHARES)
 
     def find(self, points: np.ndarray) -> np.ndarray:
         """The id whose interval holds each lane's point."""
@@ -89,12 +91,15 @@ class Mixture:
         in_second = (points >= start_second) & (points < end_second)
         rest = points - np.where(points >= end_second, both, np.where(points >= end_first, jump, 0))
         if self.owner is None:
-            self.owner = np.repeat(np.arange(self.vocabulary, dtype=np.int32), np.diff(self.below))
-        others = self.owner[np.minimum(rest // self.weight_none, (1 << SHARES) - 1)]
+            self.owner = np.repeat(np.arange(self.vocabulary, dtype=np.int32), self.share)
+        # Numbers below 2^28 over numbers below 2^9 are exact enough as floats, and much faster.
+        places = (rest / self.weight_none).astype(np.int64)
+        others = self.owner[np.minimum(places, (1 << SHARES) - 1)]
         return np.where(in_second, second, np.where(in_first, first, others))
 
     def learn(self, ids: np.ndarray) -> None:
-        one, two = self.one == ids, self.two == ids
+        """Take in the ids whose intervals were asked for last."""
+        one, two = self.hit_one, self.hit_two
         outcome = np.where(two, 0, np.where(one, 1, 2))
         self.right += np.bincount(self.case * 3 + outcome, minlength=96).reshape(32, 3)
         if self.right.max() > 1 << 20:
@@ -112,21 +117,24 @@ class Mixture:
             self.shares()
 
 
-def narrowed(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lanes whose leading word is settled, and the widths; a width that got too small is cut to settle it."""
-    settled = (low ^ (low + width)) < TOP
-    small = (width < BOTTOM) & ~settled
-    return settled | small, np.where(small, (~low + U(1)) & (BOTTOM - U(1)), width)
+def narrowed(low: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """The lanes whose leading word is settled; a width that got too small is cut in place to settle it."""
+    out = (low ^ (low + width)) < TOP
+    small = np.flatnonzero((width < BOTTOM) & ~out)
+    if len(small):
+        width[small] = (~low[small] + U(1)) & (BOTTOM - U(1))
+        out[small] = True
+    return out
 
 
 def settle(low: np.ndarray, width: np.ndarray, move: Callable[[np.ndarray], None]) -> None:
     """Shift settled words out of the lanes; ``move`` is told the lanes before each shift."""
-    out, width[:] = narrowed(low, width)
-    rows = np.flatnonzero(out)
+    rows = np.flatnonzero(narrowed(low, width))
     while len(rows):
         move(rows)
-        low[rows] <<= WORD
-        out, width[rows] = narrowed(low[rows], width[rows] << WORD)
+        shifted, wider = low[rows] << WORD, width[rows] << WORD
+        out = narrowed(shifted, wider)
+        low[rows], width[rows] = shifted, wider
         rows = rows[out]
 
 
@@ -149,8 +157,8 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
         model.predict()
         start, size = model.interval(now)
         width >>= U(SHARES + WEIGHTS)
-        low += width * start.astype(U)
-        width *= size.astype(U)
+        low += width * start.view(U)
+        width *= size.view(U)
         model.learn(now)
         settle(low, width, put)
     for _ in range(4):
@@ -195,8 +203,8 @@ def decode_block(data: bytes, at: int = 0) -> np.ndarray:
         width >>= U(SHARES + WEIGHTS)
         now = model.find(np.minimum((code - low) // width, U(last)).astype(np.int64))
         start, size = model.interval(now)
-        low += width * start.astype(U)
-        width *= size.astype(U)
+        low += width * start.view(U)
+        width *= size.view(U)
         model.learn(now)
         columns[step] = now
         settle(low, width, take)
