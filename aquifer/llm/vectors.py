@@ -18,6 +18,7 @@ from aquifer.llm.tables import arrow_schema, written
 
 SHARD_ROWS = 8192
 QUERY_ROWS = 1024
+SHARD_GROUPS = 256
 BLOCKS = "block int, ids binary, vectors binary, notes binary"
 FOUND = "query_id long, vec_id long, score double"
 
@@ -73,10 +74,18 @@ def packed(
 
 
 def units(shards: DataFrame, n_shards: int, queries: DataFrame, first_only: bool = False) -> DataFrame:
-    """Query blocks beside shards: each with all of them, or each with one only."""
-    shard = F.array(F.col("block") % n_shards) if first_only else F.sequence(F.lit(0), F.lit(n_shards - 1))
-    asked = queries.select(*[F.col(c).alias(f"q_{c}") for c in queries.columns], F.explode(shard).alias("block"))
-    return asked.join(shards, "block")
+    """Query blocks beside shards: each with all of them, or each with one only.
+
+    Shards are dealt into a bounded number of groups, and the queries are copied once for each group,
+    not for each shard. The copies are shuffled: the planner knows the size of one copy only, and
+    would collect all of them for a broadcast.
+    """
+    asked = queries.select(*[F.col(c).alias(f"q_{c}") for c in queries.columns])
+    if first_only:
+        return asked.withColumn("block", F.col("q_block") % n_shards).join(shards, "block")
+    groups = min(n_shards, SHARD_GROUPS)
+    asked = asked.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    return asked.join(shards.withColumn("group", F.col("block") % groups).hint("merge"), "group").drop("group")
 
 
 def searched(pairs: DataFrame, search: Callable[[dict], Unit]) -> DataFrame:

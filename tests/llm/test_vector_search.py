@@ -45,6 +45,17 @@ def test_largest_products_equal_brute_force(spark, monkeypatch):
     assert sorted(tuple(r) for r in found) == sorted(expected)
 
 
+def test_copies_of_queries_are_not_collected(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "SHARD_GROUPS", 3)
+    shards, queries = (
+        spark.range(n).selectExpr("int(id) as block", "binary('') as ids", "binary('') as vectors", "binary('') as notes")
+        for n in (8, 5)
+    )
+    pairs = blocks.units(shards, 8, queries)
+    assert sorted((r.q_block, r.block) for r in pairs.collect()) == [(q, s) for q in range(5) for s in range(8)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("search", [largest_products, nearest])
 def test_few_vectors_and_none(spark, search):
     rows = table(spark, clustered(4))
