@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aquifer.config import LOCAL_ZONE
 from aquifer.functions.timecols import MICROS_PER_HOUR, local_midnight
-from aquifer.operators.readings import guard_keeps, line_values, one_per_hour
+from aquifer.operators.readings import guard_keeps, one_per_hour
 from aquifer.operators.selection import CYCLE, LONG_MIN
 from aquifer.sources.responses import is_usable, n_lines
 
@@ -22,15 +22,19 @@ FAR = 2**62
 NO_ADVANCES = "array<struct<cycle_id: bigint, hwm_before: bigint, hwm_after: bigint>>"
 
 
+def estimated_places() -> Column:
+    """The places of a response's estimated lines."""
+    return F.filter(F.transform("lines.is_estimated", lambda e, at: F.when(e, at)), lambda at: at.isNotNull())
+
+
 def chunks(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Per usable response its first hour, its number of hours and the places of estimated ones."""
-    places = F.transform("lines.is_estimated", lambda e, at: F.when(e, at))
     return responses.where(is_usable() & guard_keeps(zone)).select(
         *CYCLE,
         F.struct(
             F.unix_micros(local_midnight("chunk_start", zone)).alias("first"),
             n_lines().alias("n"),
-            F.filter(places, lambda at: at.isNotNull()).alias("estimated"),
+            estimated_places().alias("estimated"),
         ).alias("chunk"),
     )
 
@@ -122,23 +126,59 @@ def replayed_advances(responses: DataFrame, start: DataFrame, zone: str = LOCAL_
     )
 
 
-def published_readings(responses: DataFrame, advances: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """One reading per hour that a poll publishes, those after ``hwm_before`` up to ``hwm_after``.
+def serials(lines: Column) -> Column:
+    """The serials of all lines, or just one if they are alike, as within nearly every response."""
+    found = lines["serial"]
+    return F.when(F.size(F.array_distinct(found)) == 1, F.slice(found, 1, 1)).otherwise(found)
+
+
+def cut_readings(responses: DataFrame, spans: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """One reading per hour of each poll's spans, hours from ``start`` up to but excluding ``end``.
+
+    ``spans`` has ``meter, cycle_id, start, end`` in epoch microseconds; by its other columns, which are
+    kept, the spans of a poll may overlap. Each response's lines are cut to these hours before they
+    become rows, so an hour that dozens of polls repeat is unfolded once. Where several responses of a
+    poll hold an hour, the choice is that of ``cycle_hours``.
 
-    Each response's lines are cut to these hours before they become rows, so an hour that dozens of
-    polls repeat is unfolded once. Where several responses of a poll hold an hour, the larger dial
-    counts, as in ``cycle_hours``.
+    Lines travel to their spans as plain arrays of numbers, whatever the size of the tables: what is
+    moved grows with the responses, and no plan for small tables turns into another one for large ones.
     """
-    first = F.unix_micros(local_midnight("chunk_start", zone))
-    sent = responses.where(is_usable() & guard_keeps(zone)).join(advances, CYCLE).select(
+    lines = F.col("lines")
+    sent = responses.where(is_usable() & guard_keeps(zone)).select(
         *CYCLE,
-        first.alias("first"),
-        "lines",
-        F.when(F.col("hwm_before").isNull(), 0).otherwise(hours_before(first, F.unix_micros("hwm_before") + 1)).alias("skip"),
-        hours_before(first, F.unix_micros("hwm_after") + 1).alias("until"),
+        F.unix_micros(local_midnight("chunk_start", zone)).alias("first"),
+        F.transform(lines["usage"], lambda x: x.try_cast("long")).alias("usage"),
+        F.transform(lines["read"], lambda x: x.try_cast("long")).alias("total"),
+        estimated_places().alias("estimated"),
+        serials(lines).alias("serials"),
     )
-    cut = sent.where("until > skip").select(
-        *CYCLE, "first", "skip", F.posexplode(F.slice("lines", F.col("skip") + 1, F.col("until") - F.col("skip"))).alias("at", "line")
+    places = {
+        "skip": hours_before(F.col("first"), F.col("start")),
+        "stop": F.least(F.size("usage"), hours_before(F.col("first"), F.col("end"))),
+    }
+    cut = sent.join(spans.hint("merge"), CYCLE).withColumns(places).where("stop > skip")
+    rows = cut.withColumn("at", F.explode(F.sequence("skip", F.col("stop") - 1)))
+    extra = [c for c in spans.columns if c not in (*CYCLE, "start", "end")]
+    return one_per_hour(
+        rows.select(
+            *CYCLE,
+            *extra,
+            F.timestamp_micros(F.col("first") + F.col("at") * F.lit(MICROS_PER_HOUR)).alias("hour_start"),
+            F.get("usage", "at").alias("usage"),
+            F.get("total", "at").alias("total"),
+            F.array_contains("estimated", F.col("at")).alias("is_estimated"),
+            F.nullif(F.get("serials", F.when(F.size("serials") == 1, 0).otherwise(F.col("at"))), F.lit("")).alias("serial"),
+        ),
+        *extra,
     )
-    hour = F.timestamp_micros(F.col("first") + (F.col("skip") + F.col("at")) * F.lit(MICROS_PER_HOUR))
-    return one_per_hour(cut.select(*CYCLE, hour.alias("hour_start"), *line_values()))
+
+
+def published_spans(advances: DataFrame) -> DataFrame:
+    """The hours that each poll publishes, those after ``hwm_before`` up to ``hwm_after``."""
+    start = F.coalesce(F.unix_micros("hwm_before") + 1, F.lit(-FAR))
+    return advances.select(*CYCLE, start.alias("start"), (F.unix_micros("hwm_after") + 1).alias("end"))
+
+
+def published_readings(responses: DataFrame, advances: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """One reading per hour that a poll publishes."""
+    return cut_readings(responses, published_spans(advances), zone)

@@ -112,9 +112,9 @@ def _picked(grouped: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def one_per_hour(rows: DataFrame) -> DataFrame:
-    """One reading per meter, cycle and hour."""
-    return _picked(rows.groupBy("meter", "cycle_id", "hour_start").agg(_pick()))
+def one_per_hour(rows: DataFrame, *extra: str) -> DataFrame:
+    """One reading per meter, cycle and hour, and per value of any ``extra`` columns."""
+    return _picked(rows.groupBy("meter", "cycle_id", "hour_start", *extra).agg(_pick()), *extra)
 
 
 def cycle_hours(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
