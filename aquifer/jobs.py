@@ -290,7 +290,7 @@ def refresh_daily_totals(spark: SparkSession, folder: str, state_dir: str | None
 def best_known_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Every meter hour: published if it was, else the newest final or estimated reading."""
     fleet = Fleet(spark, folder)
-    return an.best_known_hours(fleet.published, fleet.hours)
+    return an.best_known_hours(fleet.known.where("sent"), fleet.known.where("not sent"))
 
 
 def daily_usage_vs_norm(spark: SparkSession, folder: str) -> DataFrame:

@@ -182,3 +182,43 @@ def published_spans(advances: DataFrame) -> DataFrame:
 def published_readings(responses: DataFrame, advances: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One reading per hour that a poll publishes."""
     return cut_readings(responses, published_spans(advances), zone)
+
+
+def newest_spans(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Per meter and poll, the spans of hours that no later poll holds; together they cover each hour once.
+
+    A meter's polls are folded from the newest to the oldest on the extent of their chunks alone.
+    """
+    first = F.unix_micros(local_midnight("chunk_start", zone))
+    extent = F.struct(first.alias("lo"), (first + n_lines() * F.lit(MICROS_PER_HOUR)).alias("hi"))
+    held = responses.where(is_usable() & guard_keeps(zone)).where(n_lines() > 0).select(*CYCLE, extent.alias("extent"))
+    polls = held.repartition("meter").groupBy(*CYCLE).agg(F.collect_set("extent").alias("extents"))
+
+    def span(lo: Column, hi: Column) -> Column:
+        return F.struct(lo.alias("lo"), hi.alias("hi"))
+
+    def without(free: Column, extent: Column) -> Column:
+        sides = F.transform(
+            free,
+            lambda f: F.array(
+                span(f["lo"], F.least(f["hi"], extent["lo"])), span(F.greatest(f["lo"], extent["hi"]), f["hi"])
+            ),
+        )
+        return F.filter(F.flatten(sides), lambda f: f["lo"] < f["hi"])
+
+    def step(state: Column, poll: Column) -> Column:
+        new = F.filter(
+            state["free"], lambda f: F.exists(poll["extents"], lambda e: (e["lo"] < f["hi"]) & (f["lo"] < e["hi"]))
+        )
+        found = F.transform(new, lambda f: F.struct(poll["cycle_id"].alias("cycle_id"), f["lo"].alias("start"), f["hi"].alias("end")))
+        return F.struct(
+            F.aggregate(poll["extents"], state["free"], without).alias("free"), F.concat(state["spans"], found).alias("spans")
+        )
+
+    start = F.struct(
+        F.array(span(F.lit(-FAR), F.lit(FAR))).alias("free"),
+        F.array().cast("array<struct<cycle_id: bigint, start: bigint, end: bigint>>").alias("spans"),
+    )
+    newest_first = F.sort_array(F.collect_list(F.struct("cycle_id", "extents")), asc=False)
+    spans = polls.groupBy("meter").agg(F.aggregate(newest_first, start, step, lambda s: s["spans"]).alias("spans"))
+    return spans.select("meter", F.inline("spans"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifer.config import LOCAL_ZONE
+from aquifer.operators.polls import cut_readings, newest_spans, published_spans
 from aquifer.operators.readings import cycle_hours, deduplicated_hours
 from aquifer.operators.tariff import effective_tariff
 from aquifer.plans.replay import ResumableReplay, replay_final_hours
@@ -112,3 +113,16 @@ class Fleet:
         hours = replay_final_hours(self.responses, self.advances, self.effective, self.zone)
         hours.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(hours.schema).parquet(path)
+
+    @cached_property
+    def known(self) -> DataFrame:
+        """The readings of published hours (``sent``) and the newest reading of every hour, written once.
+
+        Both are cut from the landed lines together, so an hour is unfolded at most twice.
+        """
+        path = f"{self.work_dir}/known"
+        sent = published_spans(self.advances).withColumn("sent", F.lit(True))
+        newest = newest_spans(self.responses, self.zone).withColumn("sent", F.lit(False))
+        hours = cut_readings(self.responses, sent.unionByName(newest), self.zone)
+        hours.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(hours.schema).parquet(path)
