@@ -3,7 +3,8 @@
 Pages are written as gzipped records, one gzip member each, so that a record can be read by its
 place alone. The index sorts one line per record by its URL with the host reversed, in compressed
 blocks; the blocks' first and last keys are the sparse upper level. A lookup picks blocks by those
-keys, searches inside by halving, and reads only the byte ranges found.
+keys, searches inside by halving, and reads only the byte ranges found. Tables of URLs are looked up
+by tasks.
 """
 
 from __future__ import annotations
@@ -14,15 +15,18 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from hashlib import sha1
+from itertools import count, groupby
 from typing import NamedTuple
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifer.llm.files import TAIL, read_files, read_range, write_files
 from aquifer.llm.tables import arrow_schema, batch_of_rows, prepare, read_table, work_path, written
+from aquifer.session import qualified
 
 # Payloads of at least so many bytes are stored once; equal ones refer to that record.
 LEAST_REVISITED_BYTES = 0
@@ -34,7 +38,8 @@ STEP_BYTES = 1 << 15
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 ENTRY = "key string, path string, offset long, length long"
-BLOCK = "first_key string, last_key string, block binary"
+BLOCK = "number long, first_key string, last_key string, block binary"
+PLACE = "path string, offset long, length long"
 
 
 class Record(NamedTuple):
@@ -59,6 +64,11 @@ def page_of(name: str) -> int | None:
     return int(number) if number else None
 
 
+def target(url: str | None) -> str:
+    """A page's URL as its record states it."""
+    return quote(url or "about:blank", safe="%/:=&?~#+!$,;'@()*[]", errors="replace")
+
+
 def packed_record(page_id: int | None, url: str | None, payload: bytes, digest: bytes, first: int | None, date: str) -> bytes:
     """One gzipped record. ``first`` names the page whose record holds an equal payload, if any."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -67,7 +77,7 @@ def packed_record(page_id: int | None, url: str | None, payload: bytes, digest:
         "WARC-Type": "response" if first is None else "revisit",
         "WARC-Record-ID": record_name(page_id),
         "WARC-Date": date,
-        "WARC-Target-URI": quote(url or "about:blank", safe="%/:=&?~#+!$,;'@()*[]", errors="replace"),
+        "WARC-Target-URI": target(url),
         "WARC-Payload-Digest": f"sha1:{digest_name(digest)}",
         "Content-Type": "application/http;msgtype=response",
         "Content-Length": str(len(block)),
@@ -177,10 +187,11 @@ def build_index(spark: SparkSession, archives: str, path: str) -> None:
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines: list[tuple] = []
+        numbers = count(TaskContext.get().partitionId() << 32)
 
         def block_of(lines: list[tuple]) -> pa.RecordBatch:
             text = "\n".join("\t".join(map(str, line)) for line in lines)
-            return batch_of_rows([(lines[0][0], lines[-1][0], zlib.compress(text.encode()))], block)
+            return batch_of_rows([(next(numbers), lines[0][0], lines[-1][0], zlib.compress(text.encode()))], block)
 
         for batch in batches:
             lines += zip(*(c.to_pylist() for c in batch.columns))
@@ -196,51 +207,98 @@ def build_index(spark: SparkSession, archives: str, path: str) -> None:
     entries.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compress, BLOCK).write.parquet(path)
 
 
-def lines_of(block: bytes) -> list[list[str]]:
-    return [line.split("\t") for line in zlib.decompress(block).decode().split("\n")]
+def places_in(block: bytes, keys: list[str]) -> list[tuple[str, int, int]]:
+    """Path, offset and length of the captures that a block holds of some keys."""
+    lines = [line.split("\t") for line in zlib.decompress(block).decode().split("\n")]
+    listed = [line[0] for line in lines]
+    return [
+        (path, int(offset), int(length))
+        for key in keys
+        for _, path, offset, length in lines[bisect.bisect_left(listed, key) : bisect.bisect_right(listed, key)]
+    ]
 
 
 def captures(spark: SparkSession, index: str, url: str) -> list[Record]:
     """All records of one URL, by reading only their byte ranges."""
-    key = url_key(quote(url, safe="%/:=&?~#+!$,;'@()*[]", errors="replace"))
+    key = url_key(target(url))
     blocks = spark.read.parquet(index).where((F.col("first_key") <= key) & (F.col("last_key") >= key))
-    found = []
-    for row in blocks.select("block").collect():
-        lines = lines_of(row.block)
-        keys = [line[0] for line in lines]
-        for _, path, offset, length in lines[bisect.bisect_left(keys, key) : bisect.bisect_right(keys, key)]:
-            found.append(opened_record(zlib.decompress(read_range(spark, path, int(offset), int(length)), 31)))
-    return found
+    places = [place for row in blocks.select("block").collect() for place in places_in(row.block, [key])]
+    return [opened_record(zlib.decompress(read_range(spark, *place), 31)) for place in places]
 
 
-def indexed_records(spark: SparkSession, archives: str, index: str) -> DataFrame:
-    """Every indexed record: ids, digest, length and type of its payload.
+def capture_places(spark: SparkSession, index: str, urls: DataFrame) -> DataFrame:
+    """Where the captures of all URLs in the column ``url`` lie, each once: ``path, offset, length``.
 
-    The archives are read from front to back where they lie, and only the places of their records
-    meet those in the index, so no archive is moved. A record that the index does not place exactly
-    is not returned. The digest of a response is computed anew from the payload and must match.
+    Every task holds the upper level, two keys for each BLOCK_LINES captures, and finds in it the
+    blocks of its URLs. Those blocks then meet their URLs and are searched.
     """
-    place = "path string, offset long, length long"
-    places_schema, found_schema = arrow_schema(place), arrow_schema(f"{place}, {RECORD}")
+    key_schema, asked_schema, place_schema = map(arrow_schema, ("key string", "number long, keys array<string>", PLACE))
+    blocks = spark.read.parquet(index)
+    upper = blocks.select("first_key", "last_key", "number").toArrow().to_pydict()
+    firsts, lasts, numbers = zip(*sorted(zip(*upper.values()))) if upper["number"] else ((), (), ())
+
+    def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch_of_rows([(key,) for key in {url_key(target(url)) for url in batch.column(0).to_pylist()}], key_schema)
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.column(0).to_pylist():
-                yield batch_of_rows([(p, int(o), int(n)) for _, p, o, n in lines_of(block)], places_schema)
+            asked = [
+                (number, key)
+                for key in batch.column(0).to_pylist()
+                for number in numbers[bisect.bisect_left(lasts, key) : bisect.bisect_right(firsts, key)]
+            ]
+            grouped = groupby(sorted(asked), key=lambda pair: pair[0])
+            yield batch_of_rows([(number, [key for _, key in pairs]) for number, pairs in grouped], asked_schema)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, block in zip(*(c.to_pylist() for c in batch.columns)):
+                yield batch_of_rows(places_in(block, keys), place_schema)
+
+    keys = urls.select(F.col("url").cast("string")).mapInArrow(keys_of, "key string").distinct()
+    # Neighbours in order share their blocks, so few copies of a block are made.
+    asked = keys.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(pick, "number long, keys array<string>")
+    places = asked.join(blocks, "number").select("keys", "block").mapInArrow(search, PLACE)
+    # Places are small but what they stand for is not: as many tasks read as there are blocks.
+    return places.repartitionByRange(max(1, len(numbers)), "path", "offset").sortWithinPartitions("path", "offset")
+
+
+def indexed_records(spark: SparkSession, archives: str, index: str, urls: DataFrame) -> DataFrame:
+    """The records of all URLs in the column ``url``: ids, digest, length and type of their payloads.
+
+    The index gives their places, and tasks read only these byte ranges of the archives. The digest
+    of a response is computed anew from the payload and must match. On a store whose files only
+    Spark's readers can open, there are no ranges to read: archives are then read where they lie,
+    and the records at these places are kept.
+    """
+    record_schema, found_schema = arrow_schema(RECORD), arrow_schema(f"{PLACE}, {RECORD}")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for path, places in groupby(zip(*(c.to_pylist() for c in batch.columns)), key=lambda place: place[0]):
+                with open(path.removeprefix("file:"), "rb") as file:
+                    for _, offset, length in places:
+                        file.seek(offset)
+                        found.append(described(zlib.decompress(file.read(length), 31)))
+            yield batch_of_rows(found, record_schema)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(*(c.to_pylist() for c in batch.columns)):
                 found = [(path, offset, length, *described(data)) for offset, length, data in members(content)]
                 yield batch_of_rows(found, found_schema)
 
-    indexed = spark.read.parquet(index).select("block").mapInArrow(places, place)
-    records = read_files(spark, archives).mapInArrow(read, f"{place}, {RECORD}")
-    return records.join(indexed, ["path", "offset", "length"]).drop("path", "offset", "length")
+    places = capture_places(spark, index, urls)
+    if qualified(spark, archives).startswith("file:"):
+        return places.mapInArrow(read, RECORD)
+    records = read_files(spark, archives).mapInArrow(scan, f"{PLACE}, {RECORD}")
+    return records.join(places, ["path", "offset", "length"]).drop("path", "offset", "length")
 
 
 def archived_pages(pages: DataFrame) -> DataFrame:
-    """Write pages as archives, index them, and read every record back through the index.
+    """Write pages as archives, index them, and look the URLs of all pages up to read their records back.
 
     One row per page, repeated rows included: ``page_id, payload_bytes, payload_digest,
     record_type, refers_to``. Pages without html have an empty payload, those without a url stand
@@ -253,7 +311,7 @@ def archived_pages(pages: DataFrame) -> DataFrame:
     if read_files(spark, archives).isEmpty():
         return spark.createDataFrame([], RECORD)
     build_index(spark, archives, index)
-    return indexed_records(spark, archives, index)
+    return indexed_records(spark, archives, index, pages)
 
 
 def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:

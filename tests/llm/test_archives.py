@@ -7,7 +7,7 @@ import gzip
 import hashlib
 
 from aquifer.llm import archives
-from aquifer.llm.archives import archived_pages, build_index, captures, url_key, write_archives
+from aquifer.llm.archives import archived_pages, build_index, captures, indexed_records, url_key, write_archives
 from aquifer.llm.files import read_files
 from aquifer.llm.tables import prepare, work_path
 
@@ -53,6 +53,33 @@ def test_lookup_by_url_and_valid_gzip(spark, monkeypatch):
     assert sum(gzip.decompress(r.content).count(b"WARC-Type") for r in read_files(spark, stored).collect()) == len(PAGES)
 
 
+def test_a_table_of_urls_is_looked_up_by_byte_ranges(spark, monkeypatch):
+    monkeypatch.setattr(archives, "BLOCK_LINES", 2)
+    stored, index = work_path(spark, "test-archives"), work_path(spark, "test-index")
+    # Many captures of one URL fill several blocks.
+    write_archives(table(spark, PAGES + [(n, None, f"<p>{n}</p>") for n in range(20, 27)]), stored)
+    build_index(spark, stored, index)
+    # Damage one record in its place: a lookup of other URLs must not come across it.
+    places = archives.capture_places(spark, index, spark.createDataFrame([("http://example.com/a",)], "url string"))
+    [(path, offset, length)] = places.collect()
+    with open(path.removeprefix("file:"), "r+b") as file:
+        file.seek(offset)
+        file.write(bytes(length))
+    urls = [("http://example.com/a?x=1",), ("http://example.com/a?x=1",), (None,), ("http://example.com/none",)]
+    found = indexed_records(spark, stored, index, spark.createDataFrame(urls, "url string")).collect()
+    assert sorted(r.page_id for r in found) == [1, 2, 3, 4, *range(20, 27)]
+
+
+def test_a_store_without_range_reads_gives_the_same_records(spark, monkeypatch):
+    stored, index = work_path(spark, "test-archives"), work_path(spark, "test-index")
+    write_archives(table(spark, PAGES), stored)
+    build_index(spark, stored, index)
+    urls = spark.createDataFrame([("http://example.com/a?x=1",), (None,)], "url string")
+    ranges = sorted(map(str, indexed_records(spark, stored, index, urls).collect()))
+    monkeypatch.setattr(archives, "qualified", lambda spark, path: f"store:{path}")
+    assert sorted(map(str, indexed_records(spark, stored, index, urls).collect())) == ranges
+
+
 def test_url_keys_sort_by_host_from_the_right():
     assert url_key("http://user@www.blog.Example.com:80/x?q=1#f") == "com,example,blog)/x?q=1"
     assert url_key("https://example.com") == "com,example)/"
