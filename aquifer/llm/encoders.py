@@ -17,7 +17,8 @@ import numpy as np
 
 # White space as the tokenizers define it (the Unicode property, without the control separators).
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{SPACE}]*[A-Za-zà-öø-ÿ]+(?=[.,!])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# No run is given back in part: what stands before a stop or comma is always the whole run.
+PIECE = re.compile(f"[{SPACE}]*+[A-Za-zà-öø-ÿ]++(?=[.,!])|[{SPACE}]*+[^{SPACE}]++|[{SPACE}]++")
 
 # Texts of these characters have the same words for Python's patterns as for the tokenizers'.
 PLAIN = re.compile("[\t-\r -~À-ÖØ-öø-ÿ–—‘’“”…€£§°«»¿¡]*")
@@ -25,8 +26,9 @@ PLAIN = re.compile("[\t-\r -~À-ÖØ-öø-ÿ–—‘’“”…€£§°«»¿
 WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-zß-öø-ÿ0-9]+")
 
 LONGEST_CACHED = 40
-# The first so many pieces stay, in each Python process; the frequent ones are among them.
-CACHED_PIECES = 200_000
+# The first so many pieces stay, in each Python process; the frequent ones are among them. Encoding a
+# piece takes some 15 microseconds and keeping it some 150 bytes, so rare ones are worth their room too.
+CACHED_PIECES = 1_000_000
 PIECES_AT_ONCE = 300
 
 
@@ -102,7 +104,7 @@ class LowerCaseEncoder(WordEncoder):
     beyond PLAIN are encoded as a whole.
     """
 
-    most = 3 * CACHED_PIECES
+    most = 600_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aquifer.llm.byte_pairs import RANKS, encode_text, encoded_documents, encoding, safe_parts
-from aquifer.llm.encoders import tokenizer_path, word_encoder
+from aquifer.llm.encoders import WordEncoder, tokenizer_path, word_encoder
 from aquifer.llm.packing import VOCABULARY, packed_pieces
 
 ODD_TEXTS = [
@@ -35,6 +35,17 @@ def test_words_from_the_cache_give_the_ids_of_the_whole_text(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
 
 
+def test_rare_words_are_encoded_only_once(monkeypatch):
+    encoder = WordEncoder(tokenizer_path(VOCABULARY))
+    # Made-up words, more than common language has.
+    texts = [" ".join(f"w{n}" for n in range(k, k + 1000)) for k in range(0, 250_000, 1000)]
+    first = encoder.encode_all(texts)
+    asked = []
+    monkeypatch.setattr(encoder, "encode_new", lambda pieces: asked.extend(pieces) or {})
+    assert encoder.encode_all(texts) == first
+    assert asked == []
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(alphabet=st.sampled_from(list("aB's1. \n\t é中")), max_size=80), st.integers(1, 9))
 def test_parts_of_a_long_text_give_the_ids_of_the_whole_text(text, part_chars):
