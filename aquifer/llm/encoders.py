@@ -11,9 +11,13 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # White space as the tokenizers define it (the Unicode property, without the control separators).
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -100,8 +104,9 @@ class WordEncoder:
 class LowerCaseEncoder(WordEncoder):
     """For vocabularies of lower-case words whose last token shows that the word ends there.
 
-    ``Word``, `` word`` and ``word;`` then share what the cache holds of them. Texts with characters
-    beyond PLAIN are encoded as a whole.
+    ``Word``, `` word`` and ``word;`` then share what the cache holds of them. Each different word of the
+    texts given at once is looked up a single time, so many texts at once take less time than few. Texts
+    with characters beyond PLAIN are encoded as a whole.
     """
 
     most = 600_000
@@ -121,22 +126,42 @@ class LowerCaseEncoder(WordEncoder):
         for token, i in self.tokenizer.get_vocab().items():
             self.ends[i] = token.endswith(settings["model"]["end_of_word_suffix"])
 
-    def split(self, text: str) -> list[str]:
-        return WORD.findall(text.lower()) if PLAIN.fullmatch(text) else [text]
-
     def encode_new(self, pieces: list[str]) -> dict[str, bytes]:
-        # Whole texts among the pieces are never plain; mostly there are none.
-        words = pieces if PLAIN.fullmatch("".join(pieces)) else [p for p in pieces if PLAIN.fullmatch(p)]
         found = {}
-        for k in range(0, len(words), PIECES_AT_ONCE):
-            some = words[k : k + PIECES_AT_ONCE]
+        for k in range(0, len(pieces), PIECES_AT_ONCE):
+            some = pieces[k : k + PIECES_AT_ONCE]
             ids = np.asarray(self.merger.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
             found.update(zip(some, cut(ids, np.flatnonzero(self.ends[ids]) + 1, drop=0), strict=True))
-        if len(found) < len(pieces):
-            others = [p for p in pieces if p not in found]
-            found.update(zip(others, (i.tobytes() for i in self.ids(others))))
         return found
 
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """Ids of different words; an empty one has none."""
+        names = words.to_numpy(zero_copy_only=False).tolist()
+        coded = [b"" if name == "" else self.cache.get(name) for name in names]
+        new = self.encode_new([name for name, ids in zip(names, coded) if ids is None])
+        short = (item for item in new.items() if len(item[0]) <= LONGEST_CACHED)
+        self.cache.update(islice(short, max(0, self.most - len(self.cache))))
+        fresh = iter(new.values())
+        return pa.array([next(fresh) if ids is None else ids for ids in coded], pa.large_binary())
+
+    def encode_runs(self, runs: pa.Array) -> pa.Array:
+        """Ids of what stands between white space, such as a word with its comma."""
+        return of_parts(pc.replace_substring_regex(runs, WORD.pattern, r"\0 "), self.encode_words)
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        plain = [PLAIN.fullmatch(text or "") is not None for text in texts]
+        lower = pa.array([text.lower() if text and known else "" for text, known in zip(texts, plain)], pa.large_string())
+        coded = of_parts(lower, self.encode_runs).to_pylist()
+        return [ids if known else self.ids([text])[0].tobytes() for text, ids, known in zip(texts, coded, plain)]
+
+
+def of_parts(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Ids of texts from those of their parts between white space; ``encode`` gets each different part once."""
+    parts = pc.ascii_split_whitespace(texts)
+    different = parts.values.dictionary_encode()
+    coded = encode(different.dictionary).take(different.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, coded), pa.scalar(b"", pa.large_binary()))
+
 
 @lru_cache(maxsize=4)
 def word_encoder(path: str) -> WordEncoder:

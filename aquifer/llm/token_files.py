@@ -29,6 +29,8 @@ END_ID = 2
 BLOCK_IDS = 1 << 20
 # A file is closed after the document that brings it to so many ids.
 FILE_IDS = 4 << 20
+# Texts are encoded together up to so many bytes: a word that they share is then looked up once.
+BYTES_AT_ONCE = 8 << 20
 
 MARK = b"AQTOKEN1"
 # Partition and number within it, documents, token ids, bytes of the document table.
@@ -71,6 +73,19 @@ def opened_file(content: bytes) -> Iterator[tuple[int | None, int, int, bytes]]:
         start += size
 
 
+def joined_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """All rows in their order, in tables that are closed by the batch that brings them to BYTES_AT_ONCE."""
+    some, size = [], 0
+    for batch in batches:
+        some.append(batch)
+        size += batch.nbytes
+        if size >= BYTES_AT_ONCE:
+            yield pa.Table.from_batches(some)
+            some, size = [], 0
+    if some:
+        yield pa.Table.from_batches(some)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
     """Encode ``doc_id, text`` and write the ids in ascending order of doc_id (nulls first).
 
@@ -84,8 +99,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
         encoder, end = word_encoder(tokenizer), np.asarray([end_id], dtype="<u4").tobytes()
         vocabulary = encoder.tokenizer.get_vocab_size()
         part, number, names, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
-        for batch in batches:
-            found, texts = (c.to_pylist() for c in batch.columns)
+        for table in joined_batches(batches):
+            found, texts = (c.to_pylist() for c in table.columns)
             for doc, coded in zip(found, encoder.encode_all(texts)):
                 names.append(doc)
                 ids.append(coded + end)

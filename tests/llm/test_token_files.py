@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -55,6 +56,14 @@ def test_documents_come_back_in_order(spark, documents, monkeypatch):
         start += row.n_tokens
 
 
+def test_joined_batches_keep_every_row_in_order(monkeypatch):
+    monkeypatch.setattr(token_files, "BYTES_AT_ONCE", 100)
+    batches = [pa.record_batch({"doc_id": pa.array(range(k, k + n), pa.int64())}) for k, n in ((0, 5), (5, 30), (35, 0), (35, 9), (44, 4), (48, 1))]
+    tables = list(token_files.joined_batches(iter(batches)))
+    assert [t.num_rows for t in tables] == [35, 13, 1]
+    assert [i for t in tables for i in t["doc_id"].to_pylist()] == list(range(49))
+
+
 def test_no_documents(spark, documents):
     path = work_path(spark, "test-tokens")
     write_tokens(documents([]), path, tokenizer_path(VOCABULARY))

@@ -46,6 +46,28 @@ def test_rare_words_are_encoded_only_once(monkeypatch):
     assert asked == []
 
 
+def test_texts_encoded_together_look_up_each_word_once(monkeypatch):
+    encoder = word_encoder(tokenizer_path("word_bpe_49k.json"))
+    asked = []
+
+    class Watched(dict):
+        def __getitem__(self, word):
+            asked.append(word)
+            return super().__getitem__(word)
+
+        def get(self, word, default=None):
+            asked.append(word)
+            return super().get(word, default)
+
+    monkeypatch.setattr(encoder, "cache", Watched())
+    texts = [*ODD_TEXTS, *["The river, the RIVER; (river) isn't 12 rivers."] * 50]
+    for _ in range(2):
+        asked.clear()
+        whole = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode_all(texts)] == whole
+        assert asked.count("river") == 1 and len(asked) == len(set(asked))
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(alphabet=st.sampled_from(list("aB's1. \n\t é中")), max_size=80), st.integers(1, 9))
 def test_parts_of_a_long_text_give_the_ids_of_the_whole_text(text, part_chars):
