@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import zlib
 
 import numpy as np
@@ -46,6 +47,24 @@ def test_rare_words_are_encoded_only_once(monkeypatch):
     assert asked == []
 
 
+def test_plain_words_go_to_the_merges_at_once(monkeypatch):
+    encoder = WordEncoder(tokenizer_path(VOCABULARY))
+    text = "Zwölf Boxkämpfer jagen Viktor, quer über den großen Sylter Deich.\nAnd so on!"
+    whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    asked, ids = [], encoder.ids
+    monkeypatch.setattr(encoder, "ids", lambda texts: asked.extend(texts) or ids(texts))
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
+    assert not any(c.isalnum() for c in "".join(asked))
+
+
+def test_a_worker_keeps_a_bounded_share_of_many_different_words():
+    encoder = WordEncoder(tokenizer_path(VOCABULARY))
+    # Made-up words, more than one worker should keep in memory.
+    for k in range(0, 400_000, 10_000):
+        encoder.encode_all([" ".join(f"w{n}" for n in range(k, k + 10_000))])
+    assert sum(sys.getsizeof(word) + sys.getsizeof(ids) for word, ids in encoder.cache.items()) < 35e6
+
+
 def test_texts_encoded_together_look_up_each_word_once(monkeypatch):
     encoder = word_encoder(tokenizer_path("word_bpe_49k.json"))
     asked = []
