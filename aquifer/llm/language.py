@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aquifer.llm.tables import prepare, read_table
+from aquifer.llm.tables import prepare, read_table, release_memory
 
 UNDETERMINED = "und"
 
@@ -70,9 +70,12 @@ def fit_dictionaries(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMEN
     return {lang: b" ".join(words_only(p) for _, p in found) for lang, found in passages.items() if found}
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def compressors(dictionaries: tuple[bytes, ...]) -> list:
-    """One zstandard compressor per language, with its dictionary digested once."""
+    """One zstandard compressor per language, with its dictionary digested once.
+
+    Only those of the latest dictionaries stay, as a Python worker may serve many tables.
+    """
     import zstandard
 
     made = []
@@ -119,6 +122,7 @@ def identified(text: Column, dictionaries: dict[str, bytes]) -> Column:
                 clear = not len(others) or others.min() - found[best] >= max(1.0, LEAST_MARGIN * others.min())
                 rows.append((languages[best], float(1 / odds.sum()), bool(clear)))
             yield pd.DataFrame(rows, columns=["lang", "score", "accepted"])
+        release_memory()
 
     return run(text)
 

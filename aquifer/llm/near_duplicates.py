@@ -114,7 +114,7 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
 
     chunks = docs.select("text").mapInArrow(frugal(count), COUNTS).repartition(COUNTERS // CHUNK, "chunk")
     counts = np.zeros((COUNTERS // CHUNK, CHUNK), dtype=np.uint32)
-    for row in chunks.mapInArrow(add, COUNTS).collect():
+    for row in chunks.mapInArrow(frugal(add), COUNTS).collect():
         counts[row.chunk] = np.frombuffer(row.counts, np.uint32)
     return counts.ravel()
 
@@ -280,7 +280,7 @@ def promising(pairs: DataFrame, groups: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(marked(wanted, batch.column("g").to_numpy())))
 
-    groups = written(groups.mapInArrow(some, groups.schema).dropDuplicates(["g"]), "groups")
+    groups = written(groups.mapInArrow(frugal(some), groups.schema).dropDuplicates(["g"]), "groups")
     for k in (1, 2):
         pairs = pairs.join(groups.selectExpr(f"g g{k}", f"n n{k}", f"prefix prefix{k}"), f"g{k}")
     return pairs.where(ENOUGH).select("g1", "r1", "g2", "r2")

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from aquifer.llm import language
 from aquifer.llm.language import accepted_documents, fit_dictionaries, identified
 from aquifer.llm.quality import fit_model, graded, grades_of, quality_grades, sound_documents
 
@@ -96,3 +97,10 @@ def test_without_ratings_only_text_is_kept(spark, documents, tmp_path):
     documents([(1, None), (2, " "), (3, "a text")]).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert {r.doc_id: r.keep for r in quality_grades(spark, str(tmp_path)).collect()} == {1: False, 2: False, 3: True}
+
+
+def test_only_the_latest_dictionaries_stay_in_memory():
+    for number in range(3):
+        # Made-up sample texts of two languages.
+        assert language.sizes("the river", (b"the river %d" % number, b"la rivi %d" % number)) is not None
+    assert language.compressors.cache_info().currsize == 1
